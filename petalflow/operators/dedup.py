@@ -1,0 +1,17 @@
+"""Keep one copy of replayed messages.
+
+A message is identified by ``(topic, partition, offset)``; replays repeat the
+whole row.  Dedup is a hash aggregate on the identity, so Spark combines
+copies map-side before the shuffle and a hot station key does not matter (the
+offset spreads every key over all reducers).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from petalflow.sources.topic import MESSAGE_ID
+
+
+def distinct_messages(messages: DataFrame, id_cols: list[str] | None = None) -> DataFrame:
+    return messages.dropDuplicates(id_cols or MESSAGE_ID)
