@@ -44,8 +44,14 @@ def decode_utf8(col: Column | str) -> Column:
 
 
 def strip_outer_quotes(text: Column) -> Column:
-    """Remove one leading and one trailing double quote, each where present."""
-    return F.regexp_replace(text, r'\A"|"\z', "")
+    """Remove one leading and one trailing double quote, each where present.
+
+    Constant-time checks of the two ends; a regular expression would scan
+    the whole (possibly very long) message.
+    """
+    lead = F.startswith(text, F.lit('"')).cast("int")
+    trail = (F.endswith(text, F.lit('"')) & (F.length(text) > lead)).cast("int")
+    return F.substring(text, lead + 1, F.length(text) - lead - trail)
 
 
 def _quoted_value(text: Column, field: str) -> Column:
@@ -53,21 +59,20 @@ def _quoted_value(text: Column, field: str) -> Column:
     return text.rlike('"' + field + r'"\s*:\s*"')
 
 
-def parse_measurement(text: Column) -> Column:
-    """Parse stripped message text into the measurement struct.
+def correct_string_specials(parsed: str, text: str) -> list[Column]:
+    """Measure columns from a parsed struct, with string-typed specials nulled.
 
     Spark's JSON reader turns the strings "NaN" and "Infinity" into doubles; a
-    measure sent as a string is a different JSON type, so those are nulled.
+    measure sent as a string is a different JSON type, so those become null.
+    The text check only runs for the rare NaN or infinite values.
     """
-    parsed = F.from_json(text, MEASUREMENT_SCHEMA)
-    fields = []
+    out = []
     for m in MEASURES:
-        v = parsed[m]
+        v = F.col(f"{parsed}.{m}")
         special = F.isnan(v) | (F.abs(v) == F.lit(float("inf")))
-        fields.append(F.when(special & _quoted_value(text, m), F.lit(None).cast("double"))
-                      .otherwise(v).alias(m))
-    fields.append(parsed["species"].alias("species"))
-    return F.struct(*fields)
+        out.append(F.when(special & _quoted_value(F.col(text), m), F.lit(None).cast("double"))
+                   .otherwise(v).alias(m))
+    return out
 
 
 def is_json_object(text: Column) -> Column:
@@ -122,20 +127,18 @@ def with_parsed_measurement(messages: DataFrame, value_col: str = "value",
                             keep_text: bool = False) -> DataFrame:
     """Add the parsed measure columns, ``species`` and a boolean ``valid``.
 
-    The parse is materialised once through ``inline(array(struct))`` so later
-    filters do not copy the JSON parse into every comparison.
+    The JSON parse is materialised once, as a whole struct, through
+    ``inline(array(struct))``; reading fields straight off ``from_json`` would
+    let the optimizer split it into one parse per field.
     """
     text = strip_outer_quotes(decode_utf8(value_col))
-    others = [c for c in messages.columns]
-    parsed = messages.select(
-        *others,
-        F.inline(F.array(F.struct(
-            parse_measurement(text).alias("m"),
-            (text if keep_text else F.lit(None).cast("string")).alias("_text"),
-        ))),
-    )
-    out = parsed.select(*others, "m.*", "_text") if keep_text else parsed.select(*others, "m.*")
-    return out.withColumn("valid", is_valid_measurement())
+    others = list(messages.columns)
+    parsed = messages.select(*others, F.inline(F.array(F.struct(
+        F.from_json(text, MEASUREMENT_SCHEMA).alias("_p"), text.alias("_text")))))
+    cols = [*others, *correct_string_specials("_p", "_text"), F.col("_p.species").alias("species")]
+    if keep_text:
+        cols.append("_text")
+    return parsed.select(*cols).withColumn("valid", is_valid_measurement())
 
 
 def reject_reason(value_col: str = "value") -> Column:

@@ -31,9 +31,9 @@ def with_parsed_signup(messages: DataFrame, value_col: str = "value") -> DataFra
     text = decode_utf8(value_col)
     others = list(messages.columns)
     parsed = messages.select(*others, F.inline(F.array(F.struct(
-        F.from_json(text, SIGNUP_SCHEMA).alias("s"), text.alias("_text")))))
+        F.from_json(text, SIGNUP_SCHEMA).alias("_s"), text.alias("_text")))))
     complete = all_of([F.col(f).isNotNull() for f in SIGNUP_FIELDS])
-    return (parsed.select(*others, "s.*", "_text")
+    return (parsed.select(*others, *[F.col(f"_s.{f}").alias(f) for f in SIGNUP_FIELDS], "_text")
             .withColumn("valid", F.coalesce(complete, F.lit(False)) & pin_ok(F.col("password")))
             .withColumn("reason", signup_reject_reason()))
 

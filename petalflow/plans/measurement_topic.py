@@ -24,13 +24,16 @@ def parsed_messages(topic: DataFrame, keep_text: bool = False, extra: list[str]
     """One row per distinct message with parsed measures, species and ``valid``.
 
     ``extra`` names further source columns to carry (e.g. ``key``, ``timestamp``).
+    Replayed copies are equal in every column, so after the parse they are
+    removed with ``distinct()`` over the small parsed row: a hash aggregate
+    with no buffers that combines copies map-side before the shuffle.
     """
     carry = list(dict.fromkeys(MESSAGE_ID + (extra or [])))
     cols = carry + (["value"] if "value" not in carry else [])
     parsed = with_parsed_measurement(topic.select(*cols), keep_text=keep_text)
-    if "value" not in carry and not keep_text:
+    if "value" not in carry:
         parsed = parsed.drop("value")
-    return parsed.dropDuplicates(MESSAGE_ID)
+    return parsed.distinct()
 
 
 def _station(col: str = "key"):
@@ -67,8 +70,7 @@ def measurement_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def topic_replay_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     topic = read_table(spark, base_dir, TOPIC_TABLE)
-    return topic.dropDuplicates(MESSAGE_ID).select(
-        "key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
+    return topic.select("key", "value", "topic", "partition", "offset", "timestamp", "timestampType").distinct()
 
 
 def offset_integrity(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -110,8 +112,7 @@ def offset_integrity(spark: SparkSession, base_dir: str) -> DataFrame:
 def topic_to_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw text of every distinct message (a bag: equal texts are kept)."""
     topic = read_table(spark, base_dir, TOPIC_TABLE)
-    return topic.select(*MESSAGE_ID, "value").dropDuplicates(MESSAGE_ID).select(
-        F.col("value").cast("string").alias("message"))
+    return topic.select(*MESSAGE_ID, "value").distinct().select(F.col("value").cast("string").alias("message"))
 
 
 def daily_index_name(spark: SparkSession, clock=None, prefix: str = "kafka-logstash-"):
@@ -122,7 +123,7 @@ def daily_index_name(spark: SparkSession, clock=None, prefix: str = "kafka-logst
 
 def topic_to_daily_index(spark: SparkSession, base_dir: str) -> DataFrame:
     topic = read_table(spark, base_dir, TOPIC_TABLE)
-    return (topic.select(*MESSAGE_ID, "value").dropDuplicates(MESSAGE_ID)
+    return (topic.select(*MESSAGE_ID, "value").distinct()
             .select(daily_index_name(spark).alias("index_name"),
                     F.col("value").cast("string").alias("message")))
 

@@ -23,7 +23,7 @@ def parsed_signups(topic: DataFrame, salt: str | None = None) -> DataFrame:
     parsed = with_parsed_signup(topic.select(*MESSAGE_ID, "value", "timestamp"))
     return (parsed.withColumn("password", hash_pin(F.col("password"), salt))
             .drop("value", "_text")
-            .dropDuplicates(MESSAGE_ID))
+            .distinct())
 
 
 def valid_signups(topic: DataFrame, salt: str | None = None) -> DataFrame:
