@@ -83,7 +83,11 @@ def offset_integrity(spark: SparkSession, base_dir: str) -> DataFrame:
     inside each block and a small per-block table gives the max of all earlier
     blocks.
     """
-    topic = read_table(spark, base_dir, TOPIC_TABLE).select(*MESSAGE_ID, "timestamp")
+    return integrity_of(read_table(spark, base_dir, TOPIC_TABLE))
+
+
+def integrity_of(topic: DataFrame) -> DataFrame:
+    topic = topic.select(*MESSAGE_ID, "timestamp")
     blocked = topic.withColumn("block", F.floor(F.col("offset") / OFFSET_BLOCK))
     keys = ["topic", "partition", "block"]
     per_offset = (blocked.repartition(*keys)
