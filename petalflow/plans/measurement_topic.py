@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from petalflow.functions.measurement import MEASURES, reject_reason, with_parsed_measurement
 from petalflow.functions.timecols import floor_instant, time_partition_columns, utc_date
-from petalflow.sources.tables import read_table
+from petalflow.sources.tables import read_raw_table, read_table
 from petalflow.sources.topic import MESSAGE_ID
 
 TOPIC_TABLE = "measurement_topic"
@@ -56,12 +56,12 @@ def valid_measurements(topic: DataFrame, clock=None) -> DataFrame:
 
 def measurement_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid readings of the whole topic, partitioned by processing hour."""
-    return valid_measurements(read_table(spark, base_dir, TOPIC_TABLE))
+    return valid_measurements(read_raw_table(spark, base_dir, TOPIC_TABLE))
 
 
 def measurement_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every distinct invalid message with the first failing reason and its text."""
-    topic = read_table(spark, base_dir, TOPIC_TABLE)
+    topic = read_raw_table(spark, base_dir, TOPIC_TABLE)
     parsed = parsed_messages(topic, keep_text=True, extra=["value"])
     return (parsed.withColumn("reason", reject_reason("value"))
             .where(F.col("reason").isNotNull())
@@ -133,7 +133,7 @@ def topic_to_daily_index(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def station_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    topic = read_table(spark, base_dir, TOPIC_TABLE)
+    topic = read_raw_table(spark, base_dir, TOPIC_TABLE)
     return station_window_aggregate(parsed_messages(topic, extra=["key", "timestamp"]).where("valid"))
 
 
@@ -149,7 +149,7 @@ def station_window_aggregate(valid: DataFrame) -> DataFrame:
 
 def top_stations(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The k keyed stations with most valid readings (top-k is the feature)."""
-    topic = read_table(spark, base_dir, TOPIC_TABLE).where(F.col("key").isNotNull())
+    topic = read_raw_table(spark, base_dir, TOPIC_TABLE).where(F.col("key").isNotNull())
     counts = (parsed_messages(topic, extra=["key"])
               .groupBy(_station().alias("station"))
               .agg(F.count_if("valid").alias("n_valid")))
@@ -159,7 +159,7 @@ def top_stations(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
 
 
 def station_quality_daily(spark: SparkSession, base_dir: str) -> DataFrame:
-    topic = read_table(spark, base_dir, TOPIC_TABLE)
+    topic = read_raw_table(spark, base_dir, TOPIC_TABLE)
     return (parsed_messages(topic, extra=["key", "timestamp"])
             .groupBy(_station().alias("station"), utc_date(spark, F.col("timestamp")).alias("day"))
             .agg(F.count(F.lit(1)).alias("n_messages"), F.count_if("valid").alias("n_valid"))
@@ -167,7 +167,7 @@ def station_quality_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def species_daily_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    topic = read_table(spark, base_dir, TOPIC_TABLE)
+    topic = read_raw_table(spark, base_dir, TOPIC_TABLE)
     valid = parsed_messages(topic, extra=["timestamp"]).where("valid")
     return (valid.groupBy(utc_date(spark, F.col("timestamp")).alias("day"), "species")
             .agg(F.count(F.lit(1)).alias("n"),
@@ -181,7 +181,7 @@ def measure_quantiles_approx(spark: SparkSession, base_dir: str, accuracy: int =
     ``percentile_approx`` keeps a bounded summary per group and merges partial
     summaries across tasks; its rank error is at most ``n / accuracy``.
     """
-    topic = read_table(spark, base_dir, TOPIC_TABLE)
+    topic = read_raw_table(spark, base_dir, TOPIC_TABLE)
     valid = parsed_messages(topic).where("valid")
     q = F.percentile_approx("petal_length", [0.25, 0.5, 0.75], accuracy)
     return (valid.groupBy("species").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from petalflow.functions.signup import hash_pin, with_parsed_signup
 from petalflow.functions.timecols import time_partition_columns, utc_date
-from petalflow.sources.tables import read_table
+from petalflow.sources.tables import read_raw_table, read_table
 from petalflow.sources.topic import MESSAGE_ID
 
 TOPIC_TABLE = "signup_topic"
@@ -40,17 +40,17 @@ def signup_ingest_rows(signups: DataFrame, clock=None) -> DataFrame:
 
 
 def signup_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    return signup_ingest_rows(valid_signups(read_table(spark, base_dir, TOPIC_TABLE)))
+    return signup_ingest_rows(valid_signups(read_raw_table(spark, base_dir, TOPIC_TABLE)))
 
 
 def signup_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
-    parsed = parsed_signups(read_table(spark, base_dir, TOPIC_TABLE))
+    parsed = parsed_signups(read_raw_table(spark, base_dir, TOPIC_TABLE))
     return (parsed.where(F.col("reason").isNotNull())
             .select("partition", "offset", "reason", "user_id"))
 
 
 def signup_repeat_users(spark: SparkSession, base_dir: str) -> DataFrame:
-    signups = valid_signups(read_table(spark, base_dir, TOPIC_TABLE))
+    signups = valid_signups(read_raw_table(spark, base_dir, TOPIC_TABLE))
     return (signups.groupBy("user_id")
             .agg(F.count(F.lit(1)).alias("n_signups"),
                  F.countDistinct("product").alias("n_products"),
@@ -76,11 +76,11 @@ def session_aggregate(signups: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
 
 
 def signup_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return session_aggregate(valid_signups(read_table(spark, base_dir, TOPIC_TABLE)))
+    return session_aggregate(valid_signups(read_raw_table(spark, base_dir, TOPIC_TABLE)))
 
 
 def signup_daily_products(spark: SparkSession, base_dir: str) -> DataFrame:
-    signups = valid_signups(read_table(spark, base_dir, TOPIC_TABLE))
+    signups = valid_signups(read_raw_table(spark, base_dir, TOPIC_TABLE))
     return (signups.groupBy(utc_date(spark, F.col("timestamp")).alias("day"), "product")
             .agg(F.count(F.lit(1)).alias("n_signups"), F.countDistinct("user_id").alias("n_users")))
 
@@ -91,11 +91,11 @@ def content_aggregate(signups: DataFrame) -> DataFrame:
 
 
 def signup_content_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
-    return content_aggregate(valid_signups(read_table(spark, base_dir, TOPIC_TABLE)))
+    return content_aggregate(valid_signups(read_raw_table(spark, base_dir, TOPIC_TABLE)))
 
 
 def distinct_signup_users_approx(spark: SparkSession, base_dir: str, rsd: float = 0.004) -> DataFrame:
     """HyperLogLog++ estimate of distinct users per UTC day (about 0.4% error)."""
-    signups = valid_signups(read_table(spark, base_dir, TOPIC_TABLE))
+    signups = valid_signups(read_raw_table(spark, base_dir, TOPIC_TABLE))
     return (signups.groupBy(utc_date(spark, F.col("timestamp")).alias("day"))
             .agg(F.approx_count_distinct("user_id", rsd).alias("n_users")))
