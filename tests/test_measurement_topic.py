@@ -27,7 +27,9 @@ def topic_dir():
     return os.path.join(data_root(), "sf0.01")
 
 
-def test_rejects_and_valid_count_match_python(spark, topic_dir):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_rejects_and_valid_count_match_python(spark, folder):
+    topic_dir = os.path.join(data_root(), folder)
     msgs = _distinct_topic(f"{topic_dir}/measurement_topic.parquet")
     expected = {(p, o): measurement_reason(v)[0] for p, o, v in zip(msgs.partition, msgs.offset, msgs.value)}
     got = {(r.partition, r.offset): r.reason for r in mt.measurement_rejects(spark, topic_dir).collect()}
@@ -82,7 +84,9 @@ def test_offset_integrity_counts(spark):
     assert (res.missing_offsets, res.repeated_rows, res.late_messages) == (1, 1, 1)
 
 
-def test_station_reports(spark, topic_dir):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_station_reports(spark, folder):
+    topic_dir = os.path.join(data_root(), folder)
     msgs = _distinct_topic(f"{topic_dir}/measurement_topic.parquet")
     valid = [measurement_reason(v)[0] is None for v in msgs.value]
     msgs = msgs.assign(valid=valid, station=[None if k is None else k.decode() for k in msgs.key])

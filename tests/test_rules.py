@@ -102,8 +102,9 @@ def test_kv_round_trip_keeps_every_row(spark):
     assert json.loads(first.value)["idx"] == rows.agg(F.min("idx")).first()[0]
 
 
-def test_score_requests_match_python(spark):
-    base = os.path.join(data_root(), "sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_score_requests_match_python(spark, folder):
+    base = os.path.join(data_root(), folder)
     got = {(r.request_id, r.received_at): (r.status, r.version_used, r.prediction)
            for r in serving.score_requests(spark, base).collect()}
     reqs = pd.read_parquet(f"{base}/score_requests.parquet").drop_duplicates(["request_id", "received_at"])

@@ -6,6 +6,7 @@ import hashlib
 import os
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from petalflow.functions.signup import hash_pin, pin_ok
@@ -28,13 +29,15 @@ def test_pin_rule_and_digest(spark):
     assert got["1234"][1] == "03ac674216f3e15c761ee1a5e255f067953623c8b388b4459e13f978d7c846f4"
 
 
-def test_signup_rejects_and_ingest(spark):
-    src = pd.read_parquet(f"{SF()}/signup_topic.parquet").drop_duplicates(["topic", "partition", "offset"])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_signup_rejects_and_ingest(spark, folder):
+    base = os.path.join(data_root(), folder)
+    src = pd.read_parquet(f"{base}/signup_topic.parquet").drop_duplicates(["topic", "partition", "offset"])
     reasons = {(p, o): signup_reason(v) for p, o, v in zip(src.partition, src.offset, src.value)}
-    got = {(r.partition, r.offset): (r.reason, r.user_id) for r in st.signup_rejects(spark, SF()).collect()}
+    got = {(r.partition, r.offset): (r.reason, r.user_id) for r in st.signup_rejects(spark, base).collect()}
     exp = {k: (r, None if f is None else f.get("user_id")) for k, (r, f) in reasons.items() if r is not None}
     assert got == exp
-    ingest = st.signup_ingest(spark, SF())
+    ingest = st.signup_ingest(spark, base)
     rows = ingest.collect()
     assert len(rows) == sum(1 for r, _ in reasons.values() if r is None)
     assert all(len(r.password) == 64 for r in rows)
@@ -60,28 +63,30 @@ def test_signup_reports(spark):
     assert st.signup_sessions(spark, SF()).count() == sessions
 
 
-def _bf_files():
-    lines = pd.read_parquet(f"{SF()}/csv_lines.parquet")
+def _bf_files(base=None):
+    lines = pd.read_parquet(f"{base or SF()}/csv_lines.parquet")
     out = {}
     for f, g in lines.groupby("file_path"):
         out[f] = parse_csv_file(list(zip(g.line_no, g.line)))
     return out
 
 
-def test_csv_parse_and_profile(spark):
-    bf = _bf_files()
-    got = {(r.file_path, r.line_no): r.asDict() for r in cf.csv_parse(spark, SF()).collect()}
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_csv_parse_and_profile(spark, folder):
+    base = os.path.join(data_root(), folder)
+    bf = _bf_files(base)
+    got = {(r.file_path, r.line_no): r.asDict() for r in cf.csv_parse(spark, base).collect()}
     exp = {(f, row["line_no"]): row for f, (rows, _, _) in bf.items() for row in rows}
     assert set(got) == set(exp)
     for k, row in exp.items():
         for c, v in row.items():
             assert got[k][c] == v or (v is None and got[k][c] is None), (k, c)
-    prof = {r.file_path: r.asDict() for r in cf.csv_file_profile(spark, SF()).collect()}
+    prof = {r.file_path: r.asDict() for r in cf.csv_file_profile(spark, base).collect()}
     for f, (_, p, sep) in bf.items():
         assert prof[f]["separator"] == sep
         for c, v in p.items():
             assert prof[f][c] == v, (f, c)
-    chunks = {r.file_path: (r.n_rows, r.n_chunks) for r in cf.chunk_count(spark, SF()).collect()}
+    chunks = {r.file_path: (r.n_rows, r.n_chunks) for r in cf.chunk_count(spark, base).collect()}
     for f, (_, p, _) in bf.items():
         assert chunks[f] == (p["n_rows"], -(-p["n_rows"] // 5000))
 
