@@ -49,6 +49,8 @@ def scratch():
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, (bytes, bytearray, memoryview)):
+        return bytes(v)
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
@@ -57,11 +59,11 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist"):
         return _norm(v.tolist())
-    if isinstance(v, pd.Timestamp):
-        v = v.tz_localize(None) if v.tzinfo else v
-        return v.isoformat()
     if hasattr(v, "isoformat"):
-        return pd.Timestamp(v).isoformat()
+        t = pd.Timestamp(v)
+        if t.tzinfo is not None:
+            t = t.tz_convert("UTC").tz_localize(None)
+        return t.isoformat()
     return v
 
 
