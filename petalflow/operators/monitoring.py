@@ -1,9 +1,8 @@
 """Metric-series operators: dedup of repeated scrapes and down stretches.
 
 A series is ``(metric, instance, metric_name)``; a null ``metric_name`` is one
-value.  Windows are partitioned by series: a series is scraped at a fixed
-rate (every 15 s), so its length is bounded by the time span, not by the
-size of the fleet or the table.
+value.  Ordered computations run per (series, day), so a long-lived or
+busy series never lands whole in one task.
 """
 
 from __future__ import annotations
@@ -11,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from petalflow.operators.running import with_running_count
+
 SERIES = ["metric", "instance", "metric_name"]
 
 
@@ -25,17 +26,19 @@ def seconds_between(a: str, b: str) -> Column:
 
 
 def down_stretches(samples: DataFrame, metric: str = "pg_up") -> DataFrame:
-    """Maximal runs of consecutive value-0 samples per instance.
+    """Down samples of each instance tagged with their stretch.
 
-    Each stretch is an island: rows share the running count of non-zero
-    samples before them.
+    A stretch is an island of consecutive value-0 samples: its rows share the
+    running count of other samples before them.  The count runs per
+    (instance, day) and is stitched across days, so a busy instance is not
+    sorted in one task.
     """
     pg = one_per_ts(samples.where(F.col("metric") == metric).select("instance", "ts", "value"), ["instance"])
-    w = Window.partitionBy("instance").orderBy("ts")
-    down = F.col("value") == 0
-    marked = pg.withColumn("island", F.sum(F.when(down, 0).otherwise(1)).over(w)).where(down)
-    start = F.min("ts").over(Window.partitionBy("instance", "island"))
-    return marked.withColumn("stretch_start", start)
+    up = F.when(F.col("value") == 0, F.lit(False)).otherwise(F.lit(True))
+    marked = with_running_count(pg.withColumn("_day", F.to_date("ts")), up, ["instance"], "_day", ["ts"], "island")
+    down = marked.where(F.col("value") == 0).drop("_day")
+    starts = down.groupBy("instance", "island").agg(F.min("ts").alias("stretch_start"))
+    return down.join(starts, ["instance", "island"])
 
 
 def stretch_summary(marked: DataFrame, fire_after_seconds: int = 60) -> DataFrame:

@@ -2,9 +2,9 @@
 
 The sequential registration gates are restated as running aggregates: a run
 that is rejected never raises the stored best, so the best seen before a run
-is a running maximum over earlier runs of the same model.  Windows are
-partitioned by model; a model's run log grows by one row per training run,
-so a partition stays small however large the table is.
+is a running maximum over earlier runs of the same model.  Running values are
+computed per (model, day) and stitched with a small per-day prefix table, so
+a model holding most of the runs is still spread over many tasks.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from petalflow.functions.timecols import year_week
+from petalflow.operators.running import with_previous_max, with_running_count
 
 HEAD = "1"
 RUN_PREFIX = "model_v"
@@ -38,10 +39,19 @@ def scored_runs(runs: DataFrame) -> DataFrame:
     return done.withColumns({"accuracy": accuracy(), "acc5": accuracy_5_units()})
 
 
+def _day(col: str = "started_at") -> Column:
+    return F.to_date(col)
+
+
+def _last_per_model(df: DataFrame, flag: str, name: str) -> DataFrame:
+    last = (df.where(F.col(flag)).groupBy("model_name").agg(F.max("version").alias(name)))
+    return df.join(last, "model_name", "left")
+
+
 def version_labels(runs: DataFrame) -> DataFrame:
     """Build number per model (1-based, all statuses) and the ``head.yyww.bN`` label."""
-    w = Window.partitionBy("model_name").orderBy(*RUN_ORDER)
-    out = runs.withColumn("build", F.row_number().over(w).cast("long"))
+    out = with_running_count(runs.withColumn("_day", _day()), F.lit(True), ["model_name"], "_day",
+                             RUN_ORDER, "build").drop("_day")
     label = F.concat(F.lit(HEAD + "."), year_week(F.to_date("started_at")), F.lit(".b"), F.col("build").cast("string"))
     return out.withColumns({"version_label": label, "run_name": F.concat(F.lit(RUN_PREFIX), label)})
 
@@ -52,41 +62,38 @@ def _stage(registered: Column, is_last: Column) -> Column:
 
 def promote_if_best(runs: DataFrame) -> DataFrame:
     """Best-only gate: register when the unrounded accuracy reaches the stored best."""
-    scored = scored_runs(runs)
-    w = Window.partitionBy("model_name").orderBy(*RUN_ORDER)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    best = F.coalesce(F.max("acc5").over(before), F.lit(0))
+    scored = scored_runs(runs).withColumn("_day", _day())
+    keys = dict(group_cols=["model_name"], block="_day", order_cols=RUN_ORDER)
+    scored = with_previous_max(scored, F.col("acc5"), name="_best", **keys)
+    best = F.coalesce(F.col("_best"), F.lit(0))
     # n_correct / n_total >= best / 100000, compared in integers.
     gated = scored.withColumn("registered",
                               F.col("n_correct").cast("long") * 100000 >= best * F.col("n_total").cast("long"))
-    gated = gated.withColumn("version", F.sum(F.col("registered").cast("int")).over(w))
-    last = F.max(F.when(F.col("registered"), F.col("version"))).over(Window.partitionBy("model_name"))
+    gated = with_running_count(gated, F.col("registered"), name="version", **keys)
+    gated = _last_per_model(gated, "registered", "_last")
     return gated.select("run_id", "model_name", "registered",
                         F.when(F.col("registered"), F.col("version")).cast("int").alias("version"),
-                        _stage(F.col("registered"), F.col("version") == last).alias("stage"))
+                        _stage(F.col("registered"), F.col("version") == F.col("_last")).alias("stage"))
 
 
 def promote_with_floor(runs: DataFrame, floor_units: int = FLOOR_UNITS) -> DataFrame:
     """Floor gate: round first, register at or above the floor, promote on a tie or better."""
-    scored = scored_runs(runs)
-    w = Window.partitionBy("model_name").orderBy(*RUN_ORDER)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    scored = scored_runs(runs).withColumn("_day", _day())
+    keys = dict(group_cols=["model_name"], block="_day", order_cols=RUN_ORDER)
     gated = scored.withColumn("registered", F.col("acc5") >= floor_units)
-    best = F.coalesce(F.max(F.when(F.col("registered"), F.col("acc5"))).over(before), F.lit(0))
-    gated = gated.withColumns({
-        "promoted": F.col("registered") & (F.col("acc5") >= best),
-        "version": F.sum(F.col("registered").cast("int")).over(w),
-    })
-    last = F.max(F.when(F.col("promoted"), F.col("version"))).over(Window.partitionBy("model_name"))
+    gated = with_previous_max(gated, F.when(F.col("registered"), F.col("acc5")), name="_best", **keys)
+    gated = gated.withColumn("promoted", F.col("registered") & (F.col("acc5") >= F.coalesce(F.col("_best"), F.lit(0))))
+    gated = with_running_count(gated, F.col("registered"), name="version", **keys)
+    gated = _last_per_model(gated, "promoted", "_last")
     return gated.select("run_id", "model_name", "registered",
                         F.when(F.col("registered"), F.col("version")).cast("int").alias("version"),
-                        _stage(F.col("registered"), F.col("promoted") & (F.col("version") == last)).alias("stage"))
+                        _stage(F.col("registered"), F.col("promoted") & (F.col("version") == F.col("_last"))).alias("stage"))
 
 
 def register_always(runs: DataFrame) -> DataFrame:
-    done = runs.where(F.col("status") == "FINISHED")
-    w = Window.partitionBy("model_name").orderBy(*RUN_ORDER)
-    return done.select("run_id", "model_name", F.row_number().over(w).cast("int").alias("version"))
+    done = runs.where(F.col("status") == "FINISHED").withColumn("_day", _day())
+    out = with_running_count(done, F.lit(True), ["model_name"], "_day", RUN_ORDER, "version")
+    return out.select("run_id", "model_name", F.col("version").cast("int").alias("version"))
 
 
 def _epoch_micros(ts: str) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from petalflow.operators.monitoring import SERIES, down_stretches as mark_down, one_per_ts, seconds_between, \
     stretch_summary
+from petalflow.operators.running import with_next
 from petalflow.sources.tables import read_table
 
 SAMPLES_TABLE = "metric_samples"
@@ -49,9 +50,8 @@ def uptime_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def scrape_gaps(spark: SparkSession, base_dir: str, gap_seconds: int = GAP_SECONDS) -> DataFrame:
-    ts = samples(spark, base_dir).select(*SERIES, "ts").distinct()
-    w = Window.partitionBy(*SERIES).orderBy("ts")
-    paired = ts.withColumn("gap_end", F.lead("ts").over(w)).withColumnRenamed("ts", "gap_start")
+    ts = samples(spark, base_dir).select(*SERIES, "ts").distinct().withColumn("_day", F.to_date("ts"))
+    paired = with_next(ts, "ts", SERIES, "_day", "gap_end").withColumnRenamed("ts", "gap_start")
     gaps = paired.withColumn("gap_seconds", seconds_between("gap_start", "gap_end"))
     return gaps.where(F.col("gap_seconds") > gap_seconds).select(*SERIES, "gap_start", "gap_end", "gap_seconds")
 
