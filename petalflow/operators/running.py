@@ -69,3 +69,16 @@ def with_running_count(df: DataFrame, flag: Column, group_cols: list[str], block
     joined = _join_prefix(local, summary, group_cols, block, {"_pcnt": F.sum("_bcnt")})
     return (joined.withColumn(name, F.coalesce("_pcnt", F.lit(0)) + F.col("_lcnt"))
             .drop("_f", "_lcnt", "_pcnt"))
+
+
+def with_previous(df: DataFrame, col: str, group_cols: list[str], block: str, name: str,
+                  tie_cols: list[str] | None = None) -> DataFrame:
+    """Add ``name``: the previous value of ``col`` in its group (``col``, then
+    ``tie_cols``, is the order; null for the first row), stitched across
+    blocks like :func:`with_next`."""
+    keys = [*group_cols, block]
+    local = df.withColumn("_lprev", F.lag(col).over(Window.partitionBy(*keys).orderBy(col, *(tie_cols or []))))
+    lasts = local.groupBy(*keys).agg(F.max(col).alias("_last"))
+    prv = lasts.select(*keys, F.lag("_last").over(Window.partitionBy(*group_cols).orderBy(block)).alias("_plast"))
+    joined = join_on_keys(local, prv, keys)
+    return joined.withColumn(name, F.coalesce("_lprev", "_plast")).drop("_lprev", "_plast")

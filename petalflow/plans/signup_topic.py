@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from petalflow.functions.signup import hash_pin, with_parsed_signup
 from petalflow.functions.timecols import time_partition_columns, utc_date
+from petalflow.operators.running import with_previous, with_running_count
 from petalflow.sources.tables import read_raw_table, read_table
 from petalflow.sources.topic import MESSAGE_ID
 
@@ -75,8 +76,30 @@ def session_aggregate(signups: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
                     "n_signups"))
 
 
+def sessions_by_blocks(signups: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Batch sessionization that spreads a busy user over many tasks.
+
+    A signup starts a session when the previous one of the same user is more
+    than ``gap_seconds`` earlier; the session id is the running count of
+    starts.  Both steps run per (user, day) and are stitched across days.
+    The result equals :func:`session_aggregate`.
+    """
+    order = ["timestamp", "partition", "offset"]
+    s = signups.select("user_id", *order).withColumn("_day", F.to_date("timestamp"))
+    s = with_previous(s, "timestamp", ["user_id"], "_day", "_prev", tie_cols=order[1:])
+    starts = F.col("_prev").isNull() | (
+        F.unix_micros("timestamp") - F.unix_micros("_prev") > F.lit(gap_seconds * 1_000_000))
+    s = with_running_count(s, starts, ["user_id"], "_day", order, "_session")
+    return (s.groupBy("user_id", "_session")
+            .agg(F.min("timestamp").alias("session_start"), F.max("timestamp").alias("_last"),
+                 F.count(F.lit(1)).alias("n_signups"))
+            .select("user_id", "session_start",
+                    (F.col("_last") + F.expr(f"make_dt_interval(0, 0, 0, {gap_seconds})")).alias("session_end"),
+                    "n_signups"))
+
+
 def signup_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return session_aggregate(valid_signups(read_raw_table(spark, base_dir, TOPIC_TABLE)))
+    return sessions_by_blocks(valid_signups(read_raw_table(spark, base_dir, TOPIC_TABLE)))
 
 
 def signup_daily_products(spark: SparkSession, base_dir: str) -> DataFrame:
