@@ -87,8 +87,9 @@ def session_stream(spark: SparkSession, source: str | None = None, kafka_options
 
 
 def content_dedup_stream(spark: SparkSession, source: str | None = None, kafka_options: dict | None = None) -> DataFrame:
-    """First copy of each distinct signup content (watermark-bounded state)."""
-    signups = signup_stream(spark, source, kafka_options).withWatermark("timestamp", LATENESS)
+    """First copy of each distinct signup content (state bounded by the
+    watermark set on the message stream)."""
+    signups = signup_stream(spark, source, kafka_options)
     return signups.dropDuplicatesWithinWatermark(["name", "user_id", "password", "product"])
 
 

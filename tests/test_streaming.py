@@ -90,3 +90,31 @@ def test_alerts_stream_matches_batch(spark, scratch):
     got = spark.read.parquet(alerts).select("instance", "stretch_start", "fired_at", "stretch_end")
     assert got.exceptAll(monitoring.sustained_alert(spark, base)).count() == 0
     assert got.count() == monitoring.sustained_alert(spark, base).count()
+
+
+def test_score_table_runs_unchanged_on_a_stream(spark, scratch):
+    from petalflow.plans import serving
+    base = os.path.join(data_root(), "sf0.01")
+    rows_dir = os.path.join(scratch, "rows")
+    spark.read.parquet(os.path.join(base, "measurement_rows.parquet")).write.parquet(rows_dir)
+    models = serving.production_models(spark, base).where(F.col("model_name") == "iris_logreg")
+    stream = spark.readStream.schema(spark.read.parquet(rows_dir).schema).parquet(rows_dir)
+    scored = serving.score_rows(stream, models).select("idx", F.col("version").cast("int"), "prediction")
+    q = jobs.start_to_sink(scored, os.path.join(scratch, "ck"), fmt="memory", query_name="scored_stream")
+    q.awaitTermination()
+    assert spark.table("scored_stream").exceptAll(serving.score_table(spark, base)).count() == 0
+    assert spark.table("scored_stream").count() == spark.read.parquet(rows_dir).count()
+
+
+def test_content_dedup_stream_writes_first_copies(spark, scratch):
+    base = os.path.join(data_root(), "sf0.001")
+    inbox = os.path.join(scratch, "inbox")
+    spark.read.parquet(os.path.join(base, "signup_topic.parquet")).write.parquet(inbox)
+    out = os.path.join(scratch, "lake")
+    q = jobs.start_to_sink(jobs.content_dedup_stream(spark, inbox), os.path.join(scratch, "ck"), path=out)
+    q.awaitTermination()
+    landed = spark.read.parquet(out)
+    batch = st.signup_content_dedup(spark, base)
+    assert landed.count() == batch.count()
+    keys = ["name", "user_id", "password", "product"]
+    assert landed.select(keys).exceptAll(batch.select(keys)).count() == 0
