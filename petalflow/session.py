@@ -34,12 +34,19 @@ def build_session(master: str = "local[*]", app_name: str = "petalflow",
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, creating a local one only if unset."""
+    """Return the shared folder named by ``spark.checkpoint.dir``.
+
+    Jobs write intermediate tables there, so it must be visible to every
+    executor.  Only a local-mode session without the setting gets a fresh
+    temporary folder; on a cluster the setting is required.
+    """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         configured = tempfile.mkdtemp(prefix="petalflow-ckpt-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir()
@@ -47,3 +54,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 def session_time_zone(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.session.timeZone", "UTC")
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this library created earlier in the same run (staging
+    tables under the checkpoint folder), through Hadoop's file system API so
+    it works on any shared store."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
