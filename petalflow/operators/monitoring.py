@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from petalflow.operators.running import with_running_count
+from petalflow.operators.running import join_on_keys, with_running_count
 
 SERIES = ["metric", "instance", "metric_name"]
 
@@ -38,7 +38,7 @@ def down_stretches(samples: DataFrame, metric: str = "pg_up") -> DataFrame:
     marked = with_running_count(pg.withColumn("_day", F.to_date("ts")), up, ["instance"], "_day", ["ts"], "island")
     down = marked.where(F.col("value") == 0).drop("_day")
     starts = down.groupBy("instance", "island").agg(F.min("ts").alias("stretch_start"))
-    return down.join(starts, ["instance", "island"])
+    return join_on_keys(down, starts, ["instance", "island"])
 
 
 def stretch_summary(marked: DataFrame, fire_after_seconds: int = 60) -> DataFrame:

@@ -20,8 +20,12 @@ MAX_MODELS_IN_USE = 10_000
 
 
 def requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct requests: exact copies of one (request_id, received_at) count once."""
-    return read_table(spark, base_dir, REQUESTS_TABLE).dropDuplicates(["request_id", "received_at"])
+    """Distinct requests: exact copies of one (request_id, received_at) count once.
+
+    Rows sharing those two values are copies in every column, so ``distinct()``
+    removes them with a hash aggregate that needs no buffers.
+    """
+    return read_table(spark, base_dir, REQUESTS_TABLE).distinct()
 
 
 def production_models(spark: SparkSession, base_dir: str) -> DataFrame:
