@@ -12,13 +12,14 @@ from petalflow.sinks.stores import daily_index_fanout, document_write, kv_write
 from tests.brute_force import measurement_reason
 from tests.conftest import data_root
 
-BASE = lambda: os.path.join(data_root(), "sf0.001")
+def base_dir():
+    return os.path.join(data_root(), "sf0.001")
 
 
 def test_lake_catalog_counts_every_valid_reading(spark, scratch):
-    report = lake_jobs.lake_sql_catalog(spark, BASE(), lake_root=None)
+    report = lake_jobs.lake_sql_catalog(spark, base_dir(), lake_root=None)
     total = report.agg(F.sum("n")).first()[0]
-    assert total == measurement_topic.measurement_ingest(spark, BASE()).count()
+    assert total == measurement_topic.measurement_ingest(spark, base_dir()).count()
     parts = spark.sql(f"SHOW PARTITIONS {lake_jobs.LAKE_TABLE}").count()
     assert parts == report.select("year", "month", "day", "hour").distinct().count()
     row = report.first()
@@ -27,11 +28,11 @@ def test_lake_catalog_counts_every_valid_reading(spark, scratch):
 
 def test_bucket_stream_inserts_each_object_once(spark, scratch):
     bucket, docs = os.path.join(scratch, "bucket"), os.path.join(scratch, "docs")
-    lake_jobs.land_json_objects(spark, BASE(), bucket)
+    lake_jobs.land_json_objects(spark, base_dir(), bucket)
     q = lake_jobs.start_bucket_to_documents(spark, bucket, os.path.join(scratch, "ckpt"), "parquet", docs)
     q.awaitTermination()
     got = spark.read.parquet(docs)
-    expected = lake_jobs.json_files_to_documents(spark, BASE())
+    expected = lake_jobs.json_files_to_documents(spark, base_dir())
     assert got.count() == expected.count()
     assert got.exceptAll(expected.select("document")).count() == 0
     sample = json.loads(got.first().document.replace("NaN", "null"))
@@ -45,7 +46,7 @@ def test_file_backed_sinks(spark, scratch):
     assert spark.read.parquet(os.path.join(scratch, "kv")).count() == 3
     document_write(pairs, "json", path=os.path.join(scratch, "docs"))
     assert spark.read.json(os.path.join(scratch, "docs")).count() == 2
-    idx = measurement_topic.topic_to_daily_index(spark, BASE())
+    idx = measurement_topic.topic_to_daily_index(spark, base_dir())
     daily_index_fanout(idx, os.path.join(scratch, "log"), os.path.join(scratch, "index"))
     assert spark.read.text(os.path.join(scratch, "log")).count() == idx.count()
     assert spark.read.parquet(os.path.join(scratch, "index")).count() == idx.count()

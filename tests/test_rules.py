@@ -142,7 +142,8 @@ FEED = "id bigint, table_name string, operation_type string, changed_data string
 
 def test_change_audit_on_made_up_history(spark):
     # Made-up change history of one audited table.
-    t = lambda h: dt.datetime(2024, 10, 1, h)
+    def t(h):
+        return dt.datetime(2024, 10, 1, h)
     rows = [
         (1, "test_table", "INSERT", '{"id": 1, "name": "Test Data"}', t(1)),
         (2, "test_table", "INSERT", '{"id": 2, "name": "b"}', t(2)),

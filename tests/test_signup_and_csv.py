@@ -15,7 +15,8 @@ from petalflow.plans import signup_topic as st
 from tests.brute_force import parse_csv_file, pin_ok as py_pin_ok, signup_reason
 from tests.conftest import data_root
 
-SF = lambda: os.path.join(data_root(), "sf0.01")
+def small_dir():
+    return os.path.join(data_root(), "sf0.01")
 
 
 def test_pin_rule_and_digest(spark):
@@ -46,25 +47,25 @@ def test_signup_rejects_and_ingest(spark, folder):
 
 
 def test_signup_reports(spark):
-    src = pd.read_parquet(f"{SF()}/signup_topic.parquet").drop_duplicates(["topic", "partition", "offset"])
+    src = pd.read_parquet(f"{small_dir()}/signup_topic.parquet").drop_duplicates(["topic", "partition", "offset"])
     good = [(f, ts) for v, ts in zip(src.value, src.timestamp) for r, f in [signup_reason(v)] if r is None]
     users = pd.DataFrame([{"user_id": f["user_id"], "product": f["product"], "ts": ts} for f, ts in good])
     rep = users.groupby("user_id").agg(n=("ts", "size"), p=("product", "nunique"))
     rep = rep[rep.n >= 2]
-    got = {r.user_id: (r.n_signups, r.n_products) for r in st.signup_repeat_users(spark, SF()).collect()}
+    got = {r.user_id: (r.n_signups, r.n_products) for r in st.signup_repeat_users(spark, small_dir()).collect()}
     assert got == {u: (r.n, r.p) for u, r in rep.iterrows()}
     days = users.assign(day=users.ts.dt.tz_convert("UTC").dt.date).groupby("day").user_id.nunique()
-    for r in st.distinct_signup_users_approx(spark, SF()).collect():
+    for r in st.distinct_signup_users_approx(spark, small_dir()).collect():
         assert abs(r.n_users - days[r.day]) <= 0.02 * days[r.day]
     sessions = 0
     for _, g in users.sort_values("ts").groupby("user_id"):
         gaps = g.ts.diff().dt.total_seconds()
         sessions += 1 + int((gaps > 1800).sum())
-    assert st.signup_sessions(spark, SF()).count() == sessions
+    assert st.signup_sessions(spark, small_dir()).count() == sessions
 
 
 def _bf_files(base=None):
-    lines = pd.read_parquet(f"{base or SF()}/csv_lines.parquet")
+    lines = pd.read_parquet(f"{base or small_dir()}/csv_lines.parquet")
     out = {}
     for f, g in lines.groupby("file_path"):
         out[f] = parse_csv_file(list(zip(g.line_no, g.line)))
@@ -108,7 +109,7 @@ def test_csv_edge_lines(spark):
 
 
 def test_payloads_and_documents(spark):
-    chunks = cf.csv_to_topic_chunks(spark, SF()).collect()
+    chunks = cf.csv_to_topic_chunks(spark, small_dir()).collect()
     bf = _bf_files()
     for c in chunks:
         body = c.payload.split("\n")
@@ -116,7 +117,7 @@ def test_payloads_and_documents(spark):
         assert c.n_rows == len(body) - 2 and c.n_bytes == len(c.payload.encode())
         assert body[1].startswith("0,")
     assert sum(c.n_rows for c in chunks) == sum(p["n_rows"] for _, p, _ in bf.values())
-    docs = cf.csv_to_documents(spark, SF())
+    docs = cf.csv_to_documents(spark, small_dir())
     assert docs.where(F.col("column1").isNull() | F.col("column3").isNull()).count() == 0
-    named = cf.csv_to_named_documents(spark, SF()).first()
+    named = cf.csv_to_named_documents(spark, small_dir()).first()
     assert "Sepal.Length" in named.document and "" in named.document
