@@ -123,3 +123,12 @@ def start_alerts(spark: SparkSession, samples_source: str, samples_store: str, a
     stream = spark.readStream.schema(schema).parquet(samples_source)
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return _trigger(writer, "1 minute", available_now).start()
+
+
+def start_console_preview(df: DataFrame, rows: int = 5, checkpoint: str | None = None,
+                          available_now: bool = True) -> StreamingQuery:
+    """Print each micro-batch's first rows (append mode), for watching a stream."""
+    writer = df.writeStream.format("console").option("numRows", str(rows)).outputMode("append")
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return _trigger(writer, "1 minute", available_now).start()
