@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from petalflow.functions.measurement import MEASURES, reject_reason, with_parsed_measurement
-from petalflow.functions.timecols import floor_instant, time_partition_columns, utc_date
+from petalflow.functions.timecols import time_partition_columns, utc_date
 from petalflow.sources.tables import read_raw_table, read_table
 from petalflow.sources.topic import MESSAGE_ID
 
@@ -48,8 +48,7 @@ def valid_measurements(topic: DataFrame, clock=None) -> DataFrame:
     """
     spark = topic.sparkSession
     clock = F.current_timestamp() if clock is None else clock
-    extra = ["timestamp"] if clock is not None else []
-    out = parsed_messages(topic, extra=extra).where(F.col("valid"))
+    out = parsed_messages(topic, extra=["timestamp"]).where(F.col("valid"))
     parts = time_partition_columns(spark, clock)
     return out.select(*MEASURES, "species", *[c.alias(n) for n, c in parts.items()])
 
@@ -60,12 +59,16 @@ def measurement_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def measurement_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every distinct invalid message with the first failing reason and its text."""
-    topic = read_raw_table(spark, base_dir, TOPIC_TABLE)
-    parsed = parsed_messages(topic, keep_text=True, extra=["value"])
-    return (parsed.withColumn("reason", reject_reason("value"))
-            .where(F.col("reason").isNotNull())
-            .select("partition", "offset", "reason", F.col("value").cast("string").alias("raw")))
+    """Every distinct invalid message with the first failing reason and its text.
+
+    The reason is decided map-side, so only rejected messages (with their raw
+    text) reach the dedup shuffle.
+    """
+    topic = read_raw_table(spark, base_dir, TOPIC_TABLE).select(*MESSAGE_ID, "value")
+    parsed = with_parsed_measurement(topic, keep_text=True)
+    rejected = parsed.withColumn("reason", reject_reason("value")).where(F.col("reason").isNotNull())
+    return (rejected.select("partition", "offset", "reason", F.col("value").cast("string").alias("raw"), "topic")
+            .distinct().drop("topic"))
 
 
 def topic_replay_dedup(spark: SparkSession, base_dir: str) -> DataFrame:

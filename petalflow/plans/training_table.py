@@ -72,8 +72,12 @@ def psi_bin(x: F.Column) -> F.Column:
 def drift_psi(spark: SparkSession, base_dir: str, baseline_days: int = 7, floor_share: float = 0.0001) -> DataFrame:
     """Population stability index of each later day against the first week.
 
-    Everything is a grouped count over (day, measure, bin): a few thousand
-    rows however large the table, so the final sums run on a small frame.
+    psi(day) sums ``(p - b) ln(p / b)`` over bins present in the day or the
+    baseline, a missing share counting as ``floor_share``.  It is split into
+    a sum over the day's bins (joined to the baseline share, or the floor) plus
+    a per-measure constant for every baseline bin, minus that constant's terms
+    for baseline bins the day does have.  Everything is grouped counts and
+    left joins on (measure, bin); no day x bin grid is built.
     """
     clean = complete_rows(rows(spark, base_dir)).withColumn("day", F.to_date("created_at"))
     first_day = clean.agg(F.min("day")).first()[0]
@@ -81,20 +85,20 @@ def drift_psi(spark: SparkSession, base_dir: str, baseline_days: int = 7, floor_
         F.struct(F.lit(m).alias("measure"), psi_bin(F.col(m)).alias("bin")) for m in MEASURES])).alias("mb"))
     counts = long.groupBy("day", "mb.measure", "mb.bin").agg(F.count(F.lit(1)).alias("n"))
     counts = counts.withColumn("is_base", F.col("day") < F.date_add(F.lit(first_day), baseline_days))
-    base = (counts.where("is_base").groupBy("measure", "bin").agg(F.sum("n").alias("bn")))
-    base = base.withColumn("b", F.col("bn") / F.sum("bn").over(Window.partitionBy("measure")))
+    base = counts.where("is_base").groupBy("measure", "bin").agg(F.sum("n").alias("bn"))
+    base = base.withColumn("b", F.col("bn") / F.sum("bn").over(Window.partitionBy("measure"))).drop("bn")
+    f = F.lit(floor_share)
+    absent_term = (f - F.col("b")) * F.log(f / F.col("b"))
+    constant = base.groupBy("measure").agg(F.sum(absent_term).alias("c"))
     later = counts.where(~F.col("is_base"))
     later = later.withColumn("p", F.col("n") / F.sum("n").over(Window.partitionBy("day", "measure")))
-    days = later.select("day", "measure").distinct()
-    # Bins present in either the day or the baseline.
-    grid = (days.join(base.select("measure", "bin"), "measure")
-            .unionByName(later.select("day", "measure", "bin")).distinct())
-    scored = (grid.join(later.select("day", "measure", "bin", "p"), ["day", "measure", "bin"], "left")
-              .join(base.select("measure", "bin", "b"), ["measure", "bin"], "left")
-              .withColumn("p", F.when(F.coalesce("p", F.lit(0.0)) == 0, floor_share).otherwise(F.col("p")))
-              .withColumn("b", F.when(F.coalesce("b", F.lit(0.0)) == 0, floor_share).otherwise(F.col("b"))))
-    return (scored.groupBy("day", "measure")
-            .agg(F.sum((F.col("p") - F.col("b")) * F.log(F.col("p") / F.col("b"))).alias("psi")))
+    joined = later.join(base, ["measure", "bin"], "left")
+    b_eff = F.coalesce(F.col("b"), f)
+    term = (F.col("p") - b_eff) * F.log(F.col("p") / b_eff)
+    seen_base = F.when(F.col("b").isNotNull(), absent_term).otherwise(F.lit(0.0))
+    per_day = joined.groupBy("day", "measure").agg((F.sum(term) - F.sum(seen_base)).alias("s"))
+    return (per_day.join(constant, "measure", "left")
+            .select("day", "measure", (F.col("s") + F.coalesce(F.col("c"), F.lit(0.0))).alias("psi")))
 
 
 def label_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
