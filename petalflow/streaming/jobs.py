@@ -132,3 +132,38 @@ def start_console_preview(df: DataFrame, rows: int = 5, checkpoint: str | None =
     if checkpoint:
         writer = writer.option("checkpointLocation", checkpoint)
     return _trigger(writer, "1 minute", available_now).start()
+
+
+def _raw_messages(spark: SparkSession, source: str | None, kafka_options: dict | None) -> DataFrame:
+    raw = read_topic_stream(spark, source, kafka_options=kafka_options)
+    return _distinct_messages(raw).select(F.col("value").cast("string").alias("message"))
+
+
+def start_topic_to_table(spark: SparkSession, url: str, table: str, checkpoint: str, source: str | None = None,
+                         kafka_options: dict | None = None, properties: dict | None = None,
+                         available_now: bool = False) -> StreamingQuery:
+    """Every message's raw text appended to a one-column relational table."""
+    from petalflow.sinks.stores import jdbc_append
+
+    def append(batch: DataFrame, _epoch: int) -> None:
+        jdbc_append(batch, url, table, properties)
+
+    writer = _raw_messages(spark, source, kafka_options).writeStream.foreachBatch(append) \
+        .option("checkpointLocation", checkpoint)
+    return _trigger(writer, "1 minute", available_now).start()
+
+
+def start_daily_index(spark: SparkSession, log_path: str, index_root: str, checkpoint: str,
+                      source: str | None = None, kafka_options: dict | None = None,
+                      available_now: bool = False) -> StreamingQuery:
+    """Every message to a log file and to the index named by the processing day."""
+    from petalflow.plans.measurement_topic import daily_index_name
+    from petalflow.sinks.stores import daily_index_fanout
+
+    def fan_out(batch: DataFrame, _epoch: int) -> None:
+        daily_index_fanout(batch.select(daily_index_name(spark).alias("index_name"), "message"),
+                           log_path, index_root)
+
+    writer = _raw_messages(spark, source, kafka_options).writeStream.foreachBatch(fan_out) \
+        .option("checkpointLocation", checkpoint)
+    return _trigger(writer, "1 minute", available_now).start()

@@ -118,3 +118,17 @@ def test_content_dedup_stream_writes_first_copies(spark, scratch):
     assert landed.count() == batch.count()
     keys = ["name", "user_id", "password", "product"]
     assert landed.select(keys).exceptAll(batch.select(keys)).count() == 0
+
+
+def test_daily_index_stream_reaches_both_outputs(spark, scratch):
+    base = os.path.join(data_root(), "sf0.001")
+    inbox = os.path.join(scratch, "inbox")
+    spark.read.parquet(os.path.join(base, "measurement_topic.parquet")).write.parquet(inbox)
+    log, index = os.path.join(scratch, "log"), os.path.join(scratch, "index")
+    jobs.start_daily_index(spark, log, index, os.path.join(scratch, "ck"), source=inbox,
+                           available_now=True).awaitTermination()
+    n = mt.topic_to_table(spark, base).count()
+    assert spark.read.text(log).count() == n
+    idx = spark.read.parquet(index)
+    assert idx.count() == n
+    assert idx.select("index_name").distinct().first()[0].startswith("kafka-logstash-")
