@@ -9,7 +9,7 @@ from petalflow.functions.measurement import MEASURES, all_of
 from petalflow.operators import registry as reg
 from petalflow.operators.joins import join_small
 from petalflow.operators.scoring import feature_status, features_ok, packed_models, predict
-from petalflow.sources.tables import read_table
+from petalflow.sources.tables import read_raw_table, read_table
 
 REQUESTS_TABLE = "score_requests"
 WEIGHTS_TABLE = "model_weights"
@@ -123,12 +123,12 @@ def score_table(spark: SparkSession, base_dir: str, model_name: str = DEFAULT_MO
     models = production_models(spark, base_dir).where(F.col("model_name") == model_name)
     if models.limit(1).count() == 0:
         raise ValueError(f"model {model_name!r} has no Production version")
-    rows = read_table(spark, base_dir, "measurement_rows")
+    rows = read_raw_table(spark, base_dir, "measurement_rows")
     return score_rows(rows, models).select("idx", F.col("version").cast("int"), "prediction")
 
 
 def _labelled_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows = read_table(spark, base_dir, "measurement_rows")
+    rows = read_raw_table(spark, base_dir, "measurement_rows")
     return rows.where(_measures_ok() & F.col("species").isNotNull())
 
 
