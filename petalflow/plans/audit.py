@@ -60,30 +60,28 @@ def merge_changes(target: DataFrame | None, changes: DataFrame, applied_through:
                     F.when(keep_old, F.col("change_id")).otherwise(F.col("c.id")).alias("change_id")))
 
 
-def run_audit_merge(spark: SparkSession, base_dir: str, target_root: str) -> str:
-    """Merge new history into the target stored under ``target_root``.
-
-    Each run writes a new numbered version directory and never rewrites the
-    one it read, so a failed run leaves the last good version in place.
-    Returns the path of the version now current.
+def run_audit_merge(spark: SparkSession, history: DataFrame, target_root: str) -> str:
+    """Merge new history rows into the target stored under ``target_root``.
+
+    Each run writes a new numbered version folder (``<root>/<n>/rows`` and
+    ``<root>/<n>/state`` holding the last applied history id) and never
+    rewrites the one it read, so a failed run leaves the last good version in
+    place.  A rerun with no new history ids writes nothing.  Returns the path
+    of the current version.
     """
-    import os
-    versions = sorted(int(p) for p in os.listdir(target_root) if p.isdigit()) if os.path.isdir(target_root) else []
+    from petalflow.session import list_child_names
+    versions = sorted(int(n) for n in list_child_names(spark, target_root) if n.isdigit())
     target, applied = None, None
     if versions:
-        target = spark.read.parquet(f"{target_root}/{versions[-1]}")
-        applied = target.agg(F.max("change_id")).first()[0]
-        marker = f"{target_root}/{versions[-1]}/_applied_through"
-        if os.path.exists(marker):
-            applied = int(open(marker).read().strip() or 0)
-    history = feed(spark, base_dir)
+        current = f"{target_root}/{versions[-1]}"
+        target = spark.read.parquet(f"{current}/rows")
+        applied = spark.read.parquet(f"{current}/state").first()["applied_through"]
     latest = history.agg(F.max("id")).first()[0]
-    if versions and latest is not None and applied is not None and latest <= applied:
+    if versions and (latest is None or (applied is not None and latest <= applied)):
         return f"{target_root}/{versions[-1]}"
     out = f"{target_root}/{(versions[-1] + 1) if versions else 0}"
-    merge_changes(target, history, applied).write.mode("errorifexists").parquet(out)
-    with open(f"{out}/_applied_through", "w") as fh:
-        fh.write(str(latest if latest is not None else (applied or 0)))
+    merge_changes(target, history, applied).write.mode("errorifexists").parquet(f"{out}/rows")
+    spark.createDataFrame([(latest,)], "applied_through bigint").write.mode("errorifexists").parquet(f"{out}/state")
     return out
 
 

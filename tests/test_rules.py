@@ -165,3 +165,19 @@ def test_change_audit_on_made_up_history(spark):
     assert diff == {1: ("UPDATE", {"before": {"id": 1, "name": "Test Data"}, "after": {"id": 1, "name": "TEST DATA"}}),
                     2: ("DELETE", {"id": 2, "name": "b"}),
                     4: ("UPDATE", {"before": {"id": 4, "name": "x"}, "after": {"id": 4, "name": "y"}})}
+
+
+def test_incremental_merge_matches_full_replay(spark, scratch):
+    from petalflow.plans import audit
+    base = os.path.join(data_root(), "sf0.01")
+    history = spark.read.parquet(f"{base}/audit_feed.parquet")
+    root = os.path.join(scratch, "target")
+    first = audit.run_audit_merge(spark, history.where(F.col("id") <= 1000), root)
+    again = audit.run_audit_merge(spark, history.where(F.col("id") <= 1000), root)
+    assert first == again
+    final = audit.run_audit_merge(spark, history, root)
+    assert final != first
+    got = spark.read.parquet(f"{final}/rows").drop("change_id")
+    full = audit.audit_merge_current(spark, base)
+    assert got.count() == full.count()
+    assert got.exceptAll(full).count() == 0
