@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup side broadcast to every task, in rows.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+# Largest lookup side broadcast to every task, in rows: lookup rows here are a
+# few hundred bytes (a file's header, a model version), so this keeps a
+# broadcast to tens of megabytes.
+DEFAULT_BROADCAST_ROWS = 100_000
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",

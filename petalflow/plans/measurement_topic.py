@@ -89,33 +89,56 @@ def offset_integrity(spark: SparkSession, base_dir: str) -> DataFrame:
     return integrity_of(read_table(spark, base_dir, TOPIC_TABLE))
 
 
-def integrity_of(topic: DataFrame) -> DataFrame:
-    topic = topic.select(*MESSAGE_ID, "timestamp")
+def late_flags(topic: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """One row per distinct message with ``copies`` and ``late``.
+
+    A message is late when its create time is more than an hour before the
+    greatest create time among lower offsets of its partition.  Running max
+    in two levels: a window inside blocks of ``OFFSET_BLOCK`` offsets and a
+    small per-block table for all earlier blocks.  ``extra`` columns (equal
+    in every copy, e.g. ``key``) are carried as grouping keys.
+    """
+    extra = list(extra or [])
+    topic = topic.select(*MESSAGE_ID, "timestamp", *extra)
     blocked = topic.withColumn("block", F.floor(F.col("offset") / OFFSET_BLOCK))
     keys = ["topic", "partition", "block"]
     per_offset = (blocked.repartition(*keys)
-                  .groupBy(*keys, "offset")
+                  .groupBy(*keys, "offset", *extra)
                   .agg(F.count(F.lit(1)).alias("copies"), F.max("timestamp").alias("timestamp")))
     block_max = per_offset.groupBy(*keys).agg(F.max("timestamp").alias("block_max"))
     earlier = Window.partitionBy("topic", "partition").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     block_prev = block_max.select(*keys, F.max("block_max").over(earlier).alias("prev_blocks_max"))
     inside = Window.partitionBy(*keys).orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
-    marked = (per_offset.withColumn("prev_in_block", F.max("timestamp").over(inside))
-              .join(block_prev, keys, "left")
-              .withColumn("prev_max", F.greatest("prev_in_block", "prev_blocks_max"))
-              .withColumn("late", F.col("timestamp") < F.col("prev_max") - F.expr(LATE_AFTER)))
+    return (per_offset.withColumn("prev_in_block", F.max("timestamp").over(inside))
+            .join(block_prev, keys, "left")
+            .withColumn("prev_max", F.greatest("prev_in_block", "prev_blocks_max"))
+            .withColumn("late", F.coalesce(F.col("timestamp") < F.col("prev_max") - F.expr(LATE_AFTER), F.lit(False)))
+            .drop("prev_in_block", "prev_blocks_max", "prev_max"))
+
+
+def integrity_of(topic: DataFrame) -> DataFrame:
+    marked = late_flags(topic)
     return (marked.groupBy("topic", "partition").agg(
         F.sum("copies").alias("n_rows"),
         F.count(F.lit(1)).alias("n_messages"),
         F.min("offset").alias("min_offset"),
         F.max("offset").alias("max_offset"),
-        F.count_if(F.coalesce(F.col("late"), F.lit(False))).alias("late_messages"),
+        F.count_if("late").alias("late_messages"),
     ).select("topic", "partition", "n_rows", "n_messages", "min_offset", "max_offset",
              (F.col("max_offset") - F.col("min_offset") + 1 - F.col("n_messages")).alias("missing_offsets"),
              (F.col("n_rows") - F.col("n_messages")).alias("repeated_rows"),
              "late_messages"))
 
 
+def station_late_share_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per station (null keys one group) and UTC day: messages, late messages and
+    their share, to find stations whose clocks run behind."""
+    marked = late_flags(read_table(spark, base_dir, TOPIC_TABLE), extra=["key"])
+    return (marked.groupBy(_station().alias("station"), utc_date(spark, F.col("timestamp")).alias("day"))
+            .agg(F.count(F.lit(1)).alias("n_messages"), F.count_if("late").alias("n_late"))
+            .withColumn("late_share", F.col("n_late") / F.col("n_messages")))
+
+
 def topic_to_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw text of every distinct message (a bag: equal texts are kept)."""
     topic = read_table(spark, base_dir, TOPIC_TABLE)
