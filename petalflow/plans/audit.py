@@ -18,6 +18,7 @@ DEFAULT_T2 = dt.datetime(2024, 10, 10)
 
 
 def feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The change-history table."""
     return read_table(spark, base_dir, FEED_TABLE)
 
 
@@ -27,10 +28,12 @@ def _ntz(t: dt.datetime):
 
 def audit_snapshot_as_of(spark: SparkSession, base_dir: str, table_name: str = DEFAULT_TABLE,
                          as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Rows of ``table_name`` present at ``as_of``: the last change (by history id) at or before it decides."""
     return state_at(with_images(feed(spark, base_dir)), _ntz(as_of), [table_name])
 
 
 def audit_merge_current(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current rows of every audited table after applying the whole history in id order."""
     return state_at(with_images(feed(spark, base_dir)))
 
 
@@ -102,10 +105,12 @@ def audit_row_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def audit_noop_updates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recorded updates whose before and after images are equal as JSON."""
     return with_images(feed(spark, base_dir)).where("noop").select("id", "table_name", "row_id", "changed_at")
 
 
 def audit_daily_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Inserts, updates, deletes, no-op updates and distinct row ids touched per table and day."""
     images = with_images(feed(spark, base_dir))
     op = F.col("operation_type")
     return images.groupBy("table_name", F.to_date("changed_at").alias("day")).agg(

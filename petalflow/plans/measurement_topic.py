@@ -72,6 +72,7 @@ def measurement_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def topic_replay_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One copy of every message, all source columns unchanged."""
     topic = read_table(spark, base_dir, TOPIC_TABLE)
     return topic.select("key", "value", "topic", "partition", "offset", "timestamp", "timestampType").distinct()
 
@@ -146,12 +147,14 @@ def topic_to_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def daily_index_name(spark: SparkSession, clock=None, prefix: str = "kafka-logstash-"):
+    """``kafka-logstash-yyyy.MM.dd`` of the UTC processing date."""
     from petalflow.functions.timecols import utc_wallclock
     clock = F.current_timestamp() if clock is None else clock
     return F.concat(F.lit(prefix), F.date_format(utc_wallclock(spark, clock), "yyyy.MM.dd"))
 
 
 def topic_to_daily_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every distinct message's text with the daily index it is written to."""
     topic = read_table(spark, base_dir, TOPIC_TABLE)
     return (topic.select(*MESSAGE_ID, "value").distinct()
             .select(daily_index_name(spark).alias("index_name"),
@@ -159,6 +162,7 @@ def topic_to_daily_index(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def station_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid readings counted and averaged per station and five-minute event-time window."""
     topic = read_raw_table(spark, base_dir, TOPIC_TABLE)
     return station_window_aggregate(parsed_messages(topic, extra=["key", "timestamp"]).where("valid"))
 
@@ -185,6 +189,7 @@ def top_stations(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
 
 
 def station_quality_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per station and UTC day: messages, valid messages and the valid share."""
     topic = read_raw_table(spark, base_dir, TOPIC_TABLE)
     return (parsed_messages(topic, extra=["key", "timestamp"])
             .groupBy(_station().alias("station"), utc_date(spark, F.col("timestamp")).alias("day"))
@@ -193,6 +198,7 @@ def station_quality_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def species_daily_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC day and species: count, means and population deviations of the measures."""
     topic = read_raw_table(spark, base_dir, TOPIC_TABLE)
     valid = parsed_messages(topic, extra=["timestamp"]).where("valid")
     return (valid.groupBy(utc_date(spark, F.col("timestamp")).alias("day"), "species")

@@ -60,16 +60,19 @@ def answer_requests(spark: SparkSession, base_dir: str, reqs: DataFrame) -> Data
 
 
 def score_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each distinct request answered with a label, or the reason it cannot be."""
     answered = answer_requests(spark, base_dir, requests(spark, base_dir))
     return answered.select("request_id", "received_at", "status", "version_used", "prediction")
 
 
 def validate_feature_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Status of each distinct request's feature vector."""
     return requests(spark, base_dir).select("request_id", "received_at",
                                             feature_status(F.col("features")).alias("status"))
 
 
 def request_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per request id: receipts and the earliest receipt's body."""
     body = F.struct("model_name", "version", "features")
     return (read_table(spark, base_dir, REQUESTS_TABLE).groupBy("request_id")
             .agg(F.min("received_at").alias("first_received_at"),
@@ -81,6 +84,7 @@ def request_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def prediction_mix_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each predicted class per model and hour, requests counted once at first receipt."""
     first = request_dedup(spark, base_dir).select(
         "request_id", F.col("first_received_at").alias("received_at"), "model_name", "version", "features")
     answered = answer_requests(spark, base_dir, first).where(F.col("status") == "ok")
@@ -120,6 +124,7 @@ def score_rows(rows: DataFrame, models: DataFrame) -> DataFrame:
 
 
 def score_table(spark: SparkSession, base_dir: str, model_name: str = DEFAULT_MODEL) -> DataFrame:
+    """A species prediction for every training row from the named model's Production version."""
     models = production_models(spark, base_dir).where(F.col("model_name") == model_name)
     if models.limit(1).count() == 0:
         raise ValueError(f"model {model_name!r} has no Production version")
@@ -133,6 +138,7 @@ def _labelled_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def model_accuracy_on_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accuracy of each Production version on the labelled training rows."""
     scored = score_rows(_labelled_rows(spark, base_dir), production_models(spark, base_dir))
     out = scored.groupBy("model_name", "version").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("prediction") == F.col("species")).alias("n_correct"))
@@ -141,6 +147,7 @@ def model_accuracy_on_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Actual against predicted species per Production version."""
     scored = score_rows(_labelled_rows(spark, base_dir), production_models(spark, base_dir))
     return scored.groupBy("model_name", F.col("species").alias("actual"), F.col("prediction").alias("predicted")) \
         .agg(F.count(F.lit(1)).alias("n"))

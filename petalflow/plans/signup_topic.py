@@ -28,6 +28,7 @@ def parsed_signups(topic: DataFrame, salt: str | None = None) -> DataFrame:
 
 
 def valid_signups(topic: DataFrame, salt: str | None = None) -> DataFrame:
+    """Valid signups with the PIN replaced by its digest."""
     return parsed_signups(topic, salt).where("valid").drop("_text", "valid", "reason")
 
 
@@ -41,16 +42,19 @@ def signup_ingest_rows(signups: DataFrame, clock=None) -> DataFrame:
 
 
 def signup_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid signups with the PIN digest and processing-day partition columns."""
     return signup_ingest_rows(valid_signups(read_raw_table(spark, base_dir, TOPIC_TABLE)))
 
 
 def signup_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every distinct invalid signup with its reason, without the PIN."""
     parsed = parsed_signups(read_raw_table(spark, base_dir, TOPIC_TABLE))
     return (parsed.where(F.col("reason").isNotNull())
             .select("partition", "offset", "reason", "user_id"))
 
 
 def signup_repeat_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users with at least two valid signups: count, products and period."""
     signups = valid_signups(read_raw_table(spark, base_dir, TOPIC_TABLE))
     return (signups.groupBy("user_id")
             .agg(F.count(F.lit(1)).alias("n_signups"),
@@ -103,17 +107,20 @@ def signup_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def signup_daily_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid signups and distinct users per UTC day and product."""
     signups = valid_signups(read_raw_table(spark, base_dir, TOPIC_TABLE))
     return (signups.groupBy(utc_date(spark, F.col("timestamp")).alias("day"), "product")
             .agg(F.count(F.lit(1)).alias("n_signups"), F.countDistinct("user_id").alias("n_users")))
 
 
 def content_aggregate(signups: DataFrame) -> DataFrame:
+    """One row per distinct signup content with its first time and number of copies."""
     return (signups.groupBy("name", "user_id", "password", "product")
             .agg(F.min("timestamp").alias("first_at"), F.count(F.lit(1)).alias("n_copies")))
 
 
 def signup_content_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct signup contents, each with its first time and number of copies."""
     return content_aggregate(valid_signups(read_raw_table(spark, base_dir, TOPIC_TABLE)))
 
 

@@ -31,6 +31,7 @@ CHUNK_ROWS = 5000
 
 
 def rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The training table."""
     return read_table(spark, base_dir, ROWS_TABLE)
 
 
@@ -40,6 +41,7 @@ def complete_rows(df: DataFrame) -> DataFrame:
 
 
 def is_drift_reading() -> F.Column:
+    """True for rows equal to one of the injected drift readings."""
     conds = []
     for *vals, label in DRIFT_READINGS:
         conds.append(all_of([F.col(m) == v for m, v in zip(MEASURES, vals)] + [F.col("species") == label]))
@@ -50,6 +52,7 @@ def is_drift_reading() -> F.Column:
 
 
 def hourly_partition_route(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly range and range name each training row belongs to."""
     start, end = hour_range(F.col("created_at"))
     return rows(spark, base_dir).select(
         "idx",
@@ -58,6 +61,7 @@ def hourly_partition_route(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def drift_share_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows and injected drift readings per load hour."""
     return (rows(spark, base_dir)
             .groupBy(F.date_trunc("hour", "created_at").cast("timestamp_ntz").alias("hour"))
             .agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(is_drift_reading()).alias("n_drift"))
@@ -102,6 +106,7 @@ def drift_psi(spark: SparkSession, base_dir: str, baseline_days: int = 7, floor_
 
 
 def label_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Identical measurements labelled with more than one species."""
     df = rows(spark, base_dir)
     ok = all_of([F.col(m).isNotNull() & ~F.isnan(m) for m in MEASURES] + [F.col("species").isNotNull()])
     return (df.where(ok).groupBy(*MEASURES)
@@ -111,16 +116,19 @@ def label_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def class_balance_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Species mix of the training table per load day."""
     df = rows(spark, base_dir).withColumn("day", F.to_date("created_at"))
     counts = df.groupBy("day", "species").agg(F.count(F.lit(1)).alias("n"))
     return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("day")))
 
 
 def row_ordinal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """0-based position of every row in idx order."""
     return with_ordinal(rows(spark, base_dir).select("idx"), "idx").select("idx", "ordinal")
 
 
 def chunk_assign(spark: SparkSession, base_dir: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Chunk and position of every row when cut into 5,000-row chunks in idx order."""
     return with_ordinal(rows(spark, base_dir).select("idx"), "idx").select(
         "idx", F.floor(F.col("ordinal") / chunk_rows).cast("long").alias("chunk"),
         F.pmod(F.col("ordinal"), F.lit(chunk_rows)).cast("int").alias("position"))
@@ -132,6 +140,7 @@ def table_preview(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
 
 
 def drop_incomplete(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows with no null and no NaN in any column."""
     return complete_rows(rows(spark, base_dir)).select(*ROW_COLUMNS)
 
 
@@ -146,6 +155,7 @@ def row_json(cols: list[str]) -> F.Column:
 
 
 def table_to_kv_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Key ``row:N`` and JSON value of every row, N its position in idx order."""
     numbered = with_ordinal(rows(spark, base_dir), "idx")
     return numbered.select(F.concat(F.lit("row:"), F.col("ordinal").cast("string")).alias("key"),
                            row_json(["idx", *MEASURES, "species"]).alias("value"))
