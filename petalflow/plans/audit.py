@@ -133,3 +133,19 @@ def change_audit(spark: SparkSession, base_dir: str, table_name: str = DEFAULT_T
 def run_change_audit(spark: SparkSession, base_dir: str, history_path: str, **params) -> None:
     """Append the net-change rows to a history table."""
     change_audit(spark, base_dir, **params).write.mode("append").parquet(history_path)
+
+
+def audit_change_rate_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per audited table and hour of ``changed_at``: changes, distinct row ids
+    touched, and the busiest row id (most changes; ties to the smallest id),
+    to spot runaway writers.  Two grouped aggregations, both combined
+    map-side, so a hot row id never sorts in one task."""
+    images = with_images(feed(spark, base_dir)).withColumn(
+        "hour", F.date_trunc("hour", "changed_at").cast("timestamp_ntz"))
+    per_row = images.groupBy("table_name", "hour", "row_id").agg(F.count(F.lit(1)).alias("n"))
+    busiest = F.struct(F.col("n"), (-F.coalesce(F.col("row_id"), F.lit(0))).alias("neg_id"), F.col("row_id"))
+    return (per_row.groupBy("table_name", "hour")
+            .agg(F.sum("n").alias("n_changes"), F.count(F.lit(1)).alias("n_rows_touched"),
+                 F.max(busiest).alias("b"))
+            .select("table_name", "hour", "n_changes", "n_rows_touched",
+                    F.col("b.row_id").alias("busiest_row_id"), F.col("b.n").alias("busiest_changes")))
