@@ -28,17 +28,24 @@ def _trigger(writer, interval: str, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
-def _distinct_messages(stream: DataFrame) -> DataFrame:
-    # Replayed copies share (topic, partition, offset); state is dropped once
-    # the watermark passes the message's create time plus the delay.
-    return stream.withWatermark("timestamp", LATENESS).dropDuplicatesWithinWatermark(MESSAGE_ID)
+def _distinct_messages(stream: DataFrame, from_kafka: bool = False) -> DataFrame:
+    """Watermark the stream and drop replayed copies of a message.
+
+    Copies share (topic, partition, offset).  A topic dump read as files can
+    hold them; Kafka itself never delivers two records with one identity, so
+    there the dedup (and its state of every id seen within the watermark) is
+    skipped.
+    """
+    marked = stream.withWatermark("timestamp", LATENESS)
+    return marked if from_kafka else marked.dropDuplicatesWithinWatermark(MESSAGE_ID)
 
 
 def measurement_stream(spark: SparkSession, source: str | None = None, kafka_options: dict | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Valid readings of the topic stream with processing-hour partition columns."""
     raw = read_topic_stream(spark, source, kafka_options=kafka_options, max_files_per_trigger=max_files_per_trigger)
-    parsed = with_parsed_measurement(_distinct_messages(raw).select(*MESSAGE_ID, "value", "key", "timestamp"))
+    parsed = with_parsed_measurement(
+        _distinct_messages(raw, bool(kafka_options)).select(*MESSAGE_ID, "value", "key", "timestamp"))
     parts = time_partition_columns(spark, F.current_timestamp())
     return parsed.where("valid").select(*MEASURES, "species", *[c.alias(n) for n, c in parts.items()])
 
@@ -58,7 +65,7 @@ def signup_stream(spark: SparkSession, source: str | None = None, kafka_options:
                   salt: str | None = None) -> DataFrame:
     """Valid signups with the PIN replaced by its digest (before anything is written)."""
     raw = read_topic_stream(spark, source, kafka_options=kafka_options)
-    parsed = with_parsed_signup(_distinct_messages(raw).select(*MESSAGE_ID, "value", "timestamp"))
+    parsed = with_parsed_signup(_distinct_messages(raw, bool(kafka_options)).select(*MESSAGE_ID, "value", "timestamp"))
     return (parsed.where("valid").withColumn("password", hash_pin(F.col("password"), salt))
             .select("name", "user_id", "password", "product", "timestamp"))
 
@@ -78,7 +85,8 @@ def start_signup_ingest(spark: SparkSession, lake_root: str, checkpoint: str, so
 def station_window_stream(spark: SparkSession, source: str | None = None,
                           kafka_options: dict | None = None) -> DataFrame:
     raw = read_topic_stream(spark, source, kafka_options=kafka_options)
-    valid = with_parsed_measurement(_distinct_messages(raw).select(*MESSAGE_ID, "value", "key", "timestamp"))
+    valid = with_parsed_measurement(
+        _distinct_messages(raw, bool(kafka_options)).select(*MESSAGE_ID, "value", "key", "timestamp"))
     return station_window_aggregate(valid.where("valid"))
 
 
@@ -136,7 +144,7 @@ def start_console_preview(df: DataFrame, rows: int = 5, checkpoint: str | None =
 
 def _raw_messages(spark: SparkSession, source: str | None, kafka_options: dict | None) -> DataFrame:
     raw = read_topic_stream(spark, source, kafka_options=kafka_options)
-    return _distinct_messages(raw).select(F.col("value").cast("string").alias("message"))
+    return _distinct_messages(raw, bool(kafka_options)).select(F.col("value").cast("string").alias("message"))
 
 
 def start_topic_to_table(spark: SparkSession, url: str, table: str, checkpoint: str, source: str | None = None,
