@@ -20,19 +20,27 @@ OFFSET_BLOCK = 1 << 20
 LATE_AFTER = "INTERVAL 1 HOUR"
 
 
-def parsed_messages(topic: DataFrame, keep_text: bool = False, extra: list[str] | None = None) -> DataFrame:
+def parsed_messages(topic: DataFrame, keep_text: bool = False, extra: list[str] | None = None,
+                    keep: list[str] | None = None, only_valid: bool = False) -> DataFrame:
     """One row per distinct message with parsed measures, species and ``valid``.
 
     ``extra`` names further source columns to carry (e.g. ``key``, ``timestamp``).
     Replayed copies are equal in every column, so after the parse they are
     removed with ``distinct()`` over the small parsed row: a hash aggregate
     with no buffers that combines copies map-side before the shuffle.
+    ``keep`` narrows that row to the columns a report needs (the message id
+    is always kept) and ``only_valid`` drops invalid messages before it, so
+    less crosses the network.
     """
     carry = list(dict.fromkeys(MESSAGE_ID + (extra or [])))
     cols = carry + (["value"] if "value" not in carry else [])
     parsed = with_parsed_measurement(topic.select(*cols), keep_text=keep_text)
     if "value" not in carry:
         parsed = parsed.drop("value")
+    if only_valid:
+        parsed = parsed.where(F.col("valid"))
+    if keep is not None:
+        parsed = parsed.select(*MESSAGE_ID, *[c for c in keep if c not in MESSAGE_ID])
     return parsed.distinct()
 
 
@@ -48,7 +56,7 @@ def valid_measurements(topic: DataFrame, clock=None) -> DataFrame:
     """
     spark = topic.sparkSession
     clock = F.current_timestamp() if clock is None else clock
-    out = parsed_messages(topic, extra=["timestamp"]).where(F.col("valid"))
+    out = parsed_messages(topic, extra=["timestamp"], keep=[*MEASURES, "species", "timestamp"], only_valid=True)
     parts = time_partition_columns(spark, clock)
     return out.select(*MEASURES, "species", *[c.alias(n) for n, c in parts.items()])
 
@@ -164,7 +172,8 @@ def topic_to_daily_index(spark: SparkSession, base_dir: str) -> DataFrame:
 def station_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid readings counted and averaged per station and five-minute event-time window."""
     topic = read_raw_table(spark, base_dir, TOPIC_TABLE)
-    return station_window_aggregate(parsed_messages(topic, extra=["key", "timestamp"]).where("valid"))
+    return station_window_aggregate(parsed_messages(topic, extra=["key", "timestamp"], only_valid=True,
+                                                    keep=["key", "timestamp", *MEASURES]))
 
 
 def station_window_aggregate(valid: DataFrame) -> DataFrame:
@@ -180,7 +189,7 @@ def station_window_aggregate(valid: DataFrame) -> DataFrame:
 def top_stations(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The k keyed stations with most valid readings (top-k is the feature)."""
     topic = read_raw_table(spark, base_dir, TOPIC_TABLE).where(F.col("key").isNotNull())
-    counts = (parsed_messages(topic, extra=["key"])
+    counts = (parsed_messages(topic, extra=["key"], keep=["key", "valid"])
               .groupBy(_station().alias("station"))
               .agg(F.count_if("valid").alias("n_valid")))
     top = counts.orderBy(F.col("n_valid").desc(), F.col("station").asc()).limit(k)
@@ -191,7 +200,7 @@ def top_stations(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
 def station_quality_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per station and UTC day: messages, valid messages and the valid share."""
     topic = read_raw_table(spark, base_dir, TOPIC_TABLE)
-    return (parsed_messages(topic, extra=["key", "timestamp"])
+    return (parsed_messages(topic, extra=["key", "timestamp"], keep=["key", "timestamp", "valid"])
             .groupBy(_station().alias("station"), utc_date(spark, F.col("timestamp")).alias("day"))
             .agg(F.count(F.lit(1)).alias("n_messages"), F.count_if("valid").alias("n_valid"))
             .withColumn("valid_share", F.col("n_valid") / F.col("n_messages")))
@@ -200,7 +209,7 @@ def station_quality_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 def species_daily_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per UTC day and species: count, means and population deviations of the measures."""
     topic = read_raw_table(spark, base_dir, TOPIC_TABLE)
-    valid = parsed_messages(topic, extra=["timestamp"]).where("valid")
+    valid = parsed_messages(topic, extra=["timestamp"], keep=["timestamp", *MEASURES, "species"], only_valid=True)
     return (valid.groupBy(utc_date(spark, F.col("timestamp")).alias("day"), "species")
             .agg(F.count(F.lit(1)).alias("n"),
                  *[F.avg(m).alias(f"mean_{m}") for m in MEASURES],
@@ -214,7 +223,7 @@ def measure_quantiles_approx(spark: SparkSession, base_dir: str, accuracy: int =
     summaries across tasks; its rank error is at most ``n / accuracy``.
     """
     topic = read_raw_table(spark, base_dir, TOPIC_TABLE)
-    valid = parsed_messages(topic).where("valid")
+    valid = parsed_messages(topic, keep=["species", "petal_length"], only_valid=True)
     q = F.percentile_approx("petal_length", [0.25, 0.5, 0.75], accuracy)
     return (valid.groupBy("species").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
             .select("species", "n", F.col("q")[0].alias("p25_petal_length"),
