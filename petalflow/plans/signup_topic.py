@@ -27,9 +27,18 @@ def parsed_signups(topic: DataFrame, salt: str | None = None) -> DataFrame:
             .distinct())
 
 
-def valid_signups(topic: DataFrame, salt: str | None = None) -> DataFrame:
-    """Valid signups with the PIN replaced by its digest."""
-    return parsed_signups(topic, salt).where("valid").drop("_text", "valid", "reason")
+def valid_signups(topic: DataFrame, salt: str | None = None, keep: list[str] | None = None) -> DataFrame:
+    """Valid signups with the PIN replaced by its digest, one per distinct message.
+
+    ``keep`` narrows each row to the columns a report needs (the message id
+    is always kept), so invalid messages and unused fields never reach the
+    dedup shuffle.
+    """
+    parsed = with_parsed_signup(topic.select(*MESSAGE_ID, "value", "timestamp")).where(F.col("valid"))
+    cols = keep or ["name", "user_id", "password", "product", "timestamp"]
+    if "password" in cols:
+        parsed = parsed.withColumn("password", hash_pin(F.col("password"), salt))
+    return parsed.select(*MESSAGE_ID, *cols).distinct()
 
 
 def signup_ingest_rows(signups: DataFrame, clock=None) -> DataFrame:
@@ -47,15 +56,19 @@ def signup_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def signup_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every distinct invalid signup with its reason, without the PIN."""
-    parsed = parsed_signups(read_raw_table(spark, base_dir, TOPIC_TABLE))
-    return (parsed.where(F.col("reason").isNotNull())
-            .select("partition", "offset", "reason", "user_id"))
+    """Every distinct invalid signup with its reason, without the PIN.
+
+    The reason is decided map-side; only rejected messages, narrowed to id,
+    reason and user id, reach the dedup shuffle.
+    """
+    topic = read_raw_table(spark, base_dir, TOPIC_TABLE).select(*MESSAGE_ID, "value", "timestamp")
+    parsed = with_parsed_signup(topic).where(F.col("reason").isNotNull())
+    return parsed.select(*MESSAGE_ID, "reason", "user_id").distinct().select("partition", "offset", "reason", "user_id")
 
 
 def signup_repeat_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Users with at least two valid signups: count, products and period."""
-    signups = valid_signups(read_raw_table(spark, base_dir, TOPIC_TABLE))
+    signups = valid_signups(read_raw_table(spark, base_dir, TOPIC_TABLE), keep=["user_id", "product", "timestamp"])
     return (signups.groupBy("user_id")
             .agg(F.count(F.lit(1)).alias("n_signups"),
                  F.countDistinct("product").alias("n_products"),
@@ -103,12 +116,12 @@ def sessions_by_blocks(signups: DataFrame, gap_seconds: int = 1800) -> DataFrame
 
 
 def signup_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sessions_by_blocks(valid_signups(read_raw_table(spark, base_dir, TOPIC_TABLE)))
+    return sessions_by_blocks(valid_signups(read_raw_table(spark, base_dir, TOPIC_TABLE), keep=["user_id", "timestamp"]))
 
 
 def signup_daily_products(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid signups and distinct users per UTC day and product."""
-    signups = valid_signups(read_raw_table(spark, base_dir, TOPIC_TABLE))
+    signups = valid_signups(read_raw_table(spark, base_dir, TOPIC_TABLE), keep=["user_id", "product", "timestamp"])
     return (signups.groupBy(utc_date(spark, F.col("timestamp")).alias("day"), "product")
             .agg(F.count(F.lit(1)).alias("n_signups"), F.countDistinct("user_id").alias("n_users")))
 
@@ -126,6 +139,6 @@ def signup_content_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def distinct_signup_users_approx(spark: SparkSession, base_dir: str, rsd: float = 0.004) -> DataFrame:
     """HyperLogLog++ estimate of distinct users per UTC day (about 0.4% error)."""
-    signups = valid_signups(read_raw_table(spark, base_dir, TOPIC_TABLE))
+    signups = valid_signups(read_raw_table(spark, base_dir, TOPIC_TABLE), keep=["user_id", "timestamp"])
     return (signups.groupBy(utc_date(spark, F.col("timestamp")).alias("day"))
             .agg(F.approx_count_distinct("user_id", rsd).alias("n_users")))
