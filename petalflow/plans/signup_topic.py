@@ -12,21 +12,13 @@ from pyspark.sql import functions as F
 from petalflow.functions.signup import hash_pin, with_parsed_signup
 from petalflow.functions.timecols import time_partition_columns, utc_date
 from petalflow.operators.running import with_previous, with_running_count
-from petalflow.sources.tables import read_raw_table, read_table
+from petalflow.sources.tables import read_raw_table
 from petalflow.sources.topic import MESSAGE_ID
 
 TOPIC_TABLE = "signup_topic"
 SESSION_GAP = "30 minutes"
 
 
-def parsed_signups(topic: DataFrame, salt: str | None = None) -> DataFrame:
-    """Distinct messages with parsed fields, hashed PIN and ``valid``; no plain PIN."""
-    parsed = with_parsed_signup(topic.select(*MESSAGE_ID, "value", "timestamp"))
-    return (parsed.withColumn("password", hash_pin(F.col("password"), salt))
-            .drop("value", "_text")
-            .distinct())
-
-
 def valid_signups(topic: DataFrame, salt: str | None = None, keep: list[str] | None = None) -> DataFrame:
     """Valid signups with the PIN replaced by its digest, one per distinct message.
 

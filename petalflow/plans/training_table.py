@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from petalflow.functions.measurement import MEASURES, all_of
 from petalflow.functions.timecols import hour_range
-from petalflow.operators.joins import join_small
 from petalflow.operators.ordinal import with_ordinal
 from petalflow.sources.tables import read_table
 

@@ -16,7 +16,7 @@ from petalflow.functions.signup import hash_pin, with_parsed_signup
 from petalflow.functions.timecols import time_partition_columns
 from petalflow.plans.measurement_topic import station_window_aggregate
 from petalflow.plans.monitoring import alerts_from_samples
-from petalflow.plans.signup_topic import content_aggregate, session_aggregate
+from petalflow.plans.signup_topic import session_aggregate
 from petalflow.sources.topic import MESSAGE_ID, read_topic_stream
 
 LATENESS = "49 hours"

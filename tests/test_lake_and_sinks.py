@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from petalflow.plans import lake_jobs, measurement_topic
 from petalflow.sinks.stores import daily_index_fanout, document_write, kv_write
-from tests.brute_force import measurement_reason
 from tests.conftest import data_root
 
 def base_dir():

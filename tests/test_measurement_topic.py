@@ -9,7 +9,6 @@ import os
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from petalflow.plans import measurement_topic as mt
 from petalflow.sources.topic import KAFKA_SCHEMA

@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from petalflow.plans import measurement_topic as mt
