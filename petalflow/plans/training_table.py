@@ -173,11 +173,24 @@ def json_file_to_topic(spark: SparkSession, base_dir: str, chunk_rows: int = CHU
 KV_VALUE_FIELDS = ["idx", *MEASURES, "species"]
 
 
-def kv_store_to_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Round trip: the key-value rows written from the table, read back up to the first gap."""
+def kv_store_to_table(spark: SparkSession, base_dir: str, store_path: str | None = None) -> DataFrame:
+    """Round trip: the table written as key-value rows to a store, read back up
+    to the first missing index.
+
+    The store is written once (to ``store_path``, by default a new folder under
+    the shared checkpoint folder) and both the gap search and the rebuild read
+    it, so the numbering is not computed twice.
+    """
+    import uuid
+
     from pyspark.sql import types as T
+    from petalflow.session import ensure_checkpoint_dir
+    from petalflow.sinks.stores import kv_write
     from petalflow.sources.kv import kv_scan
     schema = T.StructType([T.StructField("idx", T.LongType())]
                           + [T.StructField(m, T.DoubleType()) for m in MEASURES]
                           + [T.StructField("species", T.StringType())])
-    return kv_scan(table_to_kv_store(spark, base_dir), schema)
+    if store_path is None:
+        store_path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/petalflow-kv-{uuid.uuid4().hex}"
+    kv_write(table_to_kv_store(spark, base_dir), "parquet", path=store_path)
+    return kv_scan(spark.read.parquet(store_path), schema)
