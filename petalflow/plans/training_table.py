@@ -123,12 +123,12 @@ def class_balance_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def row_ordinal(spark: SparkSession, base_dir: str) -> DataFrame:
     """0-based position of every row in idx order."""
-    return with_ordinal(rows(spark, base_dir).select("idx"), "idx").select("idx", "ordinal")
+    return with_ordinal(rows(spark, base_dir).select("idx"), "idx", buckets="range").select("idx", "ordinal")
 
 
 def chunk_assign(spark: SparkSession, base_dir: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Chunk and position of every row when cut into 5,000-row chunks in idx order."""
-    return with_ordinal(rows(spark, base_dir).select("idx"), "idx").select(
+    return with_ordinal(rows(spark, base_dir).select("idx"), "idx", buckets="range").select(
         "idx", F.floor(F.col("ordinal") / chunk_rows).cast("long").alias("chunk"),
         F.pmod(F.col("ordinal"), F.lit(chunk_rows)).cast("int").alias("position"))
 
@@ -155,14 +155,14 @@ def row_json(cols: list[str]) -> F.Column:
 
 def table_to_kv_store(spark: SparkSession, base_dir: str) -> DataFrame:
     """Key ``row:N`` and JSON value of every row, N its position in idx order."""
-    numbered = with_ordinal(rows(spark, base_dir), "idx")
+    numbered = with_ordinal(rows(spark, base_dir), "idx", buckets="range")
     return numbered.select(F.concat(F.lit("row:"), F.col("ordinal").cast("string")).alias("key"),
                            row_json(["idx", *MEASURES, "species"]).alias("value"))
 
 
 def json_file_to_topic(spark: SparkSession, base_dir: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """One message per record of the table written as a JSON array in idx order."""
-    numbered = with_ordinal(rows(spark, base_dir), "idx", name="position")
+    numbered = with_ordinal(rows(spark, base_dir), "idx", name="position", buckets="range")
     iso = F.date_format("created_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
     fields = [F.col("idx"), iso.alias("created_at"), *[_nan_to_null(m) for m in MEASURES], F.col("species")]
     return numbered.select(

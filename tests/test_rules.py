@@ -73,12 +73,14 @@ def test_rounding_of_exact_halves(spark):
     assert got == [1563, 96667]
 
 
-def test_ordinal_within_groups_is_dense(spark):
+@pytest.mark.parametrize("buckets", ["quantile", "range"])
+def test_ordinal_within_groups_is_dense(spark, buckets):
     # Made-up rows: one hot group and many small ones.
-    rows = [("hot", i * 3) for i in range(5000)] + [(f"g{i % 50}", i) for i in range(500)]
+    rows = [("hot", i * 3) for i in range(5000)] + [(f"g{i % 50}", i) for i in range(500)] + [(None, 7), (None, 2)]
     df = spark.createDataFrame(rows, "g string, k long")
-    got = with_ordinal(df, "k", group_cols=["g"], num_buckets=7).toPandas()
-    for _, part in got.groupby("g"):
+    got = with_ordinal(df, "k", group_cols=["g"], num_buckets=7, buckets=buckets).toPandas()
+    assert len(got) == len(rows)
+    for _, part in got.groupby("g", dropna=False):
         part = part.sort_values("k")
         assert list(part.ordinal) == list(range(len(part)))
 
