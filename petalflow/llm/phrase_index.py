@@ -196,6 +196,12 @@ def find_test_items(documents: DataFrame, items: DataFrame) -> DataFrame:
     return search_index(index, suite)
 
 
+def drop_leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
+    """``documents`` without those that hold a passage of a test item (by doc_id)."""
+    leaks = find_test_items(documents, items).where("n_hit > 0 and doc_id is not null").select("doc_id").distinct()
+    return documents.join(stored(leaks), "doc_id", "left_anti").select(*documents.columns)
+
+
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Benchmark passages inside training documents, for removal before training."""
     found = find_test_items(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))

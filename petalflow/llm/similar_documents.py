@@ -284,6 +284,21 @@ def similar_documents(documents: DataFrame, words: int = WORDS, share: int = SHA
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
+def keep_one_of_each(documents: DataFrame) -> DataFrame:
+    """``documents`` with only the smallest doc_id of each group of near duplicates.
+
+    Of a repeated row one copy stays; two different texts under one id both stay.  Null
+    and empty texts are nobody's duplicates, but repeat as rows.
+    """
+    groups = stored(similar_documents(documents))
+    copies = stored(groups.where("doc_id <> component_id").select("doc_id").distinct())
+    repeated = stored(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    kept = documents.join(copies, "doc_id", "left_anti")
+    same_id = documents["doc_id"].eqNullSafe(repeated["doc_id"])
+    return kept.join(repeated, same_id, "left_anti").unionByName(
+        kept.join(repeated, same_id, "left_semi").dropDuplicates(["doc_id", "text"])).select(*documents.columns)
+
+
 def document_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents, to keep one of each before training."""
     return similar_documents(read_table(spark, base_dir, "documents"))
