@@ -5,12 +5,14 @@ size.  A small set lists every subset that a partner would have to share.  For a
 large set that is hopeless, so its shingles are dealt into parts by hash, one
 part more than two linked sets can differ in, and each part is an entry of an
 inverted list: linked sets agree in one whole part at least.  (Lists of single
-shingles would tie together all documents that quote the same passage.)  The
-size at which the second way gets cheaper is worked out from both costs.
-
-A key only ties its sets to the smallest of them, so a group of a million copies
-gives a million candidates and not their square.  Groups of candidates are then
-tested exactly, in blocks, by counting common shingles as a matrix product.
+shingles would tie together all documents that quote the same passage, so parts of
+one shingle are not listed either.)  The size at which the second way gets cheaper is worked out from both costs.
+
+Linked sets agree not in one part only but in all that their differences leave
+untouched, so a set that shares fewer keys than that with others is out.  A key ties
+those left to the smallest of them: a group of a million copies gives a million
+candidates and not their square.  Groups of candidates are then tested exactly, in
+blocks, by counting common shingles as a matrix product.
 """
 
 from __future__ import annotations
@@ -42,6 +44,7 @@ BLOCK = 512
 BUCKET_BYTES = 32 << 20
 
 _K = np.uint64(0xD6E8FEB86659FD93)
+_NEED = np.uint64(0xFF)
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -84,19 +87,18 @@ def subset_sizes(n: int, share: int) -> list[int]:
 
 
 @cache
-def level_parts(level: int, share: int) -> tuple[int, int, int]:
-    """Largest size of a level, most elements in which linked sets up to it differ,
-    and parts, with some to spare for parts that stay empty."""
+def level_parts(level: int, share: int) -> tuple[int, int]:
+    """Largest size of a level and the parts of its sets: a few more than linked sets can
+    differ in, for those parts that get fewer than two shingles."""
     largest = int(8 * 1.5 ** level)
-    differ = 2 * largest - 2 * least_common(largest, largest, share) + 1
-    return largest, differ, differ + 3 + differ // 8
+    return largest, 4 + 5 * (2 * largest - 2 * least_common(largest, largest, share)) // 4
 
 
 @cache
 def heavy_from(share: int) -> int:
     """The size from which inverted lists cost less than listing subsets."""
     n = 2
-    while sum(comb(n, c) for c in subset_sizes(n, share)) <= LIST_COST * level_parts(level_of(n, share), share)[2]:
+    while sum(comb(n, c) for c in subset_sizes(n, share)) <= LIST_COST * level_parts(level_of(n, share), share)[1]:
         n += 1
     return n
 
@@ -109,7 +111,8 @@ def level_of(n: int, share: int) -> int:
 
 
 def candidate_keys(found: np.ndarray, bounds: np.ndarray, share: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and the position of the set that each belongs to."""
+    """Keys and the position of the set that each belongs to.  The last byte of a key is no
+    part of it: it holds how many of the set's keys a linked set has at least."""
     sizes, spread = np.diff(bounds), mix(found)
     boundary = heavy_from(share)
     keys, owners = [], []
@@ -117,7 +120,7 @@ def candidate_keys(found: np.ndarray, bounds: np.ndarray, share: int) -> tuple[n
         own = spread[bounds[i]: bounds[i + 1]].tolist()
         for c in subset_sizes(len(own), share):
             sums = [(sum(own) - sum(out) + (c << 40)) & (2**64 - 1) for out in combinations(own, len(own) - c)]
-            keys.append(mix(np.array(sums, np.uint64)))
+            keys.append(mix(np.array(sums, np.uint64)) & ~_NEED | np.uint64(1))
             owners.append(np.full(len(sums), i))
     # Sets that reach a size at which partners are large take part in the lists too.
     large = np.flatnonzero(sizes >= -(-share * boundary // 100))
@@ -127,41 +130,46 @@ def candidate_keys(found: np.ndarray, bounds: np.ndarray, share: int) -> tuple[n
     own_level = np.searchsorted(tops, sizes[large])
     upward = np.ceil(share * (tops[own_level] + 1) / 100) <= sizes[large]  # a partner may be one level up
     members, levels = np.r_[large, large[upward]], np.r_[own_level, own_level[upward] + 1]
-    parts = np.array([level_parts(k, share)[2] for k in range(len(tops) + 1)])[levels]
-    differ = np.array([level_parts(k, share)[1] for k in range(len(tops) + 1)])[levels]
+    largest, parts = np.array([level_parts(k, share) for k in range(len(tops) + 1)])[levels].T
+    both = sizes[members] + np.minimum(largest, 100 * sizes[members] // share)  # with the largest partner of the level
+    differ = both - 2 * (-(-share * both // (100 + share))) + 1
     first = np.r_[0, np.cumsum(parts)]
     counts = sizes[members]
     place = np.repeat(bounds[members] - np.r_[0, np.cumsum(counts)[:-1]], counts) + np.arange(counts.sum())
     part = np.repeat(first[:-1], counts) + ((found[place] >> np.uint64(33)).astype(np.int64) % np.repeat(parts, counts))
     sums = np.zeros(first[-1], np.uint64)
     np.add.at(sums, part, spread[place])
-    filled = np.zeros(first[-1], bool)
-    filled[part] = True
+    filled = np.bincount(part, minlength=first[-1]) > 1
     number = np.arange(first[-1]) - np.repeat(first[:-1], parts)
     digests = mix(sums + (number * 64 + np.repeat(levels, parts) + 1).astype(np.uint64) * _K)
-    keys.append(digests[filled])
+    spare = np.add.reduceat(filled.astype(np.int64), first[:-1]) - differ
+    need = np.clip(np.repeat(spare, parts), 1, 255).astype(np.uint64)
+    keys.append((digests & ~_NEED | need)[filled])
     owners.append(np.repeat(members, parts)[filled])
-    # Too many empty parts for the rule above: these few sets list single shingles instead.
-    thin = np.unique(members[np.add.reduceat(filled.astype(np.int64), first[:-1]) <= differ])
-    for i in thin.tolist():
+    # Too many near-empty parts for the rule above: these few sets list single shingles instead.
+    for i in np.unique(members[spare <= 0]).tolist():
         n = int(sizes[i])
-        keys.append(found[bounds[i]: bounds[i] + n + share * n // -100 + 1])
+        keys.append(found[bounds[i]: bounds[i] + n + share * n // -100 + 1] & ~_NEED | np.uint64(1))
         owners.append(np.full(len(keys[-1]), i))
     return np.concatenate(keys), np.concatenate(owners)
 
 
-def ties(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs (node, smallest node with the same key), and the places of one entry per key."""
-    order = np.lexsort((nodes, keys))
-    keys, nodes = keys[order], nodes[order]
-    new = np.r_[True, keys[1:] != keys[:-1]][: len(keys)]
-    hubs = nodes[new][np.cumsum(new) - 1] if len(keys) else nodes
-    pairs = np.unique(np.stack([nodes, hubs], 1)[nodes != hubs], axis=0) if len(keys) else np.zeros((0, 2), np.int64)
-    return pairs[:, 0], pairs[:, 1], order[new]
+def shared_entries(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the entries whose key several nodes have, and of one entry per key."""
+    order = np.lexsort((nodes, keys & ~_NEED))
+    names, owners = keys[order] & ~_NEED, nodes[order]
+    new = np.r_[True, names[1:] != names[:-1]][: len(names)]
+    fresh = new | np.r_[True, owners[1:] != owners[:-1]][: len(names)]  # copies of a set count once
+    several = np.bincount(np.cumsum(new) - 1, weights=fresh)[np.cumsum(new) - 1] > 1 if len(names) else new
+    return order[several & fresh], order[new]
 
 
-def candidate_pairs(documents: DataFrame, buckets: int, words: int, share: int) -> DataFrame:
-    """(a, b): ids of sets that share a key, each with the smallest that has it."""
+def shared_keys(documents: DataFrame, buckets: int, words: int, share: int) -> DataFrame:
+    """(key, node, need): sets and the keys that they share with other sets.
+
+    A chunk of documents sends one entry per key to the task that gathers the key, and
+    what is already shared within the chunk to any task, so that no key is hot.
+    """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -169,30 +177,37 @@ def candidate_pairs(documents: DataFrame, buckets: int, words: int, share: int)
                 found, bounds = shingle_sets(part.column("text"), words)
                 keys, owners = candidate_keys(found, bounds, share)
                 nodes = set_ids(found, bounds)[owners]
-                a, b, kept = ties(keys, nodes)
-                keys, nodes = keys[kept], nodes[kept]  # copies in one chunk travel once
-                bucket = (keys % np.uint64(buckets)).astype(np.int64)
-                order = np.argsort(bucket, kind="stable")
-                some, starts = np.unique(bucket[order], return_index=True)
-                cuts = list(zip(starts.tolist(), [*starts[1:].tolist(), len(order)]))
-                packed = [np.stack([keys[order[x:y]].view(np.int64), nodes[order[x:y]]]).tobytes() for x, y in cuts]
-                if len(a):
-                    some, packed = np.r_[some, some[:1]], [*packed, np.stack([a, b]).tobytes()]
-                tied = [False] * len(cuts) + [True] * (len(packed) - len(cuts))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(some, pa.int64()), pa.array(tied), pa.array(packed, pa.binary())], ["bucket", "tied", "data"])
+                shared, one = shared_entries(keys, nodes)
+                for known, at in ((True, shared), (False, one)):
+                    spread = nodes[at].view(np.uint64) if known else keys[at] >> np.uint64(8)
+                    bucket = (spread % np.uint64(buckets)).astype(np.int64)
+                    at = at[np.argsort(bucket, kind="stable")]
+                    some, starts = np.unique(np.sort(bucket), return_index=True)
+                    packed = [np.stack([keys[x].view(np.int64), nodes[x]]).tobytes() for x in np.split(at, starts[1:])] if len(at) else []
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(some, pa.int64()), pa.array([known] * len(some), pa.bool_()), pa.array(packed, pa.binary())],
+                        ["bucket", "known", "data"])
 
     def gather(table: pa.Table) -> pa.Table:
         split = {False: [np.zeros((2, 0), np.int64)], True: [np.zeros((2, 0), np.int64)]}
-        for tied, data in zip(table["tied"].to_pylist(), table["data"]):
-            split[tied].append(np.frombuffer(data.as_buffer(), np.int64).reshape(2, -1))
-        keys, nodes = np.concatenate(split[False], 1)
-        a, b, _ = ties(keys, nodes)
-        pairs = np.unique(np.concatenate([*split[True], np.stack([a, b])], 1), axis=1)
-        return pa.table({"a": pairs[0], "b": pairs[1]})
-
-    packed = documents.select("text").mapInArrow(write, "bucket long, tied boolean, data binary")
-    return packed.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(gather, "a long, b long").distinct()
+        for known, data in zip(table["known"].to_pylist(), table["data"]):
+            split[known].append(np.frombuffer(data.as_buffer(), np.int64).reshape(2, -1))
+        entries = np.concatenate(split[False], 1)
+        entries = entries[:, shared_entries(entries[0].view(np.uint64), entries[1])[0]]
+        keys, nodes = np.concatenate([*split[True], entries], 1)
+        return pa.table({"key": keys >> 8, "node": nodes, "need": keys & 255})
+
+    packed = documents.select("text").mapInArrow(write, "bucket long, known boolean, data binary")
+    return packed.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(gather, "key long, node long, need long")
+
+
+def candidate_pairs(documents: DataFrame, buckets: int, words: int, share: int) -> DataFrame:
+    """(a, b): sets that share enough keys with others, each with the smallest such set that has a key of its."""
+    entries = stored(shared_keys(documents, buckets, words, share))
+    enough = entries.groupBy("node").agg(F.count("*").alias("n"), F.min("need").alias("least")).where("n >= least").select("node")
+    entries = stored(entries.select("key", "node").join(enough, "node"))
+    hubs = entries.groupBy("key").agg(F.min("node").alias("b"))
+    return entries.join(hubs, "key").where("node <> b").select(F.col("node").alias("a"), "b").distinct()
 
 
 def common_counts(sets: list[np.ndarray]) -> np.ndarray:
