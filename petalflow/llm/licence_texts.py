@@ -56,9 +56,7 @@ def match_licences(texts: DataFrame, known: DataFrame) -> DataFrame:
     """``texts`` (any columns, one of them ``text``) with digest and licence in its place.
 
     licence is null where the whole text is no known one; so are null, empty and
-    wordless texts.  ``known`` (licence, digest) has a row per digest; it is small
-    enough to broadcast when it comes from files of this package, which Spark decides
-    by its size.  Every row stays, repeated ones too.
+    wordless texts.  ``known`` (licence, digest) has a row per digest.  Every row stays, repeated ones too.
     """
     return texts.withColumn("digest", canonical_digest(F.col("text"))).drop("text").join(known, "digest", "left")
 
@@ -67,7 +65,7 @@ def document_licences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents that are a licence as a whole, and the licence notices standing on a line
     of their own in others, to keep licence boilerplate out of a corpus and to honour terms."""
     documents = read_table(spark, base_dir, "documents").select("doc_id", "text")
-    known = known_licences(spark)
+    known = F.broadcast(known_licences(spark))  # a row for each file of this package at most
     whole = match_licences(documents, known)
     lines = documents.select("doc_id", F.explode(F.split("text", "\n")).alias("text"))
     notices = (match_licences(lines, known).where("licence is not null")

@@ -108,7 +108,7 @@ def with_keep_probability(documents: DataFrame, targets: dict[str, dict[str, flo
     match = F.lit(True)
     for k in range(3):
         match = match & F.col(f"k{k}").eqNullSafe(F.col(f"p{k}"))
-    joined = documents.select("*", *keys).join(table, match, "left")
+    joined = documents.select("*", *keys).join(F.broadcast(table), match, "left")  # made here from a bounded list
     probability = F.coalesce("probability", F.lit(1.0))
     draw = F.pmod(F.xxhash64(F.lit("mixture"), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
     return joined.select(*documents.columns, probability.alias("keep_probability"), (draw < probability).alias("kept"))
