@@ -32,6 +32,8 @@ MEASUREMENT_SCHEMA = T.StructType(
 )
 
 _ANY_JSON_OBJECT = T.MapType(T.StringType(), T.StringType())
+_STRICT_JSON = {"allowSingleQuotes": "false"}
+_END = "_end_of_text"
 
 # Reasons a message is rejected, in the order they are tested.
 REJECT_REASONS = ["empty", "not_object", "missing_measure", "nan_measure",
@@ -75,9 +77,26 @@ def correct_string_specials(parsed: str, text: str) -> list[Column]:
     return out
 
 
+def json_elements(text: Column, fields: T.StructType) -> Column:
+    """The text parsed as the first element of an array that a marker ends.
+
+    Read with :func:`only_object`.  Spark's JSON reader stops after the first object, so
+    only the marker shows whether anything followed it.
+    """
+    marked = T.StructType([*fields.fields, T.StructField(_END, T.IntegerType())])
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":1}}]')), T.ArrayType(marked), _STRICT_JSON)
+
+
+def only_object(elements: Column) -> Column:
+    """The parsed object, or null when the text was not exactly one object."""
+    return F.when((F.size(elements) == 2) & (F.get(elements, F.lit(1))[_END] == 1), F.get(elements, F.lit(0)))
+
+
 def is_json_object(text: Column) -> Column:
-    """True when the text parses as one JSON object (any fields)."""
-    return F.from_json(text, _ANY_JSON_OBJECT).isNotNull()
+    """True when the text is exactly one JSON object (any fields)."""
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":1}}]')), T.ArrayType(_ANY_JSON_OBJECT), _STRICT_JSON)
+    whole = F.startswith(F.ltrim(text), F.lit("{")) & (F.size(parsed) == 2) & (F.get(parsed, F.lit(1))[_END] == "1")
+    return F.coalesce(whole, F.lit(False))
 
 
 def all_of(conds: list[Column]) -> Column:
@@ -134,7 +153,8 @@ def with_parsed_measurement(messages: DataFrame, value_col: str = "value",
     text = strip_outer_quotes(decode_utf8(value_col))
     others = list(messages.columns)
     parsed = messages.select(*others, F.inline(F.array(F.struct(
-        F.from_json(text, MEASUREMENT_SCHEMA).alias("_p"), text.alias("_text")))))
+        json_elements(text, MEASUREMENT_SCHEMA).alias("_all"), text.alias("_text")))))
+    parsed = parsed.withColumn("_p", only_object(F.col("_all")))
     cols = [*others, *correct_string_specials("_p", "_text"), F.col("_p.species").alias("species")]
     if keep_text:
         cols.append("_text")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from petalflow.functions.measurement import all_of, decode_utf8, is_json_object
+from petalflow.functions.measurement import all_of, decode_utf8, is_json_object, json_elements, only_object
 
 SIGNUP_FIELDS = ["name", "user_id", "password", "product"]
 SIGNUP_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in SIGNUP_FIELDS])
@@ -26,14 +26,21 @@ def hash_pin(pin: Column, salt: str | None = None) -> Column:
     return F.sha2(data, 256)
 
 
+def _text_field(name: str) -> Column:
+    """A field that was sent as JSON text; numbers, objects and lists give null."""
+    sent = F.col("_text").rlike(rf'"{name}"\s*:\s*"')
+    return F.when(sent, F.col(f"_s.{name}"))
+
+
 def with_parsed_signup(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``name, user_id, password, product``, ``_text`` and ``valid``."""
     text = decode_utf8(value_col)
     others = list(messages.columns)
     parsed = messages.select(*others, F.inline(F.array(F.struct(
-        F.from_json(text, SIGNUP_SCHEMA).alias("_s"), text.alias("_text")))))
+        json_elements(text, SIGNUP_SCHEMA).alias("_all"), text.alias("_text")))))
+    parsed = parsed.withColumn("_s", only_object(F.col("_all")))
     complete = all_of([F.col(f).isNotNull() for f in SIGNUP_FIELDS])
-    return (parsed.select(*others, *[F.col(f"_s.{f}").alias(f) for f in SIGNUP_FIELDS], "_text")
+    return (parsed.select(*others, *[_text_field(f).alias(f) for f in SIGNUP_FIELDS], "_text")
             .withColumn("valid", F.coalesce(complete, F.lit(False)) & pin_ok(F.col("password")))
             .withColumn("reason", signup_reject_reason()))
 

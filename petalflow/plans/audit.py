@@ -23,7 +23,7 @@ def feed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _ntz(t: dt.datetime):
-    return F.lit(t).cast("timestamp_ntz")
+    return F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz")  # as text: the session zone plays no part
 
 
 def audit_snapshot_as_of(spark: SparkSession, base_dir: str, table_name: str = DEFAULT_TABLE,

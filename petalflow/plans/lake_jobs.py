@@ -65,8 +65,11 @@ def land_json_objects(spark: SparkSession, base_dir: str, bucket: str) -> None:
 
 
 def bucket_documents(frame: DataFrame) -> DataFrame:
-    """Lines of bucket files that are JSON objects, kept unchanged as documents."""
-    return frame.where(is_json_object(F.col("value"))).select(F.col("value").alias("document"))
+    """JSON objects of bucket files, kept unchanged as documents: a file is one object over
+    any number of lines, or has an object on each line."""
+    value = F.col("value")
+    objects = F.when(is_json_object(value), F.array(value)).otherwise(F.split(value, "\r?\n"))
+    return frame.select(F.explode(objects).alias("document")).where(is_json_object(F.col("document")))
 
 
 def start_bucket_to_documents(spark: SparkSession, bucket: str, checkpoint: str, sink_fmt: str,
@@ -74,7 +77,7 @@ def start_bucket_to_documents(spark: SparkSession, bucket: str, checkpoint: str,
                               available_now: bool = True):
     """Watch the bucket; every new object is inserted as a document."""
     from petalflow.sinks.stores import document_write
-    stream = spark.readStream.text(bucket)
+    stream = spark.readStream.text(bucket, wholetext=True)
 
     def insert(batch: DataFrame, _epoch: int) -> None:
         document_write(bucket_documents(batch), sink_fmt, sink_options, sink_path)

@@ -16,7 +16,6 @@ WEIGHTS_TABLE = "model_weights"
 STAGES_TABLE = "stage_transitions"
 DEFAULT_MODEL = "iris_logreg"
 # Most model versions attached to table rows at once.
-MAX_MODELS_IN_USE = 10_000
 
 
 def requests(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -102,25 +101,11 @@ def _measures_ok():
 
 
 def score_rows(rows: DataFrame, models: DataFrame) -> DataFrame:
-    """Score every row with every given model version (models are few; checked)."""
-    n = models.count()
-    if n > MAX_MODELS_IN_USE:
-        raise ValueError(f"{n} model versions to apply at once; at most {MAX_MODELS_IN_USE}")
-    packed = models.select(F.struct("model_name", "version", "classes").alias("m")).collect()
-    # Each model's classes become a literal, so scoring is a projection with no join.
-    lits = [F.struct(F.lit(r.m.model_name).alias("model_name"), F.lit(r.m.version).alias("version"),
-                     F.array(*[F.struct(F.lit(c.class_label).alias("class_label"), F.lit(c.intercept).alias("intercept"),
-                                        F.array(*[F.lit(float(x)) for x in c.coef]).alias("coef"))
-                               for c in r.m.classes]).alias("classes")) for r in packed]
-    if not lits:
-        return rows.select("*", F.lit(None).cast("string").alias("model_name"),
-                           F.lit(None).cast("int").alias("version"),
-                           F.lit(None).cast("string").alias("prediction")).limit(0)
-    feats = _features_of_row()
-    per_model = F.explode(F.array(*[F.struct(m["model_name"].alias("model_name"), m["version"].alias("version"),
-                                             F.when(_measures_ok(), predict(m["classes"], feats)).alias("prediction"))
-                                    for m in lits])).alias("p")
-    return rows.select("*", per_model).select(*rows.columns, "p.*")
+    """Every row scored with every given model version; the registry's few versions are
+    sent to the rows, not the rows to the versions."""
+    pairs = rows.crossJoin(models.select("model_name", "version", "classes"))
+    prediction = F.when(_measures_ok(), predict(F.col("classes"), _features_of_row()))
+    return pairs.select(*rows.columns, "model_name", "version", prediction.alias("prediction"))
 
 
 def score_table(spark: SparkSession, base_dir: str, model_name: str = DEFAULT_MODEL) -> DataFrame:
@@ -139,9 +124,10 @@ def _labelled_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def model_accuracy_on_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accuracy of each Production version on the labelled training rows."""
-    scored = score_rows(_labelled_rows(spark, base_dir), production_models(spark, base_dir))
-    out = scored.groupBy("model_name", "version").agg(
+    models = production_models(spark, base_dir)
+    counts = score_rows(_labelled_rows(spark, base_dir), models).groupBy("model_name", "version").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("prediction") == F.col("species")).alias("n_correct"))
+    out = models.select("model_name", "version").join(counts, ["model_name", "version"], "left").fillna(0, ["n_rows", "n_correct"])
     return out.select("model_name", F.col("version").cast("int"), "n_rows", "n_correct",
                       F.when(F.col("n_rows") > 0, F.col("n_correct") / F.col("n_rows")).alias("accuracy"))
 

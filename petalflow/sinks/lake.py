@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from petalflow.session import list_child_names
 from petalflow.functions.measurement import MEASUREMENT_SCHEMA
 
 HOUR_PARTS = ["year", "month", "day", "hour"]
@@ -24,10 +25,9 @@ def read_lake_hour(spark: SparkSession, root: str, hour: dt.datetime) -> DataFra
     The schema is declared so partition values stay zero-padded strings, and
     the filter on partition columns prunes the scan to that one folder.
     """
-    try:
-        lake = spark.read.schema(LAKE_SCHEMA).parquet(root)
-    except Exception:  # the lake root does not exist yet
+    if not list_child_names(spark, root):  # nothing has landed yet
         return spark.createDataFrame([], MEASUREMENT_SCHEMA)
+    lake = spark.read.schema(LAKE_SCHEMA).parquet(root)
     cond = ((F.col("year") == f"{hour:%Y}") & (F.col("month") == f"{hour:%m}")
             & (F.col("day") == f"{hour:%d}") & (F.col("hour") == f"{hour:%H}"))
     return lake.where(cond).drop(*HOUR_PARTS)
