@@ -28,16 +28,18 @@ def _trigger(writer, interval: str, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
-def _distinct_messages(stream: DataFrame, from_kafka: bool = False) -> DataFrame:
-    """Watermark the stream and drop replayed copies of a message.
+def _distinct_messages(stream: DataFrame, from_kafka: bool = False, windowed: bool = False) -> DataFrame:
+    """Drop replayed copies of a message, which share (topic, partition, offset).
 
-    Copies share (topic, partition, offset).  A topic dump read as files can
-    hold them; Kafka itself never delivers two records with one identity, so
-    there the dedup (and its state of every id seen within the watermark) is
-    skipped.
+    Kafka never delivers two records with one identity, so only a topic dump read as
+    files is deduplicated.  Ingest remembers every id of the dump: create times play no
+    part, and a partition that runs days behind loses nothing.  ``windowed`` jobs close
+    their windows by create time anyway and forget ids after the same lateness.
     """
-    marked = stream.withWatermark("timestamp", LATENESS)
-    return marked if from_kafka else marked.dropDuplicatesWithinWatermark(MESSAGE_ID)
+    if windowed:
+        marked = stream.withWatermark("timestamp", LATENESS)
+        return marked if from_kafka else marked.dropDuplicatesWithinWatermark(MESSAGE_ID)
+    return stream if from_kafka else stream.dropDuplicates(MESSAGE_ID)
 
 
 def measurement_stream(spark: SparkSession, source: str | None = None, kafka_options: dict | None = None,
@@ -62,10 +64,10 @@ def start_measurement_ingest(spark: SparkSession, lake_root: str, checkpoint: st
 
 
 def signup_stream(spark: SparkSession, source: str | None = None, kafka_options: dict | None = None,
-                  salt: str | None = None) -> DataFrame:
+                  salt: str | None = None, windowed: bool = False) -> DataFrame:
     """Valid signups with the PIN replaced by its digest (before anything is written)."""
     raw = read_topic_stream(spark, source, kafka_options=kafka_options)
-    parsed = with_parsed_signup(_distinct_messages(raw, bool(kafka_options)).select(*MESSAGE_ID, "value", "timestamp"))
+    parsed = with_parsed_signup(_distinct_messages(raw, bool(kafka_options), windowed).select(*MESSAGE_ID, "value", "timestamp"))
     return (parsed.where("valid").withColumn("password", hash_pin(F.col("password"), salt))
             .select("name", "user_id", "password", "product", "timestamp"))
 
@@ -86,18 +88,18 @@ def station_window_stream(spark: SparkSession, source: str | None = None,
                           kafka_options: dict | None = None) -> DataFrame:
     raw = read_topic_stream(spark, source, kafka_options=kafka_options)
     valid = with_parsed_measurement(
-        _distinct_messages(raw, bool(kafka_options)).select(*MESSAGE_ID, "value", "key", "timestamp"))
+        _distinct_messages(raw, bool(kafka_options), windowed=True).select(*MESSAGE_ID, "value", "key", "timestamp"))
     return station_window_aggregate(valid.where("valid"))
 
 
 def session_stream(spark: SparkSession, source: str | None = None, kafka_options: dict | None = None) -> DataFrame:
-    return session_aggregate(signup_stream(spark, source, kafka_options))
+    return session_aggregate(signup_stream(spark, source, kafka_options, windowed=True))
 
 
 def content_dedup_stream(spark: SparkSession, source: str | None = None, kafka_options: dict | None = None) -> DataFrame:
     """First copy of each distinct signup content (state bounded by the
     watermark set on the message stream)."""
-    signups = signup_stream(spark, source, kafka_options)
+    signups = signup_stream(spark, source, kafka_options, windowed=True)
     return signups.dropDuplicatesWithinWatermark(["name", "user_id", "password", "product"])
 
 
