@@ -26,9 +26,9 @@ from petalflow.llm.scratch_tables import stored
 from petalflow.sources.tables import read_table
 
 #: Vectors in a node, in a tree at most on average, and in a block of queries.
-NODE, TREE, QUERIES = 64, 16_384, 1_024
+NODE, TREE, QUERIES = 512, 16_384, 1_024
 #: Pivots that deal the vectors into regions; more only prune better.
-PIVOTS = 64
+PIVOTS = 16
 #: Rounding allowance of the bounds, far below one unit of the integer scores.
 SLACK = 1e-3
 
