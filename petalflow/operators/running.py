@@ -59,16 +59,22 @@ def with_previous_max(df: DataFrame, value: Column, group_cols: list[str], block
     return joined.withColumn(name, F.greatest("_lmax", "_pmax")).drop("_v", "_lmax", "_pmax")
 
 
+def with_running_sum(df: DataFrame, value: Column, group_cols: list[str], block: str,
+                     order_cols: list[str], name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the group's rows up to and including this one."""
+    keys = [*group_cols, block]
+    w = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = df.withColumn("_v", value).withColumn("_lsum", F.sum("_v").over(w))
+    summary = local.groupBy(*keys).agg(F.sum("_v").alias("_bsum"))
+    joined = _join_prefix(local, summary, group_cols, block, {"_psum": F.sum("_bsum")})
+    return (joined.withColumn(name, F.coalesce("_psum", F.lit(0)) + F.col("_lsum"))
+            .drop("_v", "_lsum", "_psum"))
+
+
 def with_running_count(df: DataFrame, flag: Column, group_cols: list[str], block: str,
                        order_cols: list[str], name: str) -> DataFrame:
     """Add ``name``: rows of the group up to and including this one where ``flag`` holds."""
-    keys = [*group_cols, block]
-    w = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = df.withColumn("_f", F.coalesce(flag, F.lit(False)).cast("long")).withColumn("_lcnt", F.sum("_f").over(w))
-    summary = local.groupBy(*keys).agg(F.sum("_f").alias("_bcnt"))
-    joined = _join_prefix(local, summary, group_cols, block, {"_pcnt": F.sum("_bcnt")})
-    return (joined.withColumn(name, F.coalesce("_pcnt", F.lit(0)) + F.col("_lcnt"))
-            .drop("_f", "_lcnt", "_pcnt"))
+    return with_running_sum(df, F.coalesce(flag, F.lit(False)).cast("long"), group_cols, block, order_cols, name)
 
 
 def with_previous(df: DataFrame, col: str, group_cols: list[str], block: str, name: str,

@@ -66,14 +66,17 @@ def merge_changes(target: DataFrame | None, changes: DataFrame, applied_through:
 def run_audit_merge(spark: SparkSession, history: DataFrame, target_root: str) -> str:
     """Merge new history rows into the target stored under ``target_root``.
 
-    Each run writes a new numbered version folder (``<root>/<n>/rows`` and
+    Each run writes a new numbered version folder (``<root>/<n>/rows``, then
     ``<root>/<n>/state`` holding the last applied history id) and never
-    rewrites the one it read, so a failed run leaves the last good version in
-    place.  A rerun with no new history ids writes nothing.  Returns the path
-    of the current version.
+    rewrites the one it read.  A version counts once its state is complete, so
+    a run that stops halfway leaves the last good version in place and the next
+    run starts from that.  A rerun with no new history ids writes nothing.
+    Returns the path of the current version.
     """
     from petalflow.session import list_child_names
-    versions = sorted(int(n) for n in list_child_names(spark, target_root) if n.isdigit())
+    started = sorted(int(n) for n in list_child_names(spark, target_root) if n.isdigit())
+    versions = [n for n in started if any(
+        name.startswith("part-") for name in list_child_names(spark, f"{target_root}/{n}/state"))]
     target, applied = None, None
     if versions:
         current = f"{target_root}/{versions[-1]}"
@@ -82,9 +85,9 @@ def run_audit_merge(spark: SparkSession, history: DataFrame, target_root: str) -
     latest = history.agg(F.max("id")).first()[0]
     if versions and (latest is None or (applied is not None and latest <= applied)):
         return f"{target_root}/{versions[-1]}"
-    out = f"{target_root}/{(versions[-1] + 1) if versions else 0}"
+    out = f"{target_root}/{max(started, default=-1) + 1}"
     merge_changes(target, history, applied).write.mode("errorifexists").parquet(f"{out}/rows")
-    spark.createDataFrame([(latest,)], "applied_through bigint").write.mode("errorifexists").parquet(f"{out}/state")
+    spark.createDataFrame([(latest,)], "applied_through bigint").coalesce(1).write.mode("errorifexists").parquet(f"{out}/state")
     return out
 
 

@@ -123,12 +123,12 @@ def class_balance_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def row_ordinal(spark: SparkSession, base_dir: str) -> DataFrame:
     """0-based position of every row in idx order."""
-    return with_ordinal(rows(spark, base_dir).select("idx"), "idx", buckets="range").select("idx", "ordinal")
+    return with_ordinal(rows(spark, base_dir).select("idx"), "idx").select("idx", "ordinal")
 
 
 def chunk_assign(spark: SparkSession, base_dir: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Chunk and position of every row when cut into 5,000-row chunks in idx order."""
-    return with_ordinal(rows(spark, base_dir).select("idx"), "idx", buckets="range").select(
+    return with_ordinal(rows(spark, base_dir).select("idx"), "idx").select(
         "idx", F.floor(F.col("ordinal") / chunk_rows).cast("long").alias("chunk"),
         F.pmod(F.col("ordinal"), F.lit(chunk_rows)).cast("int").alias("position"))
 
@@ -155,14 +155,14 @@ def row_json(cols: list[str]) -> F.Column:
 
 def table_to_kv_store(spark: SparkSession, base_dir: str) -> DataFrame:
     """Key ``row:N`` and JSON value of every row, N its position in idx order."""
-    numbered = with_ordinal(rows(spark, base_dir), "idx", buckets="range")
+    numbered = with_ordinal(rows(spark, base_dir), "idx")
     return numbered.select(F.concat(F.lit("row:"), F.col("ordinal").cast("string")).alias("key"),
                            row_json(["idx", *MEASURES, "species"]).alias("value"))
 
 
 def json_file_to_topic(spark: SparkSession, base_dir: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """One message per record of the table written as a JSON array in idx order."""
-    numbered = with_ordinal(rows(spark, base_dir), "idx", name="position", buckets="range")
+    numbered = with_ordinal(rows(spark, base_dir), "idx", name="position")
     iso = F.date_format("created_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
     fields = [F.col("idx"), iso.alias("created_at"), *[_nan_to_null(m) for m in MEASURES], F.col("species")]
     return numbered.select(
@@ -174,23 +174,19 @@ KV_VALUE_FIELDS = ["idx", *MEASURES, "species"]
 
 
 def kv_store_to_table(spark: SparkSession, base_dir: str, store_path: str | None = None) -> DataFrame:
-    """Round trip: the table written as key-value rows to a store, read back up
-    to the first missing index.
+    """Round trip: the table as key-value rows, read back up to the first missing index.
 
-    The store is written once (to ``store_path``, by default a new folder under
-    the shared checkpoint folder) and both the gap search and the rebuild read
-    it, so the numbering is not computed twice.
+    With ``store_path`` the rows go to that store, which may hold other keys,
+    and come back from it.
     """
-    import uuid
-
     from pyspark.sql import types as T
-    from petalflow.session import ensure_checkpoint_dir
-    from petalflow.sinks.stores import kv_write
+    from petalflow.sinks.stores import kv_put_files, kv_read_files
     from petalflow.sources.kv import kv_scan
     schema = T.StructType([T.StructField("idx", T.LongType())]
                           + [T.StructField(m, T.DoubleType()) for m in MEASURES]
                           + [T.StructField("species", T.StringType())])
-    if store_path is None:
-        store_path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/petalflow-kv-{uuid.uuid4().hex}"
-    kv_write(table_to_kv_store(spark, base_dir), "parquet", path=store_path)
-    return kv_scan(spark.read.parquet(store_path), schema)
+    pairs = table_to_kv_store(spark, base_dir)
+    if store_path:
+        kv_put_files(pairs, store_path)
+        pairs = kv_read_files(spark, store_path)
+    return kv_scan(pairs, schema)

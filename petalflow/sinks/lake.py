@@ -13,6 +13,8 @@ from petalflow.functions.measurement import MEASUREMENT_SCHEMA
 
 HOUR_PARTS = ["year", "month", "day", "hour"]
 LAKE_SCHEMA = T.StructType(MEASUREMENT_SCHEMA.fields + [T.StructField(p, T.StringType()) for p in HOUR_PARTS])
+LOADED_SCHEMA = T.StructType([T.StructField("idx", T.LongType()), T.StructField("created_at", T.TimestampNTZType()),
+                              *MEASUREMENT_SCHEMA.fields, T.StructField("source_hour", T.StringType())])
 
 
 def write_lake(rows: DataFrame, root: str, parts: list[str] = HOUR_PARTS, mode: str = "append") -> None:
@@ -35,7 +37,16 @@ def read_lake_hour(spark: SparkSession, root: str, hour: dt.datetime) -> DataFra
 
 def replace_source_hour(table_root: str, loaded: DataFrame, hour: dt.datetime) -> None:
     """Store rows loaded from ``hour`` under ``source_hour=<hour>``, replacing any
-    earlier load of that hour and leaving every other hour untouched."""
-    tagged = loaded.withColumn("source_hour", F.lit(f"{hour:%Y%m%d%H}"))
-    (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("source_hour").parquet(table_root))
+    earlier load of that hour and leaving every other hour untouched.
+
+    The hour's folder is written by name, so an hour without rows replaces its
+    earlier load too.
+    """
+    loaded.write.mode("overwrite").parquet(f"{table_root.rstrip('/')}/source_hour={hour:%Y%m%d%H}")
+
+
+def read_source_hours(spark: SparkSession, table_root: str) -> DataFrame:
+    """Rows of every stored load, with their ``source_hour``; none before the first load."""
+    if not list_child_names(spark, table_root):
+        return spark.createDataFrame([], LOADED_SCHEMA)
+    return spark.read.schema(LOADED_SCHEMA).parquet(table_root)

@@ -22,6 +22,8 @@ from petalflow.sources.topic import MESSAGE_ID, read_topic_stream
 LATENESS = "49 hours"
 MEASUREMENT_TRIGGER = "5 minutes"
 SIGNUP_TRIGGER = "1 minute"
+ALERT_SCHEMA = ("instance string, stretch_start timestamp_ntz, fired_at timestamp_ntz, "
+                "stretch_end timestamp_ntz")
 
 
 def _trigger(writer, interval: str, available_now: bool):
@@ -120,13 +122,15 @@ def start_alerts(spark: SparkSession, samples_source: str, samples_store: str, a
 
     Each micro-batch appends its samples to a store, then recomputes the
     alerts of the instances it touched only and replaces their partitions of
-    the alert table, so the final alerts equal the batch job's.
+    the alert table, so the final alerts equal the batch job's.  An instance
+    left without alerts (a late sample may split a stretch) gets a row of nulls
+    that replaces its earlier ones; ``read_alerts`` leaves it out.
     """
     def apply(batch: DataFrame, _epoch: int) -> None:
         batch.write.mode("append").parquet(samples_store)
         touched = batch.where(F.col("metric") == "pg_up").select("instance").distinct()
         stored = spark.read.parquet(samples_store).join(touched, "instance", "left_semi")
-        alerts = alerts_from_samples(stored)
+        alerts = touched.join(alerts_from_samples(stored), "instance", "left")
         (alerts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("instance").parquet(alerts_root))
 
@@ -135,6 +139,12 @@ def start_alerts(spark: SparkSession, samples_source: str, samples_store: str, a
     return _trigger(writer, "1 minute", available_now).start()
 
 
+def read_alerts(spark: SparkSession, alerts_root: str) -> DataFrame:
+    """The current alerts of a table kept by ``start_alerts``."""
+    stored = spark.read.schema(ALERT_SCHEMA).parquet(alerts_root)
+    return stored.where(F.col("stretch_start").isNotNull())
+
+
 def start_console_preview(df: DataFrame, rows: int = 5, checkpoint: str | None = None,
                           available_now: bool = True) -> StreamingQuery:
     """Print each micro-batch's first rows (append mode), for watching a stream."""

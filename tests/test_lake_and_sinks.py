@@ -8,7 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from petalflow.plans import lake_jobs, measurement_topic
-from petalflow.sinks.stores import daily_index_fanout, document_write, kv_write
+from petalflow.sinks.stores import daily_index_fanout, document_write, kv_put_files, kv_read_files
 from tests.conftest import data_root
 
 def base_dir():
@@ -40,9 +40,10 @@ def test_bucket_stream_inserts_each_object_once(spark, scratch):
 
 def test_file_backed_sinks(spark, scratch):
     pairs = spark.createDataFrame([("row:0", '{"a": 1}'), ("row:1", '{"a": 2}')], "key string, value string")
-    kv_write(pairs, "parquet", path=os.path.join(scratch, "kv"))
-    kv_write(pairs.limit(1), "parquet", path=os.path.join(scratch, "kv"))
-    assert spark.read.parquet(os.path.join(scratch, "kv")).count() == 3
+    store = os.path.join(scratch, "kv")
+    kv_put_files(pairs, store)
+    kv_put_files(spark.createDataFrame([("row:1", "new"), ("other", "x")], "key string, value string"), store)
+    assert dict(kv_read_files(spark, store).collect()) == {"row:0": '{"a": 1}', "row:1": "new", "other": "x"}
     document_write(pairs, "json", path=os.path.join(scratch, "docs"))
     assert spark.read.json(os.path.join(scratch, "docs")).count() == 2
     idx = measurement_topic.topic_to_daily_index(spark, base_dir())

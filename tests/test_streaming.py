@@ -86,7 +86,7 @@ def test_alerts_stream_matches_batch(spark, scratch):
     for part in ("a", "b"):
         q = jobs.start_alerts(spark, inbox + "/" + part, store, alerts, ckpt + part, samples.schema)
         q.awaitTermination()
-    got = spark.read.parquet(alerts).select("instance", "stretch_start", "fired_at", "stretch_end")
+    got = jobs.read_alerts(spark, alerts)
     assert got.exceptAll(monitoring.sustained_alert(spark, base)).count() == 0
     assert got.count() == monitoring.sustained_alert(spark, base).count()
 
