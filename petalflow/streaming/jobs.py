@@ -142,7 +142,8 @@ def start_alerts(spark: SparkSession, samples_source: str, samples_store: str, a
 def read_alerts(spark: SparkSession, alerts_root: str) -> DataFrame:
     """The current alerts of a table kept by ``start_alerts``."""
     stored = spark.read.schema(ALERT_SCHEMA).parquet(alerts_root)
-    return stored.where(F.col("stretch_start").isNotNull())
+    return (stored.where(F.col("stretch_start").isNotNull())
+            .select("instance", "stretch_start", "fired_at", "stretch_end"))
 
 
 def start_console_preview(df: DataFrame, rows: int = 5, checkpoint: str | None = None,
