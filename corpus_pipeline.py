@@ -24,8 +24,11 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without recurring lines; those made of nothing else go."""
-    cleaned = line_templates.drop_recurring_lines(docs).where("dropped_lines = 0 or trim(text) <> ''")
-    return cleaned.drop("dropped_lines").withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    others = F.struct(*(c for c in docs.columns if c != "text")).alias("others")  # their names may be any
+    cleaned = line_templates.drop_recurring_lines(docs.select("doc_id", "text", others))
+    now = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return cleaned.where("dropped_lines = 0 or trim(text) <> ''").select(
+        *(now.get(c, F.col("others")[c]).alias(c) for c in docs.columns))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -66,9 +66,9 @@ def drop_recurring_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENT
     """``documents`` (doc_id, text, any other columns) without lines of recurring templates.
 
     Returns all columns, text without those lines, and ``dropped_lines``, the number of
-    lines taken out.  No row goes: a text made of nothing else becomes empty, and null
-    and empty texts stay as they are.  Repeated rows are treated alike and count as a
-    document each.
+    lines taken out, in place of any column of that name.  No row goes: a text made of
+    nothing else becomes empty, and null and empty texts stay as they are.  Repeated rows
+    are treated alike and count as a document each.
     """
     parsed = stored(parsed_lines(documents.select("doc_id", "text").where("text <> ''")))
     leaves = parsed.select("doc_id", "text_hash", F.explode("leaves").alias("x")).select("doc_id", "text_hash", "x.leaf", "x.line")
@@ -78,7 +78,7 @@ def drop_recurring_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENT
     both = whole.join(dropped, F.col("row.doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("row.text") == F.col("text_hash")), "left")
     kept = F.filter(F.split("row.text", "\n"), lambda _, i: ~F.array_contains("out", i))
     text = F.when(F.col("out").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
-    return both.select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in documents.columns),
+    return both.select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in documents.columns if c != "dropped_lines"),
                        F.coalesce(F.size("out"), F.lit(0)).cast("long").alias("dropped_lines"))
 
 

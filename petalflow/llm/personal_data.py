@@ -21,10 +21,11 @@ from petalflow.sources.tables import read_table
 
 # A match can start only where a run of its first characters starts, or where the
 # last match ended; saying so keeps long runs from being tried at every character.
+# Shorter digit runs than a card's are passed over, as most numbers in a text are such.
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
-    "card": r"[0-9](?:[ -]?+[0-9])++",
+    "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?+[0-9]){12,}+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 #: A character that every match has, to skip most texts quickly.

@@ -129,8 +129,12 @@ def weigh_documents(documents: DataFrame, targets: dict[str, dict[str, float]] |
 
 
 def sample_mixture(documents: DataFrame, targets: dict[str, dict[str, float]] | None = None) -> DataFrame:
-    """The documents that the mixture keeps, with topic, tokens and keep_probability."""
-    return with_keep_probability(with_topic_and_tokens(documents), targets).where("kept").drop("kept")
+    """The documents that the mixture keeps, with topic, tokens and keep_probability in
+    place of any columns of these names."""
+    added = ["topic", "tokens", "keep_probability"]
+    others = F.struct(*(c for c in documents.columns if c not in added)).alias("others")
+    rows = with_topic_and_tokens(documents.select("doc_id", "text", "source", "lang", others)).drop("text")
+    return with_keep_probability(rows, targets).where("kept").select("others.*", *added)
 
 
 def document_mixture(spark: SparkSession, base_dir: str) -> DataFrame:

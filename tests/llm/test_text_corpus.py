@@ -11,6 +11,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from petalflow.llm import (host_reputation, licence_texts, line_templates, metric_tree, personal_data, phrase_index,
                            similar_documents, source_mixture, text_quality, token_counts)
@@ -183,3 +184,20 @@ def test_licence_digests_ignore_form_only(spark):
     assert [found[i] for i in range(len(texts))] == [None] * len(ODD) + ["MIT", "MIT", None, "MIT"]
 
 
+
+
+def test_cards_equal_a_plain_search(spark):
+    rng = random.Random(8)
+    texts = ["".join(rng.choice("0123456789" * 3 + "  -- x") for _ in range(rng.randint(0, 300))) for _ in range(2000)]
+    texts += ["é4111111111111111", "0" * 100_000, " 12," * 100_000]  # long runs, and many numbers too short for a card
+
+    def plain(text):
+        for m in re.finditer(r"[0-9](?:[ -]?[0-9])+", text):
+            digits = [int(c) for c in m.group() if c.isdigit()][::-1]
+            if 13 <= len(digits) <= 19 and sum(sum(divmod(d * (1 + i % 2), 10)) for i, d in enumerate(digits)) % 10 == 0:
+                yield m.span()
+
+    cards = personal_data.pattern_spans(F.col("text"), "card").alias("cards")
+    found = frame(spark, texts).where("doc_id is not null").select("doc_id", cards).collect()
+    assert all([(s.start, s.end) for s in r.cards] == list(plain(texts[r.doc_id])) for r in found)
+    assert sum(len(r.cards) for r in found) > 100
