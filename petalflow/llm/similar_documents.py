@@ -299,13 +299,15 @@ def similar_documents(documents: DataFrame, words: int = WORDS, share: int = SHA
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
-def keep_one_of_each(documents: DataFrame) -> DataFrame:
+def keep_one_of_each(documents: DataFrame, words: int = 5, share: int = 80) -> DataFrame:
     """``documents`` with only the smallest doc_id of each group of near duplicates.
 
+    Documents are near duplicates when their shingles of ``words`` words agree in ``share``
+    hundredths: a copy with up to a quarter of new text added still goes.
     Of a repeated row one copy stays; two different texts under one id both stay.  Null
     and empty texts are nobody's duplicates, but repeat as rows.
     """
-    groups = stored(similar_documents(documents))
+    groups = stored(similar_documents(documents, words, share))
     copies = stored(groups.where("doc_id <> component_id").select("doc_id").distinct())
     repeated = stored(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"))
     kept = documents.join(copies, "doc_id", "left_anti")

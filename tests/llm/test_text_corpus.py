@@ -96,6 +96,13 @@ def test_similar_documents_equal_all_pairs(spark, share):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == {(i, len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_a_copy_with_a_fifth_of_new_text_goes(spark):
+    words = [f"w{i}" for i in range(250)]
+    texts = [" ".join(words[:100]), " ".join(words[:120]), " ".join(words[:160]), " ".join(words[200:])]
+    kept = similar_documents.keep_one_of_each(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 2, 3]
+
+
 def test_metric_tree_equals_all_products(spark):
     rng = np.random.default_rng(4)
     vectors = rng.integers(-100, 100, (900, 8))
