@@ -5,10 +5,10 @@ tokens, and one half of the line, with every token that holds a digit replaced b
 wildcard.  A longer line has one such path for each half, so a field that varies in
 the other half does not separate lines of one template.
 
-A copied document repeats all its lines, and that is no template.  So a line must
-recur in different company: the line half a document away is looked at, too, and
-where one such line goes with more than half of the occurrences, the line is left to
-document deduplication.
+A copied document repeats all its lines, and that is no template.  So texts are
+grouped with their near copies first, and a template must recur in several groups:
+however many copies a document has, it counts once.  Near copies are told by sketches,
+the smallest hashes of a text's word runs.
 """
 
 from __future__ import annotations
@@ -16,13 +16,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from petalflow.llm.components import connected_components
 from petalflow.llm.scratch_tables import stored
 from petalflow.sources.tables import read_table
 
-#: Documents that share a template at least.
+#: Different documents that share a template at least.
 MIN_DOCUMENTS = 5
 #: Leading tokens on every path, and the tokens from which a line is parsed by halves.
 LEADING, HALVED_FROM = 2, 8
+#: Words in a run, hashes in a sketch, and how many of them are looked up to find near copies.
+RUN, SKETCH, LOOKED_UP = 3, 32, 16
+#: Share of common hashes from which two texts are near copies.
+ALIKE = 0.6
 VARIABLE = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 
 
@@ -41,25 +46,46 @@ def _leaves(tokens: Column) -> Column:
             .when(n < HALVED_FROM, F.array(F.xxhash64(n, tokens))).otherwise(F.array(first, second)))
 
 
+def text_sketch(text: Column) -> Column:
+    """The smallest hashes of the word runs in a text, in order."""
+    runs = F.transform(F.array(F.split(text, " ")), lambda words: F.transform(
+        words, lambda word, i: F.xxhash64(word, *(F.get(words, i + k) for k in range(1, RUN)))))[0]
+    return F.slice(F.sort_array(F.array_distinct(runs)), 1, SKETCH)
+
+
 def parsed_lines(documents: DataFrame) -> DataFrame:
-    """(doc_id, text_hash, leaves): each leaf with its line's number and a hash of the line half a document away."""
-    rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.split("text", "\n").alias("lines"))
-    rows = rows.withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(line)))
+    """(doc_id, text_hash, sketch, leaves): each leaf with its line's number."""
 
     def leaves(line: Column, i: Column) -> Column:
-        n = F.size("hashes")
-        far = F.get("hashes", (i + (n / 2).cast("int")) % n)
-        return F.transform(template_paths(line), lambda leaf: F.struct(leaf.alias("leaf"), i.alias("line"), far.alias("far")))
+        return F.transform(template_paths(line), lambda leaf: F.struct(leaf.alias("leaf"), i.alias("line")))
+
+    return documents.select("doc_id", F.xxhash64("text").alias("text_hash"), text_sketch(F.col("text")).alias("sketch"),
+                            F.flatten(F.transform(F.split("text", "\n"), leaves)).alias("leaves"))
 
-    return rows.select("doc_id", "text_hash", F.sort_array(F.flatten(F.transform("lines", leaves))).alias("leaves"))
+
+def near_copies(texts: DataFrame) -> DataFrame:
+    """(node, component) for those of ``texts`` (text_hash, sketch) that have near copies.
+
+    Each text is compared with the smallest text that holds a hash of its, so a large
+    group of copies gives no more pairs than texts times hashes.
+    """
+    keys = texts.select("text_hash", F.explode(F.slice("sketch", 1, LOOKED_UP)).alias("key"))
+    hubs = keys.groupBy("key").agg(F.min("text_hash").alias("hub"), F.max("text_hash").alias("last")).where("hub <> last")
+    pairs = keys.join(hubs, "key").where("text_hash <> hub").select("text_hash", "hub").distinct()
+    both = pairs.join(texts, "text_hash").join(texts.select(F.col("text_hash").alias("hub"), F.col("sketch").alias("other")), "hub")
+    smallest = F.slice(F.sort_array(F.array_union("sketch", "other")), 1, SKETCH)
+    common = F.size(F.array_intersect(F.array_intersect("sketch", "other"), smallest))
+    return connected_components(both.where(common >= ALIKE * F.size(smallest)).select(F.col("text_hash").alias("a"), F.col("hub").alias("b")))
 
 
-def recurring_leaves(parsed: DataFrame, min_documents: int) -> DataFrame:
-    """Leaves that enough documents reach, in different company."""
-    once = F.filter("leaves", lambda x, i: (i == 0) | (x["leaf"] != F.get("leaves", i - 1)["leaf"]))  # per document
-    seen = parsed.select(F.explode(once).alias("x")).groupBy("x.leaf", "x.far").agg(F.count("*").alias("n"))
-    return (seen.groupBy("leaf").agg(F.sum("n").alias("documents"), F.max("n").alias("together"))
-            .where((F.col("documents") >= min_documents) & (2 * F.col("together") <= F.col("documents"))).select("leaf"))
+def recurring_leaves(parsed: DataFrame, shared: DataFrame, min_documents: int) -> DataFrame:
+    """Those of the ``shared`` leaves (text_hash, leaf) that enough different documents reach."""
+    reached = stored(shared.select("leaf", "text_hash").distinct())
+    texts = stored(parsed.join(reached.select("text_hash").distinct(), "text_hash", "left_semi")
+                   .groupBy("text_hash").agg(F.first("sketch").alias("sketch")))
+    groups = near_copies(texts).withColumnRenamed("node", "text_hash")
+    return (reached.join(groups, "text_hash", "left").select("leaf", F.coalesce("component", "text_hash").alias("document")).distinct()
+            .groupBy("leaf").agg(F.count("*").alias("documents")).where(F.col("documents") >= min_documents).select("leaf"))
 
 
 def drop_recurring_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
@@ -68,11 +94,13 @@ def drop_recurring_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENT
     Returns all columns, text without those lines, and ``dropped_lines``, the number of
     lines taken out, in place of any column of that name.  No row goes: a text made of
     nothing else becomes empty, and null and empty texts stay as they are.  Repeated rows
-    are treated alike and count as a document each.
+    are treated alike, and a document counts once with all its copies.
     """
     parsed = stored(parsed_lines(documents.select("doc_id", "text").where("text <> ''")))
     leaves = parsed.select("doc_id", "text_hash", F.explode("leaves").alias("x")).select("doc_id", "text_hash", "x.leaf", "x.line")
-    dropped = (leaves.join(recurring_leaves(parsed, min_documents), "leaf")
+    several = leaves.groupBy("leaf").agg(F.min("text_hash").alias("a"), F.max("text_hash").alias("b")).where("a <> b").select("leaf")
+    shared = stored(leaves.join(several, "leaf"))
+    dropped = (shared.join(recurring_leaves(parsed, shared, min_documents), "leaf")
                .groupBy(F.col("doc_id").alias("id"), "text_hash").agg(F.collect_set("line").alias("out")))
     whole = documents.select(F.struct(*documents.columns).alias("row"))
     both = whole.join(dropped, F.col("row.doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("row.text") == F.col("text_hash")), "left")

@@ -142,6 +142,24 @@ def test_template_lines_go_and_copied_documents_stay(spark):
         assert row.dropped_lines == (text or "").count("Page ") and row.node == "x"
 
 
+def test_copies_neither_protect_boilerplate_nor_are_any(spark):
+    rng = random.Random(9)
+    passage, header, footer = prose(rng, 15), prose(rng, 20), prose(rng, 20)
+    quoting = [f"{prose(rng, 15)}\n{passage}\n{prose(rng, 15)}" for _ in range(20)]
+    pages = [f"{header}\n{prose(rng, 25)}\n{footer}" for _ in range(20)]
+    base = [prose(rng, 12).split() for _ in range(8)]
+    near = []
+    for i in range(60):  # one word differs, each time in another line
+        lines = [list(line) for line in base]
+        lines[i % 8][i % 12] = f"new{'abcdefghij'[i % 10]}{'klmnop'[i // 10]}"
+        near.append("\n".join(map(" ".join, lines)))
+    texts = quoting + quoting[:1] * 60 + pages + near
+    found = line_templates.drop_recurring_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    boilerplate = {passage, header, footer}
+    for row in found.collect():
+        assert row.text == "\n".join(line for line in texts[row.doc_id].split("\n") if line not in boilerplate)
+
+
 def test_quality_on_held_out_documents(spark):
     rng = random.Random(6)
     texts = [prose(rng, 40) + "." if i % 3 else "!! ".join(prose(rng, 40).upper().split()) for i in range(600)] + ODD
