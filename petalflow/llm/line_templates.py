@@ -1,9 +1,10 @@
 """Boilerplate lines that recur across documents, found with a log-template tree.
 
-A line's path through the tree has a fixed depth: its number of tokens, its leading
-tokens, and one half of the line, with every token that holds a digit replaced by a
-wildcard.  A longer line has one such path for each half, so a field that varies in
-the other half does not separate lines of one template.
+A line's path through the tree is its number of tokens and the tokens themselves, with
+every token that holds a digit replaced by a wildcard.  A longer line has several such
+paths, each leaving out another quarter of the line, so a field that varies does not
+separate lines of one template, while most of the line must agree.  Words must make up a
+third of what a path compares: rows of numbers are data and no template.
 
 A copied document repeats all its lines, and that is no template.  So texts are
 grouped with their near copies first, and a template must recur in several groups:
@@ -22,28 +23,33 @@ from petalflow.sources.tables import read_table
 
 #: Different documents that share a template at least.
 MIN_DOCUMENTS = 5
-#: Leading tokens on every path, and the tokens from which a line is parsed by halves.
-LEADING, HALVED_FROM = 2, 8
+#: Tokens from which a line may vary in one part, and the places where that part can start.
+VARIED_FROM, STARTS = 8, 7
 #: Words in a run, hashes in a sketch, and how many of them are looked up to find near copies.
 RUN, SKETCH, LOOKED_UP = 3, 32, 16
 #: Share of common hashes from which two texts are near copies.
 ALIKE = 0.6
 VARIABLE = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+#: A token with a letter.
+WORD = r"(?<!\S)[^\s\p{L}]*+\p{L}\S*+"
 
 
 def template_paths(line: Column) -> Column:
-    """Hashes of a line's leaves in the tree: none for a blank line, two for a long one."""
-    fixed = F.when(line.rlike("[0-9]"), F.regexp_replace(line, VARIABLE, "<*>")).otherwise(line)
-    return F.transform(F.array(F.split(F.trim(fixed), " ")), _leaves)[0]
+    """Hashes of a line's leaves in the tree: none for blank lines and rows of numbers, several for a long one."""
+    numbered = line.rlike("[0-9]")
+    fixed = F.trim(F.when(numbered, F.regexp_replace(line, VARIABLE, "<*>")).otherwise(line))
+    parsed = F.struct(F.split(fixed, " ").alias("tokens"), F.when(numbered, F.regexp_count(fixed, F.lit(WORD))).alias("words"))
+    return F.transform(F.array(parsed), lambda x: _leaves(x["tokens"], x["words"]))[0]
 
 
-def _leaves(tokens: Column) -> Column:
+def _leaves(tokens: Column, words: Column) -> Column:
+    """``words`` counts the tokens with a letter in a line with digits, and is null for other lines."""
     n = F.size(tokens)
-    half = (n / 2).cast("int")
-    first = F.xxhash64(n, F.lit(1), F.slice(tokens, F.lit(1), half))
-    second = F.xxhash64(n, F.lit(2), F.slice(tokens, F.lit(1), F.lit(LEADING)), F.slice(tokens, half + 1, n))
-    return (F.when((n == 1) & (tokens[0] == ""), F.array().cast("array<long>"))
-            .when(n < HALVED_FROM, F.array(F.xxhash64(n, tokens))).otherwise(F.array(first, second)))
+    out = (n / 4).cast("int")
+    varied = [F.xxhash64(n, F.lit(k), F.slice(tokens, F.lit(1), start), F.slice(tokens, start + out + 1, n))
+              for k in range(STARTS) for start in [(n * k / 8).cast("int")]]
+    return (F.when(((n == 1) & (tokens[0] == "")) | (3 * words < n), F.array().cast("array<long>"))
+            .when((n < VARIED_FROM) | (3 * (words - out) < n), F.array(F.xxhash64(n, tokens))).otherwise(F.array(*varied)))
 
 
 def text_sketch(text: Column) -> Column:

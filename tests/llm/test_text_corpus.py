@@ -160,6 +160,14 @@ def test_copies_neither_protect_boilerplate_nor_are_any(spark):
         assert row.text == "\n".join(line for line in texts[row.doc_id].split("\n") if line not in boilerplate)
 
 
+def test_unique_sentences_and_rows_of_numbers_stay(spark):
+    rng = random.Random(10)
+    texts = [f"{prose(rng, 15)}\nIn the middle of {prose(rng, 5)}\n{i} {i * 7} {i + 3}\nx{i} | {i} | {i}\nPosted by {prose(rng, 2)} in our daily news section"
+             for i in range(30)]
+    for row in line_templates.drop_recurring_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        assert row.text == texts[row.doc_id].rsplit("\n", 1)[0]
+
+
 def test_quality_on_held_out_documents(spark):
     rng = random.Random(6)
     texts = [prose(rng, 40) + "." if i % 3 else "!! ".join(prose(rng, 40).upper().split()) for i in range(600)] + ODD
