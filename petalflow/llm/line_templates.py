@@ -21,8 +21,10 @@ from petalflow.llm.components import connected_components
 from petalflow.llm.scratch_tables import stored
 from petalflow.sources.tables import read_table
 
-#: Different documents that share a template at least.
-MIN_DOCUMENTS = 5
+#: Different documents that share a template at least; a long line does not recur by chance.
+MIN_DOCUMENTS, MIN_DOCUMENTS_LONG = 5, 2
+#: Words from which a line is long.
+LONG = 50
 #: Tokens from which a line may vary in one part, and the places where that part can start.
 VARIED_FROM, STARTS = 8, 7
 #: Words in a run, hashes in a sketch, and how many of them are looked up to find near copies.
@@ -60,10 +62,11 @@ def text_sketch(text: Column) -> Column:
 
 
 def parsed_lines(documents: DataFrame) -> DataFrame:
-    """(doc_id, text_hash, sketch, leaves): each leaf with its line's number."""
+    """(doc_id, text_hash, sketch, leaves): each leaf with its line's number and whether the line is long."""
 
     def leaves(line: Column, i: Column) -> Column:
-        return F.transform(template_paths(line), lambda leaf: F.struct(leaf.alias("leaf"), i.alias("line")))
+        long = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) >= LONG - 1
+        return F.transform(template_paths(line), lambda leaf: F.struct(leaf.alias("leaf"), i.alias("line"), long.alias("long")))
 
     return documents.select("doc_id", F.xxhash64("text").alias("text_hash"), text_sketch(F.col("text")).alias("sketch"),
                             F.flatten(F.transform(F.split("text", "\n"), leaves)).alias("leaves"))
@@ -85,25 +88,30 @@ def near_copies(texts: DataFrame) -> DataFrame:
 
 
 def recurring_leaves(parsed: DataFrame, shared: DataFrame, min_documents: int) -> DataFrame:
-    """Those of the ``shared`` leaves (text_hash, leaf) that enough different documents reach."""
-    reached = stored(shared.select("leaf", "text_hash").distinct())
+    """Those of the ``shared`` leaves (text_hash, leaf, long) that enough different documents reach."""
+    reached = stored(shared.groupBy("leaf", "text_hash").agg(F.max("long").alias("long")))
     texts = stored(parsed.join(reached.select("text_hash").distinct(), "text_hash", "left_semi")
                    .groupBy("text_hash").agg(F.first("sketch").alias("sketch")))
     groups = near_copies(texts).withColumnRenamed("node", "text_hash")
-    return (reached.join(groups, "text_hash", "left").select("leaf", F.coalesce("component", "text_hash").alias("document")).distinct()
-            .groupBy("leaf").agg(F.count("*").alias("documents")).where(F.col("documents") >= min_documents).select("leaf"))
+    least = F.when(F.col("long"), min(min_documents, MIN_DOCUMENTS_LONG)).otherwise(min_documents)
+    return (reached.join(groups, "text_hash", "left")
+            .groupBy("leaf", F.coalesce("component", "text_hash").alias("document")).agg(F.max("long").alias("long"))
+            .groupBy("leaf").agg(F.count("*").alias("documents"), F.max("long").alias("long"))
+            .where(F.col("documents") >= least).select("leaf"))
 
 
 def drop_recurring_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """``documents`` (doc_id, text, any other columns) without lines of recurring templates.
 
+    A template recurs in ``min_documents`` different documents, one of 50 words or more in two.
+
     Returns all columns, text without those lines, and ``dropped_lines``, the number of
     lines taken out, in place of any column of that name.  No row goes: a text made of
     nothing else becomes empty, and null and empty texts stay as they are.  Repeated rows
     are treated alike, and a document counts once with all its copies.
     """
     parsed = stored(parsed_lines(documents.select("doc_id", "text").where("text <> ''")))
-    leaves = parsed.select("doc_id", "text_hash", F.explode("leaves").alias("x")).select("doc_id", "text_hash", "x.leaf", "x.line")
+    leaves = parsed.select("doc_id", "text_hash", F.explode("leaves").alias("x")).select("doc_id", "text_hash", "x.*")
     several = leaves.groupBy("leaf").agg(F.min("text_hash").alias("a"), F.max("text_hash").alias("b")).where("a <> b").select("leaf")
     shared = stored(leaves.join(several, "leaf"))
     dropped = (shared.join(recurring_leaves(parsed, shared, min_documents), "leaf")

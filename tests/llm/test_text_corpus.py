@@ -168,6 +168,14 @@ def test_unique_sentences_and_rows_of_numbers_stay(spark):
         assert row.text == texts[row.doc_id].rsplit("\n", 1)[0]
 
 
+def test_long_passages_go_from_two_documents_on(spark):
+    rng = random.Random(11)
+    long, short = prose(rng, 60), prose(rng, 30)
+    texts = [f"{prose(rng, 80)}\n{long}\n{short}\n{prose(rng, 40)}" for _ in range(2)]
+    for row in line_templates.drop_recurring_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        assert row.text == texts[row.doc_id].replace(long + "\n", "")
+
+
 def test_quality_on_held_out_documents(spark):
     rng = random.Random(6)
     texts = [prose(rng, 40) + "." if i % 3 else "!! ".join(prose(rng, 40).upper().split()) for i in range(600)] + ODD
