@@ -15,9 +15,25 @@ from pyspark.sql import functions as F
 
 from petalflow.sources.tables import read_table
 
-#: One file per known text: licences by their SPDX name, one-line notices as <name>.notice-<n>.
+#: One file per known text: licences by their SPDX name, notices as <name>.notice-<n>.
 LICENCE_FOLDER = Path(__file__).with_name("licences")
 
+#: Where a licence ends; advice on how to apply it may follow or be left out.
+END = "END OF TERMS AND CONDITIONS"
+#: Usual one-line notices, and what licences are called in them.
+NOTICES = [f"{what}{how} under {the}{{}}" for what in ("", "This work is ", "This project is ", "This software is ", "This program is ", "This file is ")
+           for how in ("licensed", "released", "distributed", "available") for the in ("", "the ", "the terms of the ")]
+CALLED = {
+    "MIT": ["MIT License"], "ISC": ["ISC License"], "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License"], "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
+    "MPL-2.0": ["Mozilla Public License, Version 2.0", "Mozilla Public License 2.0", "MPL 2.0"],
+    **{f"{short}-{v}": [f"{name}{by}{n}" for name in (f"GNU {long}", f"GNU {short}") for by in (", version ", " v", " ") for n in {v, v.removesuffix(".0")}]
+       for short, long, versions in (("GPL", "General Public License", ("1.0", "2.0", "3.0")), ("LGPL", "Lesser General Public License", ("2.1", "3.0")))
+       for v in versions},
+    **{f"CC-{kind}-4.0": [f"CC {kind} 4.0"] for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")},
+}
+
 #: Spellings that licence texts use for the same word, each with the one kept.
 SPELLINGS = {
     "licence": "license", "licences": "licenses", "licenced": "licensed", "sublicence": "sublicense",
@@ -45,9 +61,11 @@ def canonical_digest(text: Column) -> Column:
 
 
 def known_licences(spark: SparkSession, folder: Path = LICENCE_FOLDER) -> DataFrame:
-    """(licence, digest) of the texts in ``folder``."""
+    """(licence, digest) of the texts in ``folder``, with and without what follows their terms, and of usual notices."""
     texts = [(path.name.removesuffix(".txt").split(".notice")[0], path.read_text(encoding="utf-8"))
              for path in sorted(folder.glob("*.txt"))]
+    texts += [(name, text[: text.index(END) + len(end)]) for name, text in texts if END in text for end in ("", END)]
+    texts += [(name, notice.format(called)) for name, names in CALLED.items() for called in names for notice in NOTICES]
     known = spark.createDataFrame(texts, "licence string, text string")
     return known.select("licence", canonical_digest(F.col("text")).alias("digest")).groupBy("digest").agg(F.min("licence").alias("licence"))
 

@@ -225,6 +225,12 @@ def test_licence_digests_ignore_form_only(spark):
     assert [found[i] for i in range(len(texts))] == [None] * len(ODD) + ["MIT", "MIT", None, "MIT"]
 
 
+def test_whole_licences_and_usual_notices_are_known(spark):
+    names = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "BSD-3-Clause", "CC0-1.0"]
+    texts = [(licence_texts.LICENCE_FOLDER / f"{name}.txt").read_text() for name in names]
+    texts += [texts[0].split("   APPENDIX")[0], "This project is licensed under the Apache License 2.0.", "Licensed under the GNU GPL v3"]
+    found = licence_texts.match_licences(frame(spark, texts), licence_texts.known_licences(spark)).where("doc_id is not null").collect()
+    assert {r.doc_id: r.licence for r in found} == dict(enumerate([*names, "Apache-2.0", "Apache-2.0", "GPL-3.0"]))
 
 
 def test_cards_equal_a_plain_search(spark):
