@@ -75,12 +75,21 @@ def bucket_documents(frame: DataFrame) -> DataFrame:
 def start_bucket_to_documents(spark: SparkSession, bucket: str, checkpoint: str, sink_fmt: str,
                               sink_path: str | None = None, sink_options: dict | None = None,
                               available_now: bool = True):
-    """Watch the bucket; every new object is inserted as a document."""
+    """Watch the bucket; every new object is inserted as a document.
+
+    Documents kept as files under ``sink_path`` are inserted once each.  A store behind a
+    connector gets the last batch again after a crash.
+    """
+    from petalflow.sinks.batches import batch_name, land_batch
     from petalflow.sinks.stores import document_write
     stream = spark.readStream.text(bucket, wholetext=True)
 
-    def insert(batch: DataFrame, _epoch: int) -> None:
-        document_write(bucket_documents(batch), sink_fmt, sink_options, sink_path)
+    def insert(batch: DataFrame, number: int) -> None:
+        documents = bucket_documents(batch)
+        if sink_path:
+            land_batch(documents, sink_path, batch_name(spark, number), fmt=sink_fmt)
+        else:
+            document_write(documents, sink_fmt, sink_options)
 
     writer = stream.writeStream.foreachBatch(insert).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

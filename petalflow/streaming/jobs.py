@@ -7,6 +7,8 @@ message is dropped as late.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +19,7 @@ from petalflow.functions.timecols import time_partition_columns
 from petalflow.plans.measurement_topic import station_window_aggregate
 from petalflow.plans.monitoring import alerts_from_samples
 from petalflow.plans.signup_topic import session_aggregate
+from petalflow.sinks.batches import batch_name, forget_batch, land_batch
 from petalflow.sources.topic import MESSAGE_ID, read_topic_stream
 
 LATENESS = "49 hours"
@@ -30,6 +33,30 @@ def _trigger(writer, interval: str, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
+def start_landing(rows: DataFrame, outputs: dict[str, tuple[Callable[[DataFrame], DataFrame], list[str], str]],
+                  checkpoint: str, interval: str, available_now: bool) -> StreamingQuery:
+    """Write every batch to each output (its root folder, and what goes there: a selection,
+    partition columns and a format), exactly once also when the stream stops midway.
+
+    What depends on the clock belongs in ``rows``: there a repeated batch keeps its time.
+    """
+    landed = []
+
+    def land(batch: DataFrame, number: int) -> None:
+        spark, several = batch.sparkSession, len(outputs) > 1
+        name = batch_name(spark, number)
+        batch = batch.persist() if several else batch
+        for root, (chosen, parts, fmt) in outputs.items():
+            land_batch(chosen(batch), root, name, parts, fmt)
+            for earlier in landed:  # committed, or this batch would not have come
+                forget_batch(spark, root, earlier)
+        landed[:] = [name]
+        if several:
+            batch.unpersist()
+
+    return _trigger(rows.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint), interval, available_now).start()
+
+
 def _distinct_messages(stream: DataFrame, from_kafka: bool = False, windowed: bool = False) -> DataFrame:
     """Drop replayed copies of a message, which share (topic, partition, offset).
 
@@ -59,10 +86,8 @@ def start_measurement_ingest(spark: SparkSession, lake_root: str, checkpoint: st
                              max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Topic -> validated Parquet lake partitioned by processing hour, every 5 minutes."""
     rows = measurement_stream(spark, source, kafka_options, max_files_per_trigger)
-    writer = (rows.writeStream.format("parquet").option("path", lake_root)
-              .option("checkpointLocation", checkpoint).partitionBy("year", "month", "day", "hour")
-              .outputMode("append"))
-    return _trigger(writer, MEASUREMENT_TRIGGER, available_now).start()
+    return start_landing(rows, {lake_root: (lambda batch: batch, ["year", "month", "day", "hour"], "parquet")},
+                         checkpoint, MEASUREMENT_TRIGGER, available_now)
 
 
 def signup_stream(spark: SparkSession, source: str | None = None, kafka_options: dict | None = None,
@@ -81,9 +106,8 @@ def start_signup_ingest(spark: SparkSession, lake_root: str, checkpoint: str, so
     rows = signup_stream(spark, source, kafka_options, salt)
     parts = time_partition_columns(spark, F.current_timestamp(), with_hour=False)
     out = rows.select("name", "user_id", "password", "product", *[c.alias(n) for n, c in parts.items()])
-    writer = (out.writeStream.format("parquet").option("path", lake_root)
-              .option("checkpointLocation", checkpoint).partitionBy("year", "month", "day").outputMode("append"))
-    return _trigger(writer, SIGNUP_TRIGGER, available_now).start()
+    return start_landing(out, {lake_root: (lambda batch: batch, ["year", "month", "day"], "parquet")},
+                         checkpoint, SIGNUP_TRIGGER, available_now)
 
 
 def station_window_stream(spark: SparkSession, source: str | None = None,
@@ -160,17 +184,22 @@ def _raw_messages(spark: SparkSession, source: str | None, kafka_options: dict |
     return _distinct_messages(raw, bool(kafka_options)).select(F.col("value").cast("string").alias("message"))
 
 
-def start_topic_to_table(spark: SparkSession, url: str, table: str, checkpoint: str, source: str | None = None,
-                         kafka_options: dict | None = None, properties: dict | None = None,
-                         available_now: bool = False) -> StreamingQuery:
-    """Every message's raw text appended to a one-column relational table."""
-    from petalflow.sinks.stores import jdbc_append
+def start_topic_to_table(spark: SparkSession, checkpoint: str, path: str | None = None, url: str | None = None,
+                         table: str | None = None, source: str | None = None, kafka_options: dict | None = None,
+                         properties: dict | None = None, available_now: bool = False) -> StreamingQuery:
+    """Every message's raw text appended to a one-column table.
 
-    def append(batch: DataFrame, _epoch: int) -> None:
-        jdbc_append(batch, url, table, properties)
+    A table kept as files under ``path`` gets each message once.  A database table (``url``
+    and ``table``) gets the last batch again after a crash, as its one column cannot tell
+    which rows are there.
+    """
+    messages = _raw_messages(spark, source, kafka_options)
+    if path:
+        return start_landing(messages, {path: (lambda batch: batch, [], "parquet")}, checkpoint, "1 minute", available_now)
+    from petalflow.sinks.stores import jdbc_append
 
-    writer = _raw_messages(spark, source, kafka_options).writeStream.foreachBatch(append) \
-        .option("checkpointLocation", checkpoint)
+    writer = (messages.writeStream.foreachBatch(lambda batch, _number: jdbc_append(batch, url, table, properties))
+              .option("checkpointLocation", checkpoint))
     return _trigger(writer, "1 minute", available_now).start()
 
 
@@ -179,12 +208,9 @@ def start_daily_index(spark: SparkSession, log_path: str, index_root: str, check
                       available_now: bool = False) -> StreamingQuery:
     """Every message to a log file and to the index named by the processing day."""
     from petalflow.plans.measurement_topic import daily_index_name
-    from petalflow.sinks.stores import daily_index_fanout
-
-    def fan_out(batch: DataFrame, _epoch: int) -> None:
-        daily_index_fanout(batch.select(daily_index_name(spark).alias("index_name"), "message"),
-                           log_path, index_root)
 
-    writer = _raw_messages(spark, source, kafka_options).writeStream.foreachBatch(fan_out) \
-        .option("checkpointLocation", checkpoint)
-    return _trigger(writer, "1 minute", available_now).start()
+    messages = _raw_messages(spark, source, kafka_options).withColumn("index_name", daily_index_name(spark))
+    lines = F.coalesce("message", F.lit("")).alias("value")
+    return start_landing(messages, {log_path: (lambda batch: batch.select(lines), [], "text"),
+                                    index_root: (lambda batch: batch, ["index_name"], "parquet")},
+                         checkpoint, "1 minute", available_now)
