@@ -87,6 +87,32 @@ def json_elements(text: Column, fields: T.StructType) -> Column:
     return F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":1}}]')), T.ArrayType(marked), _STRICT_JSON)
 
 
+def is_one_flat_object(text: Column) -> Column:
+    """True when the first closing brace is the last character, so nothing follows the object.
+
+    Two searches for one character, far cheaper than a parse.  Objects with braces inside
+    are not told apart from several objects; :func:`json_elements` decides on those.
+    """
+    trimmed = F.rtrim(text)
+    return F.startswith(F.ltrim(text), F.lit("{")) & (F.instr(trimmed, "}") == F.length(trimmed))
+
+
+def parse_object(messages: DataFrame, text: Column, fields: T.StructType, name: str) -> DataFrame:
+    """Add ``_text`` and, under ``name``, its fields: nulls when it is not exactly one object.
+
+    The parse is materialised once, as a whole struct, through ``inline(array(struct))``;
+    reading fields straight off ``from_json`` would let the optimizer split it into one
+    parse per field.
+    """
+    flat = is_one_flat_object(text)
+    parsed = messages.select("*", F.inline(F.array(F.struct(
+        F.when(flat, F.from_json(text, fields, _STRICT_JSON)).alias("_one"),
+        F.when(~flat, json_elements(text, fields)).alias("_all"), text.alias("_text")))))
+    only = only_object(F.col("_all"))
+    same = F.when(only.isNotNull(), F.struct(*(only[f].alias(f) for f in fields.names)))
+    return parsed.withColumn(name, F.coalesce("_one", same)).drop("_one", "_all")
+
+
 def only_object(elements: Column) -> Column:
     """The parsed object, or null when the text was not exactly one object."""
     return F.when((F.size(elements) == 2) & (F.get(elements, F.lit(1))[_END] == 1), F.get(elements, F.lit(0)))
@@ -144,21 +170,12 @@ def is_valid_measurement(prefix: str = "") -> Column:
 
 def with_parsed_measurement(messages: DataFrame, value_col: str = "value",
                             keep_text: bool = False) -> DataFrame:
-    """Add the parsed measure columns, ``species`` and a boolean ``valid``.
-
-    The JSON parse is materialised once, as a whole struct, through
-    ``inline(array(struct))``; reading fields straight off ``from_json`` would
-    let the optimizer split it into one parse per field.
-    """
-    text = strip_outer_quotes(decode_utf8(value_col))
-    others = list(messages.columns)
-    parsed = messages.select(*others, F.inline(F.array(F.struct(
-        json_elements(text, MEASUREMENT_SCHEMA).alias("_all"), text.alias("_text")))))
-    parsed = parsed.withColumn("_p", only_object(F.col("_all")))
-    cols = [*others, *correct_string_specials("_p", "_text"), F.col("_p.species").alias("species")]
-    if keep_text:
-        cols.append("_text")
-    return parsed.select(*cols).withColumn("valid", is_valid_measurement())
+    """Add the parsed measure columns, ``species`` and a boolean ``valid``."""
+    parsed = parse_object(messages, strip_outer_quotes(decode_utf8(value_col)), MEASUREMENT_SCHEMA, "_p")
+    # Again as a struct: the checks read each value several times, and would else derive it each time.
+    values = F.struct(*correct_string_specials("_p", "_text"), F.col("_p.species").alias("species"))
+    kept = [*messages.columns, *(["_text"] if keep_text else [])]
+    return parsed.select(*kept, F.inline(F.array(values))).withColumn("valid", is_valid_measurement())
 
 
 def reject_reason(value_col: str = "value") -> Column:

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from petalflow.functions.measurement import all_of, decode_utf8, is_json_object, json_elements, only_object
+from petalflow.functions.measurement import all_of, decode_utf8, is_json_object, parse_object
 
 SIGNUP_FIELDS = ["name", "user_id", "password", "product"]
-SIGNUP_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in SIGNUP_FIELDS])
+SIGNUP_SCHEMA = T.StructType([T.StructField(f, T.VariantType()) for f in SIGNUP_FIELDS])
 
 # Exactly four Unicode decimal digits (full-width digits pass, a trailing
 # newline does not: \z is the absolute end of input).
@@ -28,17 +28,14 @@ def hash_pin(pin: Column, salt: str | None = None) -> Column:
 
 def _text_field(name: str) -> Column:
     """A field that was sent as JSON text; numbers, objects and lists give null."""
-    sent = F.col("_text").rlike(rf'"{name}"\s*:\s*"')
-    return F.when(sent, F.col(f"_s.{name}"))
+    sent = F.col(f"_s.{name}")
+    return F.when(F.schema_of_variant(sent) == "STRING", F.try_variant_get(sent, "$", "string"))
 
 
 def with_parsed_signup(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``name, user_id, password, product``, ``_text`` and ``valid``."""
-    text = decode_utf8(value_col)
     others = list(messages.columns)
-    parsed = messages.select(*others, F.inline(F.array(F.struct(
-        json_elements(text, SIGNUP_SCHEMA).alias("_all"), text.alias("_text")))))
-    parsed = parsed.withColumn("_s", only_object(F.col("_all")))
+    parsed = parse_object(messages, decode_utf8(value_col), SIGNUP_SCHEMA, "_s")
     complete = all_of([F.col(f).isNotNull() for f in SIGNUP_FIELDS])
     return (parsed.select(*others, *[_text_field(f).alias(f) for f in SIGNUP_FIELDS], "_text")
             .withColumn("valid", F.coalesce(complete, F.lit(False)) & pin_ok(F.col("password")))

@@ -23,11 +23,16 @@ IMAGE = T.StructType([
 ])
 CHANGE = T.StructType(IMAGE.fields + [T.StructField("after", IMAGE), T.StructField("before", IMAGE)])
 LOOSE = T.StructType([
-    T.StructField("after", T.MapType(T.StringType(), T.StringType())),
-    T.StructField("before", T.MapType(T.StringType(), T.StringType())),
+    T.StructField("after", T.MapType(T.StringType(), T.VariantType())),
+    T.StructField("before", T.MapType(T.StringType(), T.VariantType())),
 ])
 
 
+def _fields(image: Column) -> Column:
+    """Sorted fields of a row image, their values as JSON: the text "1" is not the number 1."""
+    return F.array_sort(F.map_entries(F.transform_values(image, lambda _, value: F.to_json(value))))
+
+
 def with_images(feed: DataFrame) -> DataFrame:
     """Add ``row_id``, ``image`` (the row after the change; for DELETE the old
     row) and ``noop`` (an UPDATE whose before and after are equal as JSON)."""
@@ -36,7 +41,7 @@ def with_images(feed: DataFrame) -> DataFrame:
     flat = F.struct(F.col("_c.id").alias("id"), F.col("_c.name").alias("name"), F.col("_c.tier").alias("tier"))
     image = F.when(is_update, F.col("_c.after")).otherwise(flat)
     loose = F.from_json("changed_data", LOOSE)
-    same = F.array_sort(F.map_entries(loose["before"])).eqNullSafe(F.array_sort(F.map_entries(loose["after"])))
+    same = _fields(loose["before"]).eqNullSafe(_fields(loose["after"]))
     noop = is_update & F.coalesce(same & loose["before"].isNotNull(), F.lit(False))
     return (parsed.withColumns({"image": image, "noop": noop})
             .withColumn("row_id", F.col("image.id")).drop("_c"))

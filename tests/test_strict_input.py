@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from petalflow.functions.measurement import with_parsed_measurement
 from petalflow.functions.signup import with_parsed_signup
+from petalflow.operators.audit import with_images
 from petalflow.plans import csv_files
 from petalflow.streaming import jobs
 
@@ -18,18 +19,29 @@ READING = '{"sepal_length":5.9,"sepal_width":2.8,"petal_length":4.4,"petal_width
 
 def test_only_one_json_object_is_a_measurement(spark):
     texts = {READING: True, f" {READING} ": True, f"{READING} x": False, READING + READING: False, f"{READING},{READING}": False,
-             READING.replace('"', "'"): False, f"[{READING}]": False, "": False}
+             READING.replace('"', "'"): False, f"[{READING}]": False, "": False, READING[:-1] + ',"more":{"a":"}"}}': True,
+             f"[{READING}": False, READING[:-1]: False, f"1 {READING}": False}
     found = with_parsed_measurement(spark.createDataFrame([(t,) for t in texts], "value string")).select("value", "valid").collect()
     assert {r.value: r.valid for r in found} == texts
 
 
 def test_signup_fields_must_be_text(spark):
     good = '{"name":"Mina","user_id":"m1","password":"0123","product":"iu_ticket"}'
-    texts = {good: True, good + " x": False, good.replace('"0123"', "1234"): False, good.replace('"m1"', '{"a":"b"}'): False}
+    texts = {good: True, good + " x": False, good.replace('"0123"', "1234"): False, good.replace('"m1"', '{"a":"b"}'): False,
+             good.replace('"0123"', '1234,"more":{"password":"0123"}'): False, good.replace('"password"', '"pass\\u0077ord"'): True,
+             good.replace("{", '{"more":{"a":{}},'): True}
     found = with_parsed_signup(spark.createDataFrame([(t,) for t in texts], "value string")).select("value", "valid").collect()
     assert {r.value: r.valid for r in found} == texts
 
 
+def test_a_change_of_type_is_a_change(spark):
+    changes = [('{"id":1,"name":"1"}', '{"name":"1","id":1}', True), ('{"id":1,"name":"1"}', '{"id":1,"name":1}', False),
+               ('{"id":1,"name":"true"}', '{"id":1,"name":true}', False), ('{"id":1,"name":null}', '{"id":1}', False)]
+    rows = [(i, "UPDATE", f'{{"after": {a}, "before": {b}}}') for i, (a, b, _) in enumerate(changes)]
+    found = with_images(spark.createDataFrame(rows, "n int, operation_type string, changed_data string")).collect()
+    assert [r.noop for r in sorted(found)] == [same for *_, same in changes]
+
+
 @pytest.fixture()
 def landed(spark, scratch):
     wide = ",".join(f"c{i}" for i in range(70))
