@@ -1,10 +1,11 @@
 """Boilerplate lines that recur across documents, found with a log-template tree.
 
-A line's path through the tree is its number of tokens and the tokens themselves, with
-every token that holds a digit replaced by a wildcard.  A longer line has several such
-paths, each leaving out another quarter of the line, so a field that varies does not
-separate lines of one template, while most of the line must agree.  Words must make up a
-third of what a path compares: rows of numbers are data and no template.
+The tree has a fixed depth: a line goes to the node for its number of tokens, then to that
+for its first two tokens.  Tokens with a digit are variable from the start.  In each leaf
+the other tokens are compared place by place: one that many documents have there belongs
+to the template, any other is a variable field.  Lines with the same template are
+alike, and lines whose template recurs in enough documents are dropped.  Most of a
+template must be fixed, so sentences that merely begin alike and rows of numbers stay.
 
 A copied document repeats all its lines, and that is no template.  So texts are
 grouped with their near copies first, and a template must recur in several groups:
@@ -25,8 +26,8 @@ from petalflow.sources.tables import read_table
 MIN_DOCUMENTS, MIN_DOCUMENTS_LONG = 5, 2
 #: Words from which a line is long.
 LONG = 50
-#: Tokens from which a line may vary in one part, and the places where that part can start.
-VARIED_FROM, STARTS = 8, 7
+#: Leading tokens that lead to a leaf.
+LEADING = 2
 #: Words in a run, hashes in a sketch, and how many of them are looked up to find near copies.
 RUN, SKETCH, LOOKED_UP = 3, 32, 16
 #: Share of common hashes from which two texts are near copies.
@@ -36,22 +37,26 @@ VARIABLE = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 WORD = r"(?<!\S)[^\s\p{L}]*+\p{L}\S*+"
 
 
-def template_paths(line: Column) -> Column:
-    """Hashes of a line's leaves in the tree: none for blank lines and rows of numbers, several for a long one."""
-    numbered = line.rlike("[0-9]")
-    fixed = F.trim(F.when(numbered, F.regexp_replace(line, VARIABLE, "<*>")).otherwise(line))
-    parsed = F.struct(F.split(fixed, " ").alias("tokens"), F.when(numbered, F.regexp_count(fixed, F.lit(WORD))).alias("words"))
-    return F.transform(F.array(parsed), lambda x: _leaves(x["tokens"], x["words"]))[0]
+def text_lines(documents: DataFrame) -> DataFrame:
+    """(doc_id, text_hash, line, content): the lines of all texts that are not blank."""
+    lines = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("line", "content"))
+    return lines.withColumn("content", F.trim("content")).where("content <> ''")
 
 
-def _leaves(tokens: Column, words: Column) -> Column:
-    """``words`` counts the tokens with a letter in a line with digits, and is null for other lines."""
-    n = F.size(tokens)
-    out = (n / 4).cast("int")
-    varied = [F.xxhash64(n, F.lit(k), F.slice(tokens, F.lit(1), start), F.slice(tokens, start + out + 1, n))
-              for k in range(STARTS) for start in [(n * k / 8).cast("int")]]
-    return (F.when(((n == 1) & (tokens[0] == "")) | (3 * words < n), F.array().cast("array<long>"))
-            .when((n < VARIED_FROM) | (3 * (words - out) < n), F.array(F.xxhash64(n, tokens))).otherwise(F.array(*varied)))
+def without_numbers(text: Column) -> Column:
+    """Tokens with a digit become a wildcard."""
+    return F.when(text.rlike("[0-9]"), F.regexp_replace(text, VARIABLE, "<*>")).otherwise(text)
+
+
+def parsed_lines(documents: DataFrame) -> DataFrame:
+    """(doc_id, text_hash, line, tokens, leaf, whole): where each line ends up in the tree, and
+    a hash of it all.  Lines with words in less than a third of their tokens are left out."""
+    content = F.col("content")
+    tokens = F.length(content) - F.length(F.replace(content, F.lit(" "), F.lit(""))) + 1
+    words = F.when(content.rlike("[0-9]"), F.regexp_count(without_numbers(content), F.lit(WORD))).otherwise(tokens)
+    return (text_lines(documents).where(3 * words >= tokens)
+            .select("doc_id", "text_hash", "line", tokens.alias("tokens"), F.xxhash64(without_numbers(content)).alias("whole"),
+                    F.xxhash64(tokens, without_numbers(F.substring_index(content, " ", LEADING))).alias("leaf")))
 
 
 def text_sketch(text: Column) -> Column:
@@ -61,17 +66,6 @@ def text_sketch(text: Column) -> Column:
     return F.slice(F.sort_array(F.array_distinct(runs)), 1, SKETCH)
 
 
-def parsed_lines(documents: DataFrame) -> DataFrame:
-    """(doc_id, text_hash, sketch, leaves): each leaf with its line's number and whether the line is long."""
-
-    def leaves(line: Column, i: Column) -> Column:
-        long = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) >= LONG - 1
-        return F.transform(template_paths(line), lambda leaf: F.struct(leaf.alias("leaf"), i.alias("line"), long.alias("long")))
-
-    return documents.select("doc_id", F.xxhash64("text").alias("text_hash"), text_sketch(F.col("text")).alias("sketch"),
-                            F.flatten(F.transform(F.split("text", "\n"), leaves)).alias("leaves"))
-
-
 def near_copies(texts: DataFrame) -> DataFrame:
     """(node, component) for those of ``texts`` (text_hash, sketch) that have near copies.
 
@@ -87,17 +81,49 @@ def near_copies(texts: DataFrame) -> DataFrame:
     return connected_components(both.where(common >= ALIKE * F.size(smallest)).select(F.col("text_hash").alias("a"), F.col("hub").alias("b")))
 
 
-def recurring_leaves(parsed: DataFrame, shared: DataFrame, min_documents: int) -> DataFrame:
-    """Those of the ``shared`` leaves (text_hash, leaf, long) that enough different documents reach."""
-    reached = stored(shared.groupBy("leaf", "text_hash").agg(F.max("long").alias("long")))
-    texts = stored(parsed.join(reached.select("text_hash").distinct(), "text_hash", "left_semi")
-                   .groupBy("text_hash").agg(F.first("sketch").alias("sketch")))
+def least_documents(min_documents: int) -> Column:
+    return F.when(F.col("tokens") >= LONG, min(min_documents, MIN_DOCUMENTS_LONG)).otherwise(min_documents)
+
+
+def recurring(seen: DataFrame, key: str, min_documents: int) -> DataFrame:
+    """Values of ``key`` that enough different documents have; ``seen`` has key, tokens and document."""
+    return (seen.groupBy(key, "document").agg(F.first("tokens").alias("tokens"))
+            .groupBy(key).agg(F.count("*").alias("documents"), F.first("tokens").alias("tokens"))
+            .where(F.col("documents") >= least_documents(min_documents)).select(key))
+
+
+def line_templates(lines: DataFrame, contents: DataFrame, min_documents: int) -> DataFrame:
+    """(whole, template) for those ``lines`` (leaf, whole, tokens, document, doc_id, text_hash, line)
+    of which at least two thirds are fixed; ``contents`` has the text of every line."""
+    place = ["doc_id", "text_hash", "line"]
+    kinds = lines.groupBy("leaf", "whole").agg(F.count_distinct("document").alias("weight"), F.first("tokens").alias("tokens"),
+                                               F.min(F.struct(*place)).alias("at"))
+    text = contents.select(F.struct(*place).alias("at"), F.split(without_numbers(F.col("content")), " ").alias("words"))
+    tokens = stored(kinds.join(text, "at").dropDuplicates(["leaf", "whole"])
+                    .select("leaf", "whole", "weight", "tokens", F.posexplode("words").alias("place", "token")).where("token <> '<*>'"))
+    fixed = (tokens.groupBy("leaf", "place", "token").agg(F.sum("weight").alias("weight"), F.first("tokens").alias("tokens"))
+             .where(F.col("weight") >= least_documents(min_documents)).select("leaf", "place", "token"))
+    return (tokens.join(fixed, ["leaf", "place", "token"]).groupBy("leaf", "whole")
+            .agg(F.first("tokens").alias("tokens"), F.count("*").alias("fixed"),
+                 F.bit_xor(F.xxhash64("place", "token")).alias("fields"))
+            .where("3 * fixed >= 2 * tokens").select("whole", F.xxhash64("leaf", "fields").alias("template")))
+
+
+def recurring_lines(parsed: DataFrame, documents: DataFrame, min_documents: int) -> DataFrame:
+    """The lines (``whole``) that are boilerplate."""
+    several = parsed.groupBy("leaf").agg(F.min("text_hash").alias("a"), F.max("text_hash").alias("b")).where("a <> b").select("leaf")
+    shared = stored(parsed.join(several, "leaf"))
+    sharing = shared.select("text_hash").distinct()
+    texts = stored(documents.select(F.xxhash64("text").alias("text_hash"), text_sketch(F.col("text")).alias("sketch"))
+                   .dropDuplicates(["text_hash"]).join(sharing, "text_hash", "left_semi"))
     groups = near_copies(texts).withColumnRenamed("node", "text_hash")
-    least = F.when(F.col("long"), min(min_documents, MIN_DOCUMENTS_LONG)).otherwise(min_documents)
-    return (reached.join(groups, "text_hash", "left")
-            .groupBy("leaf", F.coalesce("component", "text_hash").alias("document")).agg(F.max("long").alias("long"))
-            .groupBy("leaf").agg(F.count("*").alias("documents"), F.max("long").alias("long"))
-            .where(F.col("documents") >= least).select("leaf"))
+    seen = shared.join(groups, "text_hash", "left").withColumn("document", F.coalesce("component", "text_hash"))
+    seen = stored(seen.join(recurring(seen, "leaf", min_documents), "leaf"))
+    same = stored(recurring(seen, "whole", min_documents))
+    varied = seen.join(same, "whole", "left_anti")
+    templates = stored(line_templates(varied, text_lines(documents), min_documents))
+    kept = recurring(varied.join(templates, "whole"), "template", min_documents)
+    return same.unionByName(templates.join(kept, "template").select("whole")).distinct()
 
 
 def drop_recurring_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
@@ -110,11 +136,9 @@ def drop_recurring_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENT
     nothing else becomes empty, and null and empty texts stay as they are.  Repeated rows
     are treated alike, and a document counts once with all its copies.
     """
-    parsed = stored(parsed_lines(documents.select("doc_id", "text").where("text <> ''")))
-    leaves = parsed.select("doc_id", "text_hash", F.explode("leaves").alias("x")).select("doc_id", "text_hash", "x.*")
-    several = leaves.groupBy("leaf").agg(F.min("text_hash").alias("a"), F.max("text_hash").alias("b")).where("a <> b").select("leaf")
-    shared = stored(leaves.join(several, "leaf"))
-    dropped = (shared.join(recurring_leaves(parsed, shared, min_documents), "leaf")
+    texts = documents.select("doc_id", "text").where("text <> ''")
+    parsed = stored(parsed_lines(texts))
+    dropped = (parsed.join(recurring_lines(parsed, texts, min_documents), "whole")
                .groupBy(F.col("doc_id").alias("id"), "text_hash").agg(F.collect_set("line").alias("out")))
     whole = documents.select(F.struct(*documents.columns).alias("row"))
     both = whole.join(dropped, F.col("row.doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("row.text") == F.col("text_hash")), "left")

@@ -168,6 +168,15 @@ def test_unique_sentences_and_rows_of_numbers_stay(spark):
         assert row.text == texts[row.doc_id].rsplit("\n", 1)[0]
 
 
+def test_varying_words_are_fields_of_a_template(spark):
+    rng = random.Random(12)
+    names = [f"{a}{b}" for a in "BCDFGHJKLM" for b in ("ana", "elo", "iro", "unn", "ost", "ide", "arro", "ilt", "ez", "op")]
+    texts = [f"{prose(rng, 15)}\nWritten by {name} for us\n{prose(rng, 20)}\nSent from {names[-i]} by our reader {names[i * 7 % 100]} on the road"
+             for i, name in enumerate(names)]
+    for row in line_templates.drop_recurring_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        assert row.text == "\n".join(texts[row.doc_id].split("\n")[::2]) and row.dropped_lines == 2
+
+
 def test_long_passages_go_from_two_documents_on(spark):
     rng = random.Random(11)
     long, short = prose(rng, 60), prose(rng, 30)
