@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from petalflow.llm.components import connected_components
 from petalflow.llm.scratch_tables import stored
+from petalflow.operators.joins import join_small
 from petalflow.sources.tables import read_table
 
 #: Different documents that share a template at least; a long line does not recur by chance.
@@ -48,6 +49,12 @@ def without_numbers(text: Column) -> Column:
     return F.when(text.rlike("[0-9]"), F.regexp_replace(text, VARIABLE, "<*>")).otherwise(text)
 
 
+def leaf_of(line: Column) -> Column:
+    """A line's leaf in the tree: its number of tokens (told by the spaces) and its leading ones."""
+    spaces = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
+    return F.xxhash64(spaces, without_numbers(F.substring_index(line, " ", LEADING)))
+
+
 def parsed_lines(documents: DataFrame) -> DataFrame:
     """(doc_id, text_hash, line, tokens, leaf, whole): where each line ends up in the tree, and
     a hash of it all.  Lines with words in less than a third of their tokens are left out."""
@@ -56,7 +63,7 @@ def parsed_lines(documents: DataFrame) -> DataFrame:
     words = F.when(content.rlike("[0-9]"), F.regexp_count(without_numbers(content), F.lit(WORD))).otherwise(tokens)
     return (text_lines(documents).where(3 * words >= tokens)
             .select("doc_id", "text_hash", "line", tokens.alias("tokens"), F.xxhash64(without_numbers(content)).alias("whole"),
-                    F.xxhash64(tokens, without_numbers(F.substring_index(content, " ", LEADING))).alias("leaf")))
+                    leaf_of(content).alias("leaf")))
 
 
 def text_sketch(text: Column) -> Column:
@@ -94,11 +101,15 @@ def recurring(seen: DataFrame, key: str, min_documents: int) -> DataFrame:
 
 def line_templates(lines: DataFrame, contents: DataFrame, min_documents: int) -> DataFrame:
     """(whole, template) for those ``lines`` (leaf, whole, tokens, document, doc_id, text_hash, line)
-    of which at least two thirds are fixed; ``contents`` has the text of every line."""
+    of which at least two thirds are fixed; ``contents`` has the text of every line.
+
+    Few leaves hold varied lines, so these are picked out before any text is moved.
+    """
     place = ["doc_id", "text_hash", "line"]
     kinds = lines.groupBy("leaf", "whole").agg(F.count_distinct("document").alias("weight"), F.first("tokens").alias("tokens"),
                                                F.min(F.struct(*place)).alias("at"))
-    text = contents.select(F.struct(*place).alias("at"), F.split(without_numbers(F.col("content")), " ").alias("words"))
+    wanted = join_small(contents.withColumn("leaf", leaf_of(F.col("content"))), lines.select("leaf").distinct(), "leaf", "left_semi")
+    text = wanted.select(F.struct(*place).alias("at"), F.split(without_numbers(F.col("content")), " ").alias("words"))
     tokens = stored(kinds.join(text, "at").dropDuplicates(["leaf", "whole"])
                     .select("leaf", "whole", "weight", "tokens", F.posexplode("words").alias("place", "token")).where("token <> '<*>'"))
     fixed = (tokens.groupBy("leaf", "place", "token").agg(F.sum("weight").alias("weight"), F.first("tokens").alias("tokens"))
@@ -121,6 +132,7 @@ def recurring_lines(parsed: DataFrame, documents: DataFrame, min_documents: int)
     seen = stored(seen.join(recurring(seen, "leaf", min_documents), "leaf"))
     same = stored(recurring(seen, "whole", min_documents))
     varied = seen.join(same, "whole", "left_anti")
+    varied = stored(varied.join(recurring(varied, "leaf", min_documents), "leaf"))
     templates = stored(line_templates(varied, text_lines(documents), min_documents))
     kept = recurring(varied.join(templates, "whole"), "template", min_documents)
     return same.unionByName(templates.join(kept, "template").select("whole")).distinct()
