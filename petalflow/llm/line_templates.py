@@ -1,7 +1,8 @@
 """Boilerplate lines that recur across documents, found with a log-template tree.
 
 The tree has a fixed depth: a line goes to the node for its number of tokens, then to that
-for its first two tokens.  Tokens with a digit are variable from the start.  In each leaf
+for its leading tokens, the first two or the first quarter of a longer line (or all long
+sentences that open alike would meet).  Tokens with a digit are variable from the start.  In each leaf
 the other tokens are compared place by place: one that many documents have there belongs
 to the template, any other is a variable field.  Lines with the same template are
 alike, and lines whose template recurs in enough documents are dropped.  Most of a
@@ -27,8 +28,8 @@ from petalflow.sources.tables import read_table
 MIN_DOCUMENTS, MIN_DOCUMENTS_LONG = 5, 2
 #: Words from which a line is long.
 LONG = 50
-#: Leading tokens that lead to a leaf.
-LEADING = 2
+#: Leading tokens that lead to a leaf: so many at least, and one for so many tokens of the line.
+LEADING, LEADING_SHARE = 2, 4
 #: Words in a run, hashes in a sketch, and how many of them are looked up to find near copies.
 RUN, SKETCH, LOOKED_UP = 3, 32, 16
 #: Share of common hashes from which two texts are near copies.
@@ -51,8 +52,9 @@ def without_numbers(text: Column) -> Column:
 
 def leaf_of(line: Column) -> Column:
     """A line's leaf in the tree: its number of tokens (told by the spaces) and its leading ones."""
-    spaces = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
-    return F.xxhash64(spaces, without_numbers(F.substring_index(line, " ", LEADING)))
+    tokens = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+    leading = F.greatest(F.lit(LEADING), (tokens / LEADING_SHARE).cast("int"))
+    return F.xxhash64(tokens, without_numbers(F.call_function("substring_index", line, F.lit(" "), leading)))
 
 
 def parsed_lines(documents: DataFrame) -> DataFrame:
@@ -110,14 +112,13 @@ def line_templates(lines: DataFrame, contents: DataFrame, min_documents: int) ->
                                                F.min(F.struct(*place)).alias("at"))
     wanted = join_small(contents.withColumn("leaf", leaf_of(F.col("content"))), lines.select("leaf").distinct(), "leaf", "left_semi")
     text = wanted.select(F.struct(*place).alias("at"), F.split(without_numbers(F.col("content")), " ").alias("words"))
-    tokens = stored(kinds.join(text, "at").dropDuplicates(["leaf", "whole"])
-                    .select("leaf", "whole", "weight", "tokens", F.posexplode("words").alias("place", "token")).where("token <> '<*>'"))
-    fixed = (tokens.groupBy("leaf", "place", "token").agg(F.sum("weight").alias("weight"), F.first("tokens").alias("tokens"))
-             .where(F.col("weight") >= least_documents(min_documents)).select("leaf", "place", "token"))
-    return (tokens.join(fixed, ["leaf", "place", "token"]).groupBy("leaf", "whole")
-            .agg(F.first("tokens").alias("tokens"), F.count("*").alias("fixed"),
-                 F.bit_xor(F.xxhash64("place", "token")).alias("fields"))
-            .where("3 * fixed >= 2 * tokens").select("whole", F.xxhash64("leaf", "fields").alias("template")))
+    token = F.explode(F.filter(F.transform("words", lambda w, i: F.when(w != "<*>", F.xxhash64("leaf", i, w))), lambda t: t.isNotNull()))
+    tokens = stored(kinds.join(text, "at").dropDuplicates(["leaf", "whole"]).select("whole", "weight", "tokens", token.alias("token")))
+    fixed = (tokens.groupBy("token").agg(F.sum("weight").alias("weight"), F.first("tokens").alias("tokens"))
+             .where(F.col("weight") >= least_documents(min_documents)).select("token"))
+    return (tokens.join(fixed, "token").groupBy("whole")
+            .agg(F.first("tokens").alias("tokens"), F.count("*").alias("fixed"), F.bit_xor("token").alias("template"))
+            .where("3 * fixed >= 2 * tokens").select("whole", "template"))
 
 
 def recurring_lines(parsed: DataFrame, documents: DataFrame, min_documents: int) -> DataFrame:
