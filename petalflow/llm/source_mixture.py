@@ -5,6 +5,10 @@ source, language and topic, until each of the three marginals has its target sha
 A combination's raked weight over its present one is how much it should gain or lose.
 Scaled so that the wanted share of all tokens stays, it is the probability of keeping
 each of its documents; combinations that would need more than they have stay whole.
+
+Raking multiplies each combination by a factor for its source, one for its language and
+one for its topic.  These factors are tables, and a round is a grouped sum over the
+combinations for each of them, so any number of sources keep targets of their own.
 """
 
 from __future__ import annotations
@@ -12,16 +16,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from petalflow.llm.scratch_tables import stored
+from petalflow.operators.running import join_on_keys
 from petalflow.sources.tables import read_table
 
 MARGINALS = ["source", "lang", "topic"]
 #: Without a given target, shares are proportional to this power of the present tokens:
 #: below 1, small sources gain on large ones.
 TEMPER = 0.7
-#: Values of a marginal that are weighed one by one; the smallest beyond are pooled and weighed together.
-MAX_VALUES = 1_000
-POOLED = "\x00pooled"
-ROUNDS, TOLERANCE = 200, 1e-9
+#: Rounds at most, and the distance of a share from its target at which they end.
+ROUNDS, TOLERANCE = 100, 1e-7
+#: Scales that are tried in one pass over the combinations, and passes.
+SCALES, PASSES = 64, 5
 #: Share of all tokens to keep.
 KEEP = 0.5
 
@@ -43,37 +49,64 @@ def topic_of(text: Column) -> Column:
     return topic
 
 
-def rake(cells: dict[tuple, float], targets: list[dict]) -> dict[tuple, float]:
-    """Weights near ``cells`` whose sum along each marginal is its target share.
+def target_shares(cells: DataFrame, name: str, given: dict[str, float] | None) -> DataFrame:
+    """(value, share) for the values of a marginal that have tokens; shares add up to one."""
+    present = cells.groupBy(name).agg(F.sum("n").alias("n")).where("n > 0")
+    if given:
+        rows = cells.sparkSession.createDataFrame(list(given.items()), f"{name} string, share double")
+        wanted = join_on_keys(present, rows, [name], "left").select(name, F.coalesce("share", F.lit(0.0)).alias("share"))
+    else:
+        wanted = present.select(name, F.pow("n", F.lit(TEMPER)).alias("share"))
+    return wanted.crossJoin(wanted.agg(F.sum("share").alias("all"))).select(name, (F.col("share") / F.col("all")).alias("share"))  # one row
+
+
+def rake(cells: DataFrame, targets: dict[str, dict[str, float]]) -> DataFrame:
+    """``cells`` (source, lang, topic, n) with ``factor``: n times it has the target share along
+    each marginal.
 
     Targets are shares by value; values without cells are left out and the rest scaled to
     one.  Where targets contradict the cells' gaps, the last rounds' compromise is kept.
     """
-    weights = {c: w for c, w in cells.items() if w > 0}
-    targets = [{v: s for v, s in t.items() if any(c[k] == v for c in weights)} for k, t in enumerate(targets)]
+    cells = stored(cells.where("n > 0"))
+    total = cells.agg(F.sum("n")).first()[0] or 1
+    shares = {m: stored(target_shares(cells, m, targets.get(m))) for m in MARGINALS}
+    factors = {m: shares[m].select(m, F.lit(1.0).alias(f"of_{m}")) for m in MARGINALS}
+
+    def weighed() -> DataFrame:
+        joined = cells
+        for m in MARGINALS:
+            joined = join_on_keys(joined, factors[m], [m])
+        return joined.withColumn("factor", F.col("of_source") * F.col("of_lang") * F.col("of_topic"))
+
+    before = float("inf")
     for _ in range(ROUNDS):
         worst = 0.0
-        for k, target in enumerate(targets):
-            sums: dict = {}
-            for c, w in weights.items():
-                sums[c[k]] = sums.get(c[k], 0.0) + w
-            total = sum(target.values())
-            factors = {v: target.get(v, 0.0) / total / s if total and s else 0.0 for v, s in sums.items()}
-            worst = max([worst, *(abs(f * sums[v] - sums[v]) for v, f in factors.items())])
-            weights = {c: w * factors[c[k]] for c, w in weights.items()}
-        if worst < TOLERANCE:
+        for m in MARGINALS:
+            now = weighed().groupBy(m).agg((F.sum(F.col("n") * F.col("factor")) / total).alias("now"), F.first(f"of_{m}").alias("old"))
+            step = stored(join_on_keys(now, shares[m], [m]).select(
+                m, F.when(F.col("now") > 0, F.col("old") * F.col("share") / F.col("now")).otherwise(0.0).alias(f"of_{m}"),
+                F.abs(F.col("now") - F.col("share")).alias("gap")))
+            worst = max(worst, step.agg(F.max("gap")).first()[0] or 0.0)
+            factors[m] = step.drop("gap")
+        if worst < TOLERANCE or worst > 0.99 * before:  # met, or contradictory
             break
-    return weights
+        before = worst
+    return stored(weighed().select(*MARGINALS, "n", "factor"))
 
 
-def calibrate(cells: dict[tuple, float], factors: dict[tuple, float], keep: float) -> dict[tuple, float]:
-    """Probabilities proportional to ``factors``, 1 at most, that keep the share ``keep`` of all weight."""
-    low, high = 0.0, 1 / min((f for f in factors.values() if f > 0), default=1.0)
-    for _ in range(100):
-        scale = (low + high) / 2
-        kept = sum(w * min(1.0, scale * factors.get(c, 0.0)) for c, w in cells.items())
-        low, high = (scale, high) if kept < keep else (low, scale)
-    return {c: min(1.0, high * f) for c, f in factors.items()}
+def with_probability(cells: DataFrame, keep: float) -> DataFrame:
+    """Add ``probability`` to ``cells``: proportional to ``factor``, 1 at most, so that the share
+    ``keep`` of all ``n`` is kept."""
+    row = cells.agg(F.sum("n"), F.min(F.when(F.col("factor") > 0, F.col("factor"))), F.max("factor")).first()
+    if not row[2]:
+        return cells.withColumn("probability", F.lit(0.0))
+    low, high = min(1.0, keep) / row[2] / 2, 1 / row[1]
+    for _ in range(PASSES):
+        scales = [low * (high / low) ** (k / SCALES) for k in range(SCALES + 1)]
+        kept = cells.agg(*(F.sum(F.col("n") * F.least(F.lit(1.0), F.col("factor") * x)) for x in scales)).first()
+        first = next((k for k, n in enumerate(kept) if n >= keep * row[0]), SCALES)
+        low, high = scales[max(first - 1, 0)], scales[first]
+    return cells.withColumn("probability", F.least(F.lit(1.0), F.col("factor") * high))
 
 
 def with_keep_probability(documents: DataFrame, targets: dict[str, dict[str, float]] | None = None, keep: float = KEEP) -> DataFrame:
@@ -84,34 +117,15 @@ def with_keep_probability(documents: DataFrame, targets: dict[str, dict[str, flo
     keeps the same documents and repeated rows share their fate.  Documents without
     tokens have nothing to weigh and stay.
     """
-    targets = dict(targets or {})
-    marginals = {}
-    for name in MARGINALS:
-        rows = documents.groupBy(name).agg(F.sum("tokens").alias("n")).orderBy(F.desc("n"), name).limit(MAX_VALUES).collect()
-        marginals[name] = {r[0]: r["n"] or 0 for r in rows}
-    pooled = [F.when(F.col(m).isNull() | F.col(m).isin([v for v in marginals[m] if v is not None]), F.col(m)).otherwise(F.lit(POOLED)).alias(m)
-              for m in MARGINALS]
-    # Bounded by the values weighed one by one, and in practice by the few combinations that occur.
-    rows = documents.select(*pooled, "tokens").groupBy(*MARGINALS).agg(F.sum("tokens").alias("n")).collect()
-    total = sum(r["n"] or 0 for r in rows) or 1
-    cells = {tuple(r[m] for m in MARGINALS): (r["n"] or 0) / total for r in rows}
-    shares = []
-    for k, name in enumerate(MARGINALS):
-        present: dict = {}
-        for c, w in cells.items():
-            present[c[k]] = present.get(c[k], 0.0) + w
-        shares.append(targets.get(name) or {v: w ** TEMPER for v, w in present.items()})
-    probabilities = calibrate(cells, {c: w / cells[c] for c, w in rake(cells, shares).items()}, keep)
-    spark = documents.sparkSession
-    table = spark.createDataFrame([(*c, p) for c, p in probabilities.items()], ", ".join(f"p{k} string" for k in range(3)) + ", probability double")
-    keys = [p.alias(f"k{k}") for k, p in enumerate(pooled)]
+    cells = documents.groupBy(*MARGINALS).agg(F.sum("tokens").alias("n"))
+    table = with_probability(rake(cells, dict(targets or {})), keep).select(*(F.col(m).alias(f"_{m}") for m in MARGINALS), "probability")
     match = F.lit(True)
-    for k in range(3):
-        match = match & F.col(f"k{k}").eqNullSafe(F.col(f"p{k}"))
-    joined = documents.select("*", *keys).join(F.broadcast(table), match, "left")  # made here from a bounded list
-    probability = F.coalesce("probability", F.lit(1.0))
+    for m in MARGINALS:
+        match = match & documents[m].eqNullSafe(F.col(f"_{m}"))
+    joined = documents.join(table, match, "left")
+    probability = F.when(F.col("tokens") > 0, F.coalesce("probability", F.lit(1.0))).otherwise(1.0)
     draw = F.pmod(F.xxhash64(F.lit("mixture"), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    return joined.select(*documents.columns, probability.alias("keep_probability"), (draw < probability).alias("kept"))
+    return joined.select(*(documents[c] for c in documents.columns), probability.alias("keep_probability"), (draw < probability).alias("kept"))
 
 
 def with_topic_and_tokens(documents: DataFrame) -> DataFrame:
@@ -128,13 +142,13 @@ def weigh_documents(documents: DataFrame, targets: dict[str, dict[str, float]] |
     return with_keep_probability(rows, targets)
 
 
-def sample_mixture(documents: DataFrame, targets: dict[str, dict[str, float]] | None = None) -> DataFrame:
+def sample_mixture(documents: DataFrame, targets: dict[str, dict[str, float]] | None = None, keep: float = KEEP) -> DataFrame:
     """The documents that the mixture keeps, with topic, tokens and keep_probability in
     place of any columns of these names."""
     added = ["topic", "tokens", "keep_probability"]
     others = F.struct(*(c for c in documents.columns if c not in added)).alias("others")
     rows = with_topic_and_tokens(documents.select("doc_id", "text", "source", "lang", others)).drop("text")
-    return with_keep_probability(rows, targets).where("kept").select("others.*", *added)
+    return with_keep_probability(rows, targets, keep).where("kept").select("others.*", *added)
 
 
 def document_mixture(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -195,14 +195,27 @@ def test_quality_on_held_out_documents(spark):
     assert [r.score for r in unlabelled] == [0.5]
 
 
-def test_raking_meets_all_marginals():
+def test_raking_meets_all_marginals(spark):
     rng = random.Random(7)
-    cells = {(a, b, c): rng.random() for a in "xyz" for b in "pq" for c in (None, "t")}
-    targets = [{"x": 0.5, "y": 0.3, "z": 0.2}, {"p": 0.6, "q": 0.4}, {None: 0.7, "t": 0.3}]
-    weights = source_mixture.rake(cells, targets)
-    for k, target in enumerate(targets):
+    cells = [(a, b, c, rng.randrange(1, 1000)) for a in "xyz" for b in "pq" for c in (None, "t")]
+    targets = {"source": {"x": 0.5, "y": 0.3, "z": 0.2, "gone": 0.7}, "lang": {"p": 0.6, "q": 0.4}, "topic": {None: 0.7, "t": 0.3}}
+    weights = source_mixture.rake(spark.createDataFrame(cells, "source string, lang string, topic string, n long"), targets).collect()
+    total = sum(w.n for w in weights)
+    targets["source"] = {"x": 0.5, "y": 0.3, "z": 0.2}
+    for name, target in targets.items():
         for value, share in target.items():
-            assert abs(sum(w for c, w in weights.items() if c[k] == value) - share) < 1e-6
+            assert abs(sum(w.n * w.factor for w in weights if w[name] == value) / total - share) < 1e-6
+
+
+def test_every_one_of_many_sources_keeps_its_share(spark):
+    rows = [(i, f"s{i % 1200}", "en", "general", 0 if i % 100 == 0 else 10 + i % 1200 % 7) for i in range(60_000)]
+    table = spark.createDataFrame(rows, "doc_id long, source string, lang string, topic string, tokens long")
+    found = source_mixture.with_keep_probability(table, {"source": {f"s{k}": 1.0 for k in range(1200)}}, keep=0.4).toPandas()
+    assert found[found.tokens == 0].kept.all()
+    some = found[found.tokens > 0]
+    wanted = (some.tokens * some.keep_probability).groupby(some.source).sum()
+    assert len(wanted) >= 1188 and wanted.max() / wanted.min() < 1.0001
+    assert abs(wanted.sum() / some.tokens.sum() - 0.4) < 1e-4 and abs(some[some.kept].tokens.sum() / some.tokens.sum() - 0.4) < 0.02
 
 
 def test_mixture_is_stable_and_handles_nulls(spark):
