@@ -25,7 +25,7 @@ MARGINALS = ["source", "lang", "topic"]
 #: below 1, small sources gain on large ones.
 TEMPER = 0.7
 #: Rounds at most, and the distance of a share from its target at which they end.
-ROUNDS, TOLERANCE = 100, 1e-7
+ROUNDS, TOLERANCE = 40, 1e-7
 #: Scales that are tried in one pass over the combinations, and passes.
 SCALES, PASSES = 64, 5
 #: Share of all tokens to keep.
