@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from petalflow.llm import (host_reputation, licence_texts, line_templates, metric_tree, personal_data, phrase_index,
-                           similar_documents, source_mixture, text_quality, token_counts)
+from petalflow.llm import (filter_audit, fingerprints, host_reputation, licence_texts, line_templates, metric_tree, personal_data,
+                           phrase_index, similar_documents, source_mixture, text_quality, token_counts)
 
 CLASHING = ["score", "text_hash", "leaves", "node", "row", "n", "id", "digest", "statistics", "tokens", "fold", "key",
             "weight", "topic", "kept", "host", "dropped_lines", "component_id", "c1", "value", "pos", "count", "text_2"]
@@ -42,6 +42,8 @@ JOBS = {
     "tokens": (token_counts.document_token_counts, "documents"),
     "similar": (similar_documents.document_duplicates, "documents"),
     "licences": (licence_texts.document_licences, "documents"),
+    "fingerprints": (fingerprints.document_fingerprints, "documents"),
+    "filters": (filter_audit.document_filter_audit, None),
 }
 
 
