@@ -1,4 +1,4 @@
-"""Streaming queries: lake ingest, windowed counts, sessions, dedup and alerts.
+"""Streaming queries: lake ingest, windowed counts, sessions and dedup.
 
 State is always bounded by an event-time watermark.  The watermark delay is
 at least the longest lateness the topics promise (48 hours), so no valid
@@ -17,7 +17,6 @@ from petalflow.functions.measurement import MEASURES, with_parsed_measurement
 from petalflow.functions.signup import hash_pin, with_parsed_signup
 from petalflow.functions.timecols import time_partition_columns
 from petalflow.plans.measurement_topic import station_window_aggregate
-from petalflow.plans.monitoring import alerts_from_samples
 from petalflow.plans.signup_topic import session_aggregate
 from petalflow.sinks.batches import batch_name, forget_batch, land_batch
 from petalflow.sources.topic import MESSAGE_ID, read_topic_stream
@@ -25,8 +24,6 @@ from petalflow.sources.topic import MESSAGE_ID, read_topic_stream
 LATENESS = "49 hours"
 MEASUREMENT_TRIGGER = "5 minutes"
 SIGNUP_TRIGGER = "1 minute"
-ALERT_SCHEMA = ("instance string, stretch_start timestamp_ntz, fired_at timestamp_ntz, "
-                "stretch_end timestamp_ntz")
 
 
 def _trigger(writer, interval: str, available_now: bool):
@@ -140,36 +137,6 @@ def start_to_sink(df: DataFrame, checkpoint: str, fmt: str = "parquet", path: st
     return _trigger(writer, interval, available_now).start()
 
 
-def start_alerts(spark: SparkSession, samples_source: str, samples_store: str, alerts_root: str,
-                 checkpoint: str, schema, available_now: bool = True) -> StreamingQuery:
-    """Sustained-down alerts over a stream of samples.
-
-    Each micro-batch appends its samples to a store, then recomputes the
-    alerts of the instances it touched only and replaces their partitions of
-    the alert table, so the final alerts equal the batch job's.  An instance
-    left without alerts (a late sample may split a stretch) gets a row of nulls
-    that replaces its earlier ones; ``read_alerts`` leaves it out.
-    """
-    def apply(batch: DataFrame, _epoch: int) -> None:
-        batch.write.mode("append").parquet(samples_store)
-        touched = batch.where(F.col("metric") == "pg_up").select("instance").distinct()
-        stored = spark.read.parquet(samples_store).join(touched, "instance", "left_semi")
-        alerts = touched.join(alerts_from_samples(stored), "instance", "left")
-        (alerts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("instance").parquet(alerts_root))
-
-    stream = spark.readStream.schema(schema).parquet(samples_source)
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    return _trigger(writer, "1 minute", available_now).start()
-
-
-def read_alerts(spark: SparkSession, alerts_root: str) -> DataFrame:
-    """The current alerts of a table kept by ``start_alerts``."""
-    stored = spark.read.schema(ALERT_SCHEMA).parquet(alerts_root)
-    return (stored.where(F.col("stretch_start").isNotNull())
-            .select("instance", "stretch_start", "fired_at", "stretch_end"))
-
-
 def start_console_preview(df: DataFrame, rows: int = 5, checkpoint: str | None = None,
                           available_now: bool = True) -> StreamingQuery:
     """Print each micro-batch's first rows (append mode), for watching a stream."""

@@ -14,7 +14,7 @@ from petalflow.operators import registry as reg
 from petalflow.operators.ordinal import with_bucket, with_ordinal
 from petalflow.plans import audit, delivery, model_runs, training, training_table
 from petalflow.sinks.lake import read_source_hours
-from petalflow.streaming import jobs
+from petalflow.streaming import alerts
 from tests.conftest import data_root
 
 HOUR = dt.datetime(2024, 10, 5, 12)
@@ -84,13 +84,13 @@ def test_late_sample_withdraws_an_alert(spark, scratch):
     start = dt.datetime(2024, 10, 1)
     down = [(start + dt.timedelta(seconds=s), "pg_up", "db", 0.0) for s in (0, 40, 80)]
     up = [(start + dt.timedelta(seconds=50), "pg_up", "db", 1.0)]
-    inbox, store, alerts, ckpt = (os.path.join(scratch, n) for n in ("in", "store", "alerts", "ckpt"))
+    inbox, root, ckpt = (os.path.join(scratch, n) for n in ("in", "alerts", "ckpt"))
     counts = []
     for samples in (down, up):
         frame = spark.createDataFrame(samples, schema)
         frame.write.mode("append").parquet(inbox)
-        jobs.start_alerts(spark, inbox, store, alerts, ckpt, frame.schema).awaitTermination()
-        counts.append(jobs.read_alerts(spark, alerts).count())
+        alerts.start_alerts(spark, inbox, root, ckpt, frame.schema).awaitTermination()
+        counts.append(alerts.read_alerts(spark, root).count())
     assert counts == [1, 0]
 
 

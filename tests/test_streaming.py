@@ -3,14 +3,16 @@ results as the batch jobs."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import random
 
 from pyspark.sql import functions as F
 
 from petalflow.plans import measurement_topic as mt
 from petalflow.plans import monitoring
 from petalflow.plans import signup_topic as st
-from petalflow.streaming import jobs
+from petalflow.streaming import alerts, jobs
 from tests.conftest import data_root
 
 
@@ -77,18 +79,33 @@ def test_stream_reports_equal_batch(spark, scratch):
 
 
 def test_alerts_stream_matches_batch(spark, scratch):
+    """Three waves on one checkpoint, with samples up to half an hour late between the first two."""
     base = os.path.join(data_root(), "sf0.01")
     samples = spark.read.parquet(os.path.join(base, "metric_samples.parquet"))
-    inbox = os.path.join(scratch, "samples_in")
-    samples.where(F.col("ts") < "2024-10-01 12:00:00").write.parquet(inbox + "/a")
-    samples.where(F.col("ts") >= "2024-10-01 12:00:00").write.parquet(inbox + "/b")
-    store, alerts, ckpt = (os.path.join(scratch, n) for n in ("store", "alerts", "ckpt"))
-    for part in ("a", "b"):
-        q = jobs.start_alerts(spark, inbox + "/" + part, store, alerts, ckpt + part, samples.schema)
-        q.awaitTermination()
-    got = jobs.read_alerts(spark, alerts)
+    inbox, root, ckpt = (os.path.join(scratch, n) for n in ("samples_in", "alerts", "ckpt"))
+    noon, late = F.col("ts") < "2024-10-01 12:00:00", (F.col("ts") > "2024-10-01 11:30:00") & (F.minute("ts") % 2 == 0)
+    for wave in (noon & ~late, ~noon & (F.col("ts") < "2024-10-01 12:10:00") | noon & late, F.col("ts") >= "2024-10-01 12:10:00"):
+        samples.where(wave).write.mode("append").parquet(inbox)
+        alerts.start_alerts(spark, inbox, root, ckpt, samples.schema).awaitTermination()
+    got = alerts.read_alerts(spark, root)
     assert got.exceptAll(monitoring.sustained_alert(spark, base)).count() == 0
-    assert got.count() == monitoring.sustained_alert(spark, base).count()
+    assert got.count() == monitoring.sustained_alert(spark, base).count() > 0
+
+
+def test_alerts_in_any_order_within_the_lateness(spark, scratch):
+    """Random up and down samples in six waves, shuffled within four minutes, against the batch rule."""
+    draw, start = random.Random(5), dt.datetime(2024, 10, 1)
+    rows = [(start + dt.timedelta(seconds=20 * i), "pg_up", name, draw.choice([0.0, 0.0, 0.0, 0.0, 1.0, float("nan")]))
+            for i in range(180) for name in ("a", "b")]
+    rows += draw.sample(rows, 20)
+    frame = spark.createDataFrame(rows, "ts timestamp_ntz, metric string, instance string, value double")
+    rows.sort(key=lambda r: r[0].timestamp() + draw.uniform(0, 240))
+    inbox, root, ckpt = (os.path.join(scratch, n) for n in ("in", "alerts", "ckpt"))
+    for i in range(6):
+        spark.createDataFrame(rows[i * len(rows) // 6: (i + 1) * len(rows) // 6], frame.schema).write.mode("append").parquet(inbox)
+        alerts.start_alerts(spark, inbox, root, ckpt, frame.schema, late_seconds=300).awaitTermination()
+    got, want = alerts.read_alerts(spark, root).collect(), monitoring.alerts_from_samples(frame).collect()
+    assert sorted(got) == sorted(want) and len(want) > 10
 
 
 def test_score_table_runs_unchanged_on_a_stream(spark, scratch):
