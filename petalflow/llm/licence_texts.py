@@ -43,6 +43,9 @@ SPELLINGS = {
     "acknowledgement": "acknowledgment", "fulfil": "fulfill", "whilst": "while",
 }
 
+#: Every known text has one of these, so lines without them need no digest.
+SIGNS = r"(?i)licen[cs]e|redistribution|(?:released|distributed|available)\P{L}+under"
+
 
 def canonical_text(text: Column) -> Column:
     """Lower-case words of a text with single spaces, without copyright lines."""
@@ -56,16 +59,21 @@ def canonical_text(text: Column) -> Column:
 
 def canonical_digest(text: Column) -> Column:
     """SHA-256 of the canonical text; null when no word is left."""
-    words = canonical_text(text)
-    return F.when(words != "", F.sha2(words, 256))
+    once = F.array(canonical_text(text))  # as an element it is computed once, though used twice
+    return F.transform(once, lambda words: F.when(words != "", F.sha2(words, 256)))[0]
 
 
-def known_licences(spark: SparkSession, folder: Path = LICENCE_FOLDER) -> DataFrame:
-    """(licence, digest) of the texts in ``folder``, with and without what follows their terms, and of usual notices."""
+def known_texts(folder: Path = LICENCE_FOLDER) -> list[tuple[str, str]]:
+    """(licence, text) of the files in ``folder``, with and without what follows their terms, and of usual notices."""
     texts = [(path.name.removesuffix(".txt").split(".notice")[0], path.read_text(encoding="utf-8"))
              for path in sorted(folder.glob("*.txt"))]
     texts += [(name, text[: text.index(END) + len(end)]) for name, text in texts if END in text for end in ("", END)]
-    texts += [(name, notice.format(called)) for name, names in CALLED.items() for called in names for notice in NOTICES]
+    return texts + [(name, notice.format(called)) for name, names in CALLED.items() for called in names for notice in NOTICES]
+
+
+def known_licences(spark: SparkSession, folder: Path = LICENCE_FOLDER) -> DataFrame:
+    """(licence, digest) of all known texts."""
+    texts = known_texts(folder)
     known = spark.createDataFrame(texts, "licence string, text string")
     return known.select("licence", canonical_digest(F.col("text")).alias("digest")).groupBy("digest").agg(F.min("licence").alias("licence"))
 
@@ -85,7 +93,7 @@ def document_licences(spark: SparkSession, base_dir: str) -> DataFrame:
     documents = read_table(spark, base_dir, "documents").select("doc_id", "text")
     known = F.broadcast(known_licences(spark))  # a row for each file of this package at most
     whole = match_licences(documents, known)
-    lines = documents.select("doc_id", F.explode(F.split("text", "\n")).alias("text"))
+    lines = documents.select("doc_id", F.explode(F.split("text", "\n")).alias("text")).where(F.col("text").rlike(SIGNS))
     notices = (match_licences(lines, known).where("licence is not null")
                .groupBy("doc_id").agg(F.sort_array(F.collect_set("licence")).alias("notices")))
     return whole.join(notices, "doc_id", "left").select(

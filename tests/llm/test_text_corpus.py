@@ -247,6 +247,13 @@ def test_licence_digests_ignore_form_only(spark):
     assert [found[i] for i in range(len(texts))] == [None] * len(ODD) + ["MIT", "MIT", None, "MIT"]
 
 
+def test_lines_with_a_known_notice_are_never_passed_over(spark):
+    known = spark.createDataFrame(licence_texts.known_texts(), "licence string, text string")
+    forms = [F.col("text"), F.upper("text"), licence_texts.canonical_text(F.col("text"))]
+    assert known.where(~F.forall(F.array(*forms), lambda t: t.rlike(licence_texts.SIGNS))).count() == 0
+    assert known.count() > 1000
+
+
 def test_whole_licences_and_usual_notices_are_known(spark):
     names = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "BSD-3-Clause", "CC0-1.0"]
     texts = [(licence_texts.LICENCE_FOLDER / f"{name}.txt").read_text() for name in names]
