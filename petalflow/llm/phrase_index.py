@@ -8,16 +8,18 @@ those of the next rarest word, and so on.  Allowing a few words of difference in
 place turns the same intersection into a proximity search.
 
 Segments are independent, so neither a frequent word nor a large group of copies
-ever meets in one task, and nothing is shuffled but word counts.
+ever meets in one task, and nothing is shuffled but word counts.  A large test suite
+is searched in parts, whose hits are merged per document.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petalflow.llm.scratch_tables import stored
@@ -25,27 +27,22 @@ from petalflow.llm.word_arrays import ALNUM_WORDS, chunks, text_bytes, word_hash
 from petalflow.sources.tables import read_table
 
 WINDOW = 10
+ALNUM_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"  # words, once A-Z are lower-cased
 #: Words of difference in place that a proximity match allows.
 SLOP = 2
-#: A test suite is held in memory by every task; a larger one must be searched in parts.
-MAX_TEST_WORDS = 20_000_000
+#: Words of the test suite that a task holds at a time (some 200 MB with their windows).
+PART_WORDS = 500_000
+#: Shorter test items are everyday phrases, for which no document is dropped.
+LEAST_LEAK_WORDS = 5
 
 
 class TestSuite:
     """The windows of all test items over a vocabulary of word hashes."""
 
-    def __init__(self, items: DataFrame, window: int = WINDOW):
-        self.items: list[str | None] = []
-        hashes, lengths, total = [], [], 0
-        for row in items.select("item_id", "text").toLocalIterator():
-            words, _ = word_hashes(*text_bytes(pa.array([row.text], pa.string())), ALNUM_WORDS)
-            if len(words):
-                self.items.append(None if row.item_id is None else str(row.item_id))
-                hashes.append(words)
-                lengths.append(len(words))
-                total += len(words)
-            if total > MAX_TEST_WORDS:
-                raise ValueError(f"the test suite has over {MAX_TEST_WORDS} words: search it in parts")
+    def __init__(self, items: list[tuple[str | None, np.ndarray]], window: int = WINDOW):
+        self.items = [item for item, _ in items]
+        hashes = [words for _, words in items]
+        lengths = [len(words) for words in hashes]
         flat = np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
         self.vocabulary, terms = np.unique(flat, return_inverse=True)
         found: dict[bytes, tuple[np.ndarray, list[int]]] = {}
@@ -65,6 +62,20 @@ class TestSuite:
         self.rarest = np.array([w[o[0]] for w, o in zip(self.windows, self.rarest_first)], np.int64)
 
 
+def test_suites(items: DataFrame, part_words: int = PART_WORDS) -> Iterator[TestSuite]:
+    """The test items (item_id, text) in suites of ``part_words`` words, or of one longer item; at least one suite."""
+    part, total = [], 0
+    for row in items.select(F.col("item_id").cast("string"), "text").toLocalIterator():
+        words, _ = word_hashes(*text_bytes(pa.array([row.text], pa.string())), ALNUM_WORDS)
+        if part and total + len(words) > part_words:
+            yield TestSuite(part)
+            part, total = [], 0
+        if len(words):
+            part.append((row.item_id, words))
+            total += len(words)
+    yield TestSuite(part)
+
+
 INDEX_SCHEMA = "doc_ids array<long>, bounds binary, list_ends binary, postings binary"
 
 
@@ -141,9 +152,24 @@ class Segment:
         return starts, documents
 
 
+RUNS = "array<struct<start:int,end:int>>"
+
+
+def covered_runs(covered: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Per document, the runs of covered words as (start, end) from its first word."""
+    cuts = bounds[1:-1]
+    cuts = cuts[(cuts > 0) & (cuts < len(covered))]
+    cuts = cuts[covered[cuts - 1] & covered[cuts]]  # runs that meet where documents do
+    turns = np.diff(np.r_[0, covered.astype(np.int8), 0])
+    starts, ends = (np.union1d(np.flatnonzero(turns == way), cuts) for way in (1, -1))
+    documents = np.searchsorted(bounds, starts, side="right") - 1
+    runs = pa.StructArray.from_arrays([pa.array((x - bounds[documents]).astype(np.int32)) for x in (starts, ends)], ["start", "end"])
+    return pa.ListArray.from_arrays(np.searchsorted(documents, np.arange(len(bounds))).astype(np.int32), runs)
+
+
 def search_index(index: DataFrame, suite: TestSuite, slop: int = SLOP) -> DataFrame:
-    """Per indexed document: its words, the words inside exact matches, and the
-    items that it holds exactly or nearly."""
+    """Per indexed document: its words, the runs of words inside exact matches and their
+    length, and the items that it holds exactly or nearly."""
     shared = index.sparkSession.sparkContext.broadcast(suite)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,18 +195,49 @@ def search_index(index: DataFrame, suite: TestSuite, slop: int = SLOP) -> DataFr
                     np.add.at(change, starts + len(window), -1)
                     for d in np.unique(documents).tolist():
                         exact[d].update(items)
-                hit = np.r_[0, np.cumsum(np.cumsum(change[:-1]) > 0)]
+                covered = np.cumsum(change[:-1]) > 0
+                hit = np.r_[0, np.cumsum(covered)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(row["doc_ids"], pa.int64()), pa.array(np.diff(segment.bounds), pa.int64()),
                      pa.array(np.diff(hit[segment.bounds]), pa.int64()),
                      pa.array([sorted(x) for x in exact], pa.list_(pa.string())),
-                     pa.array([sorted(x) for x in near], pa.list_(pa.string()))],
-                    ["doc_id", "n_words", "n_hit", "items", "near_items"])
+                     pa.array([sorted(x) for x in near], pa.list_(pa.string())), covered_runs(covered, segment.bounds)],
+                    ["doc_id", "n_words", "n_hit", "items", "near_items", "runs"])
 
-    return index.mapInArrow(run, "doc_id long, n_words long, n_hit long, items array<string>, near_items array<string>")
+    return index.mapInArrow(run, f"doc_id long, n_words long, n_hit long, items array<string>, near_items array<string>, runs {RUNS}")
+
+
+def search(documents: DataFrame, suite: TestSuite) -> DataFrame:
+    index = stored(build_index(documents, suite.vocabulary))
+    suite.order_by_rarity(word_counts(index, len(suite.vocabulary)))
+    return search_index(index, suite)
 
 
-def find_test_items(documents: DataFrame, items: DataFrame) -> DataFrame:
+def search_in_parts(documents: DataFrame, suites: Iterable[TestSuite]) -> DataFrame:
+    """What ``search`` finds for all suites together, one after the other."""
+    rows = stored(documents.select("doc_id", "text", F.monotonically_increasing_id().alias("row")))
+    keyed, found = rows.select(F.col("row").alias("doc_id"), "text"), None
+    for suite in suites:
+        part = search(keyed, suite)
+        part = stored(part if found is None else part.where("size(near_items) > 0 or n_hit > 0"))
+        found = part if found is None else found.union(part)
+
+    def add(state: Column, run: Column) -> Column:
+        new = run["end"] - F.greatest(run["start"], state["reached"])
+        return F.struct((state["n"] + F.greatest(new, F.lit(0))).alias("n"), F.greatest(state["reached"], run["end"]).alias("reached"))
+
+    def together(name: str) -> Column:
+        return F.array_sort(F.flatten(F.collect_list(name)))
+
+    merged = found.groupBy(F.col("doc_id").alias("row")).agg(
+        F.max("n_words").alias("n_words"), together("runs").alias("runs"),
+        *(F.array_distinct(together(c)).alias(c) for c in ("items", "near_items")))
+    start = F.struct(F.lit(0).alias("n"), F.lit(0).alias("reached"))
+    n_hit = F.aggregate("runs", start, add, lambda state: state["n"].cast("long"))
+    return rows.select("row", "doc_id").join(merged, "row").select("doc_id", "n_words", n_hit.alias("n_hit"), "items", "near_items")
+
+
+def find_test_items(documents: DataFrame, items: DataFrame, part_words: int = PART_WORDS) -> DataFrame:
     """Which test items (item_id, text) each row of ``documents`` (doc_id, text) holds.
 
     A match is ten consecutive words of an item, or all words of a shorter one;
@@ -190,16 +247,23 @@ def find_test_items(documents: DataFrame, items: DataFrame) -> DataFrame:
     matches nothing; an item without an id marks words but is not listed.  Each
     repeated row gets its own result, and other columns are ignored.
     """
-    suite = TestSuite(items)
-    index = stored(build_index(documents, suite.vocabulary))
-    suite.order_by_rarity(word_counts(index, len(suite.vocabulary)))
-    return search_index(index, suite)
+    suites = test_suites(items, part_words)
+    first, second = next(suites), next(suites, None)
+    if second is None:
+        return search(documents, first).drop("runs")
+    return search_in_parts(documents, chain([first, second], suites))
 
 
 def drop_leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
-    """``documents`` without those that hold a passage of a test item (by doc_id)."""
-    leaks = find_test_items(documents, items).where("n_hit > 0 and doc_id is not null").select("doc_id").distinct()
-    return documents.join(stored(leaks), "doc_id", "left_anti").select(*documents.columns)
+    """``documents`` without the rows whose text holds a passage of a test item.
+
+    Items of under five words are left out.  Each row is judged by its own text, also
+    where ids are missing or shared.
+    """
+    long_enough = items.where(F.size(F.regexp_extract_all(F.lower("text"), F.lit(ALNUM_PATTERN), F.lit(0))) >= LEAST_LEAK_WORDS)
+    found = find_test_items(documents.select(F.xxhash64("text").alias("doc_id"), "text"), long_enough)
+    leaks = stored(found.where("n_hit > 0").select(F.col("doc_id").alias("leaking_text")).distinct())
+    return documents.join(leaks, F.xxhash64(documents["text"]) == leaks["leaking_text"], "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:

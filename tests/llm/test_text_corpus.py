@@ -46,17 +46,20 @@ def test_token_counts_equal_the_library(spark):
         assert (row.n_bytes, row.n_tokens, row.over_limit) == (len(text.encode()), n, n > 10)
 
 
-def test_leaks_equal_a_scan_for_every_window(spark):
+@pytest.mark.parametrize("part_words", [500_000, 12])
+def test_leaks_equal_a_scan_for_every_window(spark, part_words):
     rng = random.Random(2)
     items = [prose(rng, 14), "Short ITEM, of five words", None, "", prose(rng, 10)]
     texts = ODD + [f"{prose(rng, 20)} {items[0]}! {prose(rng, 5)}", items[1].upper(), "short item of six words", items[4][:-3]]
     texts += [prose(rng, 30) + " " + " ".join(items[0].split()[2:13])]
+    items += [" ".join(items[0].split()[4:]) + " " + prose(rng, 6)]  # overlaps with the first, in another part
+    texts += [items[0], items[0], items[5] + " " + items[0], " ".join(items[0].split()[:4]) + " " + items[5]]
     tests = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
 
     def words(text):
         return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
-    for row in phrase_index.find_test_items(frame(spark, texts), tests).where("doc_id is not null").collect():
+    for row in phrase_index.find_test_items(frame(spark, texts), tests, part_words).where("doc_id is not null").collect():
         own, hit, found = words(texts[row.doc_id]), set(), set()
         for item, text in enumerate(items):
             w = words(text)
@@ -69,6 +72,14 @@ def test_leaks_equal_a_scan_for_every_window(spark):
         assert set(row["items"]) <= set(row.near_items)
 
 
+def test_leaking_rows_go_whatever_their_id(spark):
+    item = prose(random.Random(4), 12)
+    rows = [(None, f"so {item} then", 1), (1, item, 2), (1, "a clean text", 3), (2, None, 4), (None, "", 5), (3, "one WORD", 6)]
+    tests = spark.createDataFrame([(0, item), (1, "word"), (2, None)], "item_id long, text string")
+    kept = phrase_index.drop_leaks(spark.createDataFrame(rows, "doc_id long, text string, leaking_text long"), tests)
+    assert sorted(r.leaking_text for r in kept.collect()) == [3, 4, 5, 6] and kept.columns == ["doc_id", "text", "leaking_text"]
+
+
 @pytest.mark.parametrize("share", [80, 85])
 def test_similar_documents_equal_all_pairs(spark, share):
     rng = random.Random(3)
