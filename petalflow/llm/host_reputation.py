@@ -29,6 +29,9 @@ TWO_LABEL_SUFFIXES = ["ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.
 #: A host is blocked when its good share lies below this with the certainty of BOUND_DEVIATIONS.
 MIN_GOOD_SHARE = 0.5
 BOUND_DEVIATIONS = 1.645
+#: A page is good with this many words at least and this share of signs among its characters at most.
+LEAST_WORDS = 80
+MOST_SIGNS = 0.05
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -122,12 +125,18 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: dict[str, str] = RU
         "page_id", "host", "path", "rule", F.coalesce("verdict", learned).alias("verdict"), "good_share", "upper_bound")
 
 
-def page_url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Allow or block every crawled page by its url, before its text is extracted.
+def page_outcomes(pages: DataFrame) -> DataFrame:
+    """(page_id, good) for each row of ``pages`` (page_id, html): whether its text is long enough
+    to be worth keeping and is not littered with signs.  Without html the outcome is unknown."""
+    text = F.regexp_replace("html", "<[^<>]*+>", " ")
+    words = F.size(F.regexp_extract_all(text, F.lit(r"\p{L}++"), F.lit(0)))
+    seen = F.length(F.regexp_replace(text, r"\s++", ""))
+    signs = seen - F.length(F.regexp_replace(text, r"[\s#$%*|]++", ""))
+    good = (words >= LEAST_WORDS) & (signs <= MOST_SIGNS * seen)
+    return pages.select("page_id", F.when(F.col("html").isNotNull(), good).alias("good"))
 
-    ``labels`` judges crawled items by number; an item is good if it is of quality and
-    not toxic.
-    """
-    labels = read_table(spark, base_dir, "labels")
-    outcomes = labels.select(F.col("doc_id").alias("page_id"), ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
-    return judge_urls(read_table(spark, base_dir, "pages"), outcomes)
+
+def page_url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Allow or block every page by its url, so that the next crawl skips hosts whose pages turned out bad."""
+    pages = read_table(spark, base_dir, "pages")
+    return judge_urls(pages, page_outcomes(pages))

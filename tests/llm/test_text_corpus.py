@@ -142,6 +142,21 @@ def test_personal_data_spans(spark):
     assert [texts[i][s.start: s.end] for i in range(len(texts)) for s in found[i].credential] == ["9f86d081884c7d659a2f"]
 
 
+def test_credentials_ids_addresses_and_names(spark):
+    """All secrets, numbers and people here are made up for the test."""
+    private = {"login password: hunter2024 today": ["hunter2024"], "password=correcthorsebattery": ["correcthorsebattery"],
+               "Authorization token: eyJhbGciOi.eyJzdWIiOiIx.c2lnbmF0dXJl sent": ["eyJhbGciOi.eyJzdWIiOiIx.c2lnbmF0dXJl"],
+               "her SSN is 123-45-6789.": ["123-45-6789"],
+               "Dear Mary Miller, of Leeds": ["Mary Miller"],
+               "lives at 12 Long Meadow Road, Springfield": ["12 Long Meadow Road"]}
+    clean = ["Part 123-45-6789 fits", "In 2024 Paris Fashion Week drew crowds", "The United Nations met. New York was cold", "key ideas: be kind",
+             "we sold 40 Red Apples", "build 20240101120000 done", "version AB1234567 is out", "commit to it", "The Quick fox. Big Data, 3 ways"] * 3
+    texts = [*private, *clean]
+    for row in personal_data.find_personal_data(frame(spark, texts)).where("doc_id > 0").collect():
+        text = texts[row.doc_id]
+        assert [text[s.start: s.end] for k in personal_data.KINDS for s in row[k]] == private.get(text, []), text
+
+
 def test_template_lines_go_and_copied_documents_stay(spark):
     rng = random.Random(5)
     copied = "\n".join(prose(rng, 12) for _ in range(6))
@@ -250,6 +265,16 @@ def test_url_rules_and_reputation(spark):
     assert {found[i].verdict for i in range(8, 48)} == {"block"} and {found[i].verdict for i in range(48, 88)} == {"allow"}
 
 
+def test_pages_are_judged_by_their_own_text(spark):
+    good, short, littered = "<p>" + "plain words " * 50, "<p>" + "few " * 9, "<p>" + "bad### words%%% " * 50
+    pages = spark.createDataFrame(list(enumerate([good, short, littered, None, ""])), "page_id long, html string")
+    assert [r.good for r in host_reputation.page_outcomes(pages).orderBy("page_id").collect()] == [True, False, False, None, False]
+    hosts = [("http://spam.org/", short)] * 30 + [("http://a.fine.net/", good)] * 30 + [("http://new.fine.net/", None)]
+    pages = spark.createDataFrame([(i, *h) for i, h in enumerate(hosts)], "page_id long, url string, html string")
+    found = host_reputation.judge_urls(pages, host_reputation.page_outcomes(pages)).groupBy("host").agg(F.collect_set("verdict")).collect()
+    assert dict(map(tuple, found)) == {"spam.org": ["block"], "a.fine.net": ["allow"], "new.fine.net": ["allow"]}
+
+
 def test_licence_digests_ignore_form_only(spark):
     text = (licence_texts.LICENCE_FOLDER / "MIT.txt").read_text()
     variant = text.replace("<year> <copyright holders>", "2021 Some Body").replace("sublicense", "SUBLICENCE").replace("\n\n", "\n").upper()
