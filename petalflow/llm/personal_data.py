@@ -60,9 +60,9 @@ KINDS = {
     # A web token in three parts, whatever is assigned to a credential word, or a long token with a digit.
     "credential": Kind(
         r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++"
-        rf"|(?<=[=: \"'])(?<={_SECRET}[\"']{{0,1}} {{0,1}}[=:] {{0,1}}[\"']{{0,1}})[^\s\"'<>,;=:]{{6,}}+"
+        rf"|(?<=[=:]|[=:][ \"']|[=:] [\"'])(?<={_SECRET}[\"']{{0,1}} {{0,1}}[=:] {{0,1}}[\"']{{0,1}})[^\s\"'<>,;=:]{{6,}}+"
         r"|(?<![A-Za-z0-9_+/.@-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{12,}+(?![.@][A-Za-z0-9])",
-        rf"[0-9]|eyJ|{_SECRET}[\"' ]*+[=:]",
+        "[0-9=:]|eyJ",
         r"\A(?:eyJ[^\n]*\.|(?=[^\n]*[0-9])(?=[^\n]*[A-Za-z])(?![^\n]*[A-Za-z]{8})[^\n]{16,})",
         rf"{_SECRET}[\s\"'=:]*\n[^\n]*\z", r"[=:]\s*[\"']?\z"),
     "id_number": Kind(
