@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from petalflow.operators.running import with_previous
+
 IMAGE = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("name", T.StringType()),
@@ -26,6 +28,9 @@ LOOSE = T.StructType([
     T.StructField("after", T.MapType(T.StringType(), T.VariantType())),
     T.StructField("before", T.MapType(T.StringType(), T.VariantType())),
 ])
+ROW = T.MapType(T.StringType(), T.VariantType())
+#: A row's entries are compared in blocks of so many history ids.
+ENTRIES_PER_BLOCK = 1_000_000
 
 
 def _fields(image: Column) -> Column:
@@ -47,6 +52,28 @@ def with_images(feed: DataFrame) -> DataFrame:
             .withColumn("row_id", F.col("image.id")).drop("_c"))
 
 
+def broken_entries(feed: DataFrame) -> DataFrame:
+    """Entries that do not continue their row's history: an UPDATE or DELETE whose old row is not
+    what the entry before it left, and an INSERT of a row that is still there.
+
+    Entries count in order of history id.  Returns the history columns with row_id, and as JSON
+    old_row and expected_row (null for none).  The entries of a much edited row are compared in
+    blocks of history ids, not in one task.
+    """
+    op = F.col("operation_type")
+    whole, halves = F.from_json("changed_data", ROW), F.from_json("changed_data", LOOSE)
+    leaves = F.when(op == "UPDATE", halves["after"]).when(op == "INSERT", whole)
+    changes = with_images(feed).withColumns({
+        "_old": F.when(op == "UPDATE", halves["before"]).when(op == "DELETE", whole),
+        "_entry": F.struct("id", _fields(leaves).alias("fields"), F.to_json(leaves).alias("row")),
+        "_block": F.floor(F.col("id") / ENTRIES_PER_BLOCK)})
+    paired = with_previous(changes, "_entry", ["table_name", "row_id"], "_block", "_last")
+    there = F.col("_last.row").isNotNull()
+    continues = F.when(op == "INSERT", ~there).otherwise(there & F.col("_last.fields").eqNullSafe(_fields(F.col("_old"))))
+    return paired.where(~continues).select(*feed.columns, "row_id", F.to_json("_old").alias("old_row"),
+                                           F.col("_last.row").alias("expected_row"))
+
+
 def state_at(images: DataFrame, as_of: Column | None = None, tables: list[str] | None = None) -> DataFrame:
     """Rows present after applying, in history id order, all changes with
     ``changed_at <= as_of`` (all changes when ``as_of`` is None)."""

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from petalflow.operators.audit import snapshot_diff, state_at, with_images
+from petalflow.operators.audit import broken_entries, snapshot_diff, state_at, with_images
 from petalflow.sources.tables import read_table
 
 FEED_TABLE = "audit_feed"
@@ -112,6 +112,24 @@ def audit_noop_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     return with_images(feed(spark, base_dir)).where("noop").select("id", "table_name", "row_id", "changed_at")
 
 
+def audit_history_gaps(spark: SparkSession, base_dir: str, broken_path: str | None = None) -> DataFrame:
+    """Per audited table, its history entries and how many do not continue their row's history.
+
+    A trigger lets a change through even when recording it fails; such holes show here.
+    With ``broken_path`` every broken entry is written there, with its old row and the
+    row expected instead.
+    """
+    history = feed(spark, base_dir)
+    broken = broken_entries(history)
+    if broken_path:
+        broken.write.mode("overwrite").parquet(broken_path)
+        broken = spark.read.parquet(broken_path)
+    entries = history.groupBy("table_name").agg(F.count(F.lit(1)).alias("n_entries"))
+    faults = broken.groupBy("table_name").agg(F.count(F.lit(1)).alias("n_broken"), F.min("id").alias("first_broken_id"))
+    return entries.join(faults, "table_name", "left").select(
+        "table_name", "n_entries", F.coalesce("n_broken", F.lit(0)).alias("n_broken"), "first_broken_id")
+
+
 def audit_daily_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Inserts, updates, deletes, no-op updates and distinct row ids touched per table and day."""
     images = with_images(feed(spark, base_dir))

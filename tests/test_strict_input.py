@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from petalflow.functions.measurement import with_parsed_measurement
 from petalflow.functions.signup import with_parsed_signup
-from petalflow.operators.audit import with_images
+from petalflow.operators.audit import broken_entries, with_images
 from petalflow.plans import csv_files
 from petalflow.streaming import jobs
 
@@ -73,3 +73,18 @@ def test_ingest_keeps_a_partition_that_runs_days_behind(spark, scratch):
         frame.union(frame.where(F.col("offset") == 3)).coalesce(1).write.mode("append").parquet(inbox)
         jobs.start_measurement_ingest(spark, lake, checkpoint, source=inbox, available_now=True).awaitTermination()
     assert spark.read.parquet(lake).count() == 20
+
+
+def test_a_lost_history_entry_breaks_the_next_one(spark):
+    """A made-up history of one row: keys in any order are the same row, other types are not."""
+    a, b = '{"id": 1, "name": "a"}', '{"name": "b", "id": 1}'
+    change = '{{"after": {}, "before": {}}}'.format
+    entries = [("INSERT", a), ("UPDATE", change(b, a)), ("UPDATE", change(a, '{"id": 1, "name": "b"}')), ("DELETE", a), ("INSERT", b)]
+
+    def broken(lost):
+        rows = [(i + 999_998, "t", op, data) for i, (op, data) in enumerate(entries) if i != lost]
+        feed = spark.createDataFrame(rows, "id long, table_name string, operation_type string, changed_data string")
+        return [(r.id - 999_998, r.expected_row) for r in broken_entries(feed).orderBy("id").collect()]
+
+    assert broken(None) == [] and broken(0) == [(1, None)] and broken(3)[0][0] == 4
+    assert [i for i, _ in broken(1)] == [2]
