@@ -3,13 +3,13 @@ and which regularisation serves best."""
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petalflow.functions.measurement import MEASURES
 from petalflow.ml import training as tr
+from petalflow.ml.side_by_side import fit_and_count_correct
 from petalflow.operators.joins import join_small
 from petalflow.operators.running import with_running_sum
 from petalflow.operators.scoring import features_ok
@@ -17,6 +17,7 @@ from petalflow.plans.measurement_topic import measurement_ingest
 from petalflow.plans.model_runs import exact_quantiles
 from petalflow.plans.serving import request_dedup
 from petalflow.plans.training_table import complete_rows, rows
+from petalflow.sources.tables import spread
 
 READING = [*MEASURES, "species"]
 FENCE, TOLERANCE = 3.0, 0.000001
@@ -104,25 +105,19 @@ def serving_skew(spark: SparkSession, base_dir: str) -> DataFrame:
     return joined.groupBy("model_name", "measure").agg(F.first("n_requests").alias("n_requests"), F.max(F.greatest(here, before)).alias("distance"))
 
 
-def logistic_cross_validate(spark: SparkSession, base_dir: str, model_path: str | None = None, seed: int = tr.LOGISTIC_SEED,
-                            parallelism: int = 8) -> DataFrame:
+def logistic_cross_validate(spark: SparkSession, base_dir: str, model_path: str | None = None, seed: int = tr.LOGISTIC_SEED) -> DataFrame:
     """Correct held-out predictions for each regularisation strength C, every row held out once.
 
     The best C, ties to the smallest, is ``chosen``; with ``model_path`` the model fitted on
     all rows with it is saved there, scaling included.  Folds follow from the seed and a
-    row's idx, and fits run side by side.
+    row's idx, and the models of all folds and strengths are fitted in the same passes.
     """
-    table = complete_rows(rows(spark, base_dir)).select(*READING, F.pmod(F.xxhash64(F.lit(seed), "idx"), F.lit(FOLDS)).alias("fold")).persist()
-    folds = {r.fold: r["count"] for r in table.groupBy("fold").count().collect()}
-
-    def held_out(task: tuple[float, int]) -> int:
-        c, fold = task
-        fit = tr.fit_logistic(table.where(F.col("fold") != fold), c=c)
-        return tr.count_correct(fit.model, fit.labels, table.where(F.col("fold") == fold))[0]
-
+    fold = F.pmod(F.xxhash64(F.lit(seed), "idx"), F.lit(FOLDS)).cast("int")
+    table = spread(complete_rows(rows(spark, base_dir))).select(*READING, fold.alias("cell")).persist()
+    folds = {r.cell: r["count"] for r in table.groupBy("cell").count().collect()}
     tasks = [(c, fold) for c in STRENGTHS for fold in sorted(folds)] if len(folds) > 1 else []
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        correct = list(pool.map(held_out, tasks))
+    held_out = np.arange(FOLDS)[:, None] == [fold for _, fold in tasks]
+    correct = fit_and_count_correct(table, ~held_out, held_out, [c for c, _ in tasks]) if tasks else []
     total = sum(folds.values())
     counts = {c: sum(n for (own, _), n in zip(tasks, correct) if own == c) for c in STRENGTHS if tasks}
     best = max(counts, key=lambda c: (counts[c], -c), default=None)
