@@ -22,9 +22,13 @@ REPAIRED = f"partition int, offset bigint, {', '.join(f'{m} double' for m in MEA
 _END = "end of text"
 
 
-def _only_value(text: Column) -> Column:
-    """The JSON value of a text, or null where the text is not exactly one value."""
-    values = F.from_json(F.concat(F.lit("["), text, F.lit(f', "{_END}"]')), "array<variant>")
+def _values(text: Column) -> Column:
+    """The JSON values in a text, followed by a mark that is missing where the text is cut off."""
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f', "{_END}"]')), "array<variant>")
+
+
+def _only_value(values: Column) -> Column:
+    """The JSON value of a text, from its ``_values``, or null where the text is not exactly one value."""
     whole = (F.size(values) == 2) & (F.try_variant_get(F.get(values, F.lit(1)), "$", "string") == _END)
     return F.when(whole, F.get(values, F.lit(0)))
 
@@ -49,28 +53,33 @@ def repair_messages(rejects: DataFrame) -> DataFrame:
     field names match in any ASCII case; a measure sent as the text of a JSON number is
     that number; a label loses outer spaces and capitals.
     """
-    # Each stage goes through inline(array(struct)), or the optimizer would parse a text again for every use.
-    def stage(df: DataFrame, value: Column, name: str) -> DataFrame:
-        return df.select("partition", "offset", *(c for c in ("text",) if c in df.columns and c != name), F.inline(F.array(F.struct(value.alias(name)))))
-
-    value = stage(rejects.withColumn("text", F.col("raw")), _only_value(F.col("raw")), "value")
-    unquoted = F.when(_is(F.col("value"), "STRING"), F.try_variant_get("value", "$", "string")).otherwise(strip_outer_quotes(F.col("text")))
-    text = stage(value, unquoted, "text")
-    value = stage(text, F.when(F.startswith(F.ltrim("text"), F.lit("[")), _only_value(F.col("text"))), "value")
+    message = ["partition", "offset"]
+
+    # What is read several times is a column of its own, derived once.  A filter would derive
+    # plain columns once more for itself, so the columns it reads go through inline(array(struct)).
+    def settled(df: DataFrame, *columns: Column) -> DataFrame:
+        return df.select(*message, F.inline(F.array(F.struct(*columns))))
+
+    sent = rejects.select(*message, "raw", _values(F.col("raw")).alias("values"))
+    sent = sent.select(*message, "raw", _only_value(F.col("values")).alias("value"))
+    unquoted = F.when(_is(F.col("value"), "STRING"), F.try_variant_get("value", "$", "string")).otherwise(strip_outer_quotes(F.col("raw")))
+    text = sent.select(*message, unquoted.alias("text"))
+    listed = F.when(F.startswith(F.ltrim("text"), F.lit("[")), _values(F.col("text")))
+    value = text.select(*message, "text", listed.alias("values"))
+    value = value.select(*message, "text", _only_value(F.col("values")).alias("value"))
     only = F.try_variant_get("value", "$[0]", "variant")
     single = _is(F.col("value"), "ARRAY") & _is(only, "OBJECT") & F.try_variant_get("value", "$[1]", "variant").isNull()
-    text = stage(value, F.when(single, F.to_json(only)).otherwise(F.col("text")), "text")
-    fields = stage(text.where(is_json_object(F.col("text"))), F.map_entries(F.from_json("text", "map<string, variant>")), "fields")
+    text = settled(value, F.when(single, F.to_json(only)).otherwise(F.col("text")).alias("text"))
+    fields = text.where(is_json_object(F.col("text"))).select(*message, F.map_entries(F.from_json("text", "map<string, variant>")).alias("fields"))
+    found = fields.select(*message, *(_field(name).alias(name) for name in [*MEASURES, "species"]))
 
     def measure(name: str) -> Column:
-        sent = _field(name)
-        as_text = F.try_variant_get(sent, "$", "string")
-        number = _is(sent, "BIGINT") | _is(sent, "DECIMAL") | _is(sent, "DOUBLE") | (_is(sent, "STRING") & as_text.rlike(JSON_NUMBER))
+        value, as_text = F.col(name), F.try_variant_get(name, "$", "string")
+        number = _is(value, "BIGINT") | _is(value, "DECIMAL") | _is(value, "DOUBLE") | (_is(value, "STRING") & as_text.rlike(JSON_NUMBER))
         return F.when(number, as_text.try_cast("double")).alias(name)
 
-    species = _field("species")
-    label = F.when(_is(species, "STRING"), F.lower(F.trim(F.try_variant_get(species, "$", "string")))).alias("species")
-    return fields.select("partition", "offset", *(measure(m) for m in MEASURES), label).where(is_valid_measurement())
+    label = F.when(_is(F.col("species"), "STRING"), F.lower(F.trim(F.try_variant_get("species", "$", "string")))).alias("species")
+    return settled(found, *(measure(m) for m in MEASURES), label).where(is_valid_measurement())
 
 
 def reject_repair(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -79,6 +79,16 @@ def test_repairs_equal_the_rules(spark, sf0001):
     assert {tuple(r) for r in found} == want and len(found) == len(want) > 50
 
 
+def test_a_rejected_text_is_parsed_once(spark):
+    """Made-up messages: texts and parses are not derived again for each use, and repeated messages stay apart."""
+    rows = [(0, 1, json.dumps([GOOD])), (0, 1, json.dumps([GOOD])), (0, 2, ""), (0, 3, None)]
+    found = repairs.repair_messages(spark.createDataFrame(rows, "partition int, offset long, raw string"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(ArrayType(VariantType") == 2  # the message, and its content where that is a list
+    assert plan.count("from_json(MapType(StringType,VariantType") == 1
+    assert [tuple(r) for r in found.collect()] == [(0, 1, *GOOD.values())] * 2
+
+
 def test_repaired_readings_return_once(spark, scratch):
     good = json.dumps([GOOD])
     rejects = spark.createDataFrame([(0, i, good if i % 2 else "no flower") for i in range(10)], "partition int, offset long, raw string")

@@ -25,6 +25,15 @@ def test_only_one_json_object_is_a_measurement(spark):
     assert {r.value: r.valid for r in found} == texts
 
 
+def test_outer_quotes_go_once(spark):
+    texts = [None, "", '"', '""', '"""', '"a', 'a"', 'a', f'"{READING}"', f'"{READING}"', 'é"', '" a "']
+    parsed = with_parsed_measurement(spark.createDataFrame([(t,) for t in texts], "value string"), keep_text=True)
+    generators = [line for line in parsed._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Generate" in line]
+    assert generators and not any("substring(" in line for line in generators)  # the parser reads the text, it does not derive it again
+    found = [(r.value, r._text) for r in parsed.collect()]
+    assert found == [(t, t and t.removeprefix('"').removesuffix('"')) for t in texts]
+
+
 def test_signup_fields_must_be_text(spark):
     good = '{"name":"Mina","user_id":"m1","password":"0123","product":"iu_ticket"}'
     texts = {good: True, good + " x": False, good.replace('"0123"', "1234"): False, good.replace('"m1"', '{"a":"b"}'): False,
