op6_metric_tree: queries visit the nodes of a tree together

Symptom: op6_metric_tree spent 824 CPU seconds per GB of input, 617 of them in Python workers.
Evidence: Profiled alone, the tree search took 29 s against 0.2 s for building the trees. Each query visited each node by itself, copied the node's vectors and multiplied them one query at a time; on 64-component vectors the bounds excluded fewer than 1 in 1000 of them.
Fix: Each query still meets its most promising node first and then only nodes that can beat its k-th best score, but up to 256 queries visit a node at once and one matrix product gives all their scores. The bounds and the order of ties are unchanged.
Effect: at 0.6 GB of input CPU 254 -> 128 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 38 -> 36 MB; at 6 GB of input CPU 3484 -> 570 s, shuffle 0.44 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.20 GB, longest task 61 -> 6 s, peak JVM execution memory of a task 69 -> 69 MB; with hot keys, at 0.6 GB of input CPU 192 -> 140 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -2,13 +2,14 @@
 
 Vectors are dealt into trees by the nearest of a few sampled pivots; each tree is
 paged into metric nodes.  A node keeps its routing object, the covering radius, and
-for every vector the distance to that object (its parent distance).  A query visits
-the nodes of a tree best first, by the largest inner product that a node's ball
-allows.  Inside a node the parent distances bound each vector's own distance through
-the triangle inequality, so most products are never computed, and the search ends
-when no node can beat the k-th best score.  All bounds are exact, so are the results.
-
-Queries come in blocks, and each block meets each tree once.
+for every vector the distance to that object (its parent distance).  A query first
+visits the node whose ball allows the largest inner product, then only nodes that can
+still beat its k-th best score.  Inside a node the parent distances bound each vector's
+own distance through the triangle inequality, so vectors too far from all visitors are
+passed over.  All bounds are exact, so are the results.
+
+Queries come in blocks, and each block meets each tree once.  A node is visited by all
+queries at hand that need it together: one matrix product gives their scores.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from petalflow.sources.tables import read_table
 
 #: Vectors in a node, in a tree at most on average, and in a block of queries.
 NODE, TREE, QUERIES = 512, 16_384, 1_024
+#: Queries that visit a tree's nodes together: their scores take less memory than building the tree.
+VISITORS = 256
 #: Pivots that deal the vectors into regions; more only prune better.
 PIVOTS = 16
 #: Rounding allowance of the bounds, far below one unit of the integer scores.
@@ -62,27 +65,35 @@ class Tree:
         self.radius = np.maximum.reduceat(self.parent, self.offsets[:-1])
         self.squares = (self.vectors ** 2).sum(1)
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """(query, vec_ids, scores) of each query's best k vectors, ties to smaller ids."""
-        norms = np.sqrt((queries ** 2).sum(1))
-        to_routing = np.sqrt(np.maximum(0, (queries ** 2).sum(1)[:, None] + (self.routing ** 2).sum(1) - 2 * queries @ self.routing.T))
-        reach = queries @ self.routing.T + norms[:, None] * self.radius + SLACK
-        for q in range(len(queries)):
-            ids, scores, floor = np.zeros(0, np.int64), np.zeros(0), -np.inf
-            for node in np.argsort(-reach[q]):
-                if reach[q, node] < floor:
-                    break
-                a, b = self.offsets[node], self.offsets[node + 1]
-                near = (to_routing[q, node] - self.parent[a:b]) ** 2  # no vector is closer
-                place = a + np.flatnonzero((norms[q] ** 2 + self.squares[a:b] - near) / 2 + SLACK >= floor)
-                place = place[self.ids[place] != query_ids[q]]
-                if len(place):
-                    ids = np.r_[ids, self.ids[place]]
-                    scores = np.r_[scores, self.vectors[place] @ queries[q]]
-                    best = np.lexsort((ids, -scores))[:k]
-                    ids, scores = ids[best], scores[best]
-                    floor = scores[-1] if len(ids) == k else -np.inf
-            yield q, ids, scores
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query (its place in the block), vec_id and score of each query's best k vectors, ties to smaller ids."""
+        squares, products = (queries ** 2).sum(1), queries @ self.routing.T
+        to_routing = np.sqrt(np.maximum(0, squares[:, None] + (self.routing ** 2).sum(1) - 2 * products))
+        reach = products + np.sqrt(squares)[:, None] * self.radius + SLACK
+        floor = np.full(len(queries), -np.inf)  # a query's k-th best score so far
+        places, ids, scores = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        likeliest, nodes = reach.argmax(1), np.argsort(-reach.max(0))
+        for node, is_first in [(n, first) for first in (True, False) for n in nodes]:
+            asking = np.flatnonzero(((likeliest == node) == is_first) & (reach[:, node] >= floor))
+            if not len(asking):
+                continue
+            own, distance = slice(self.offsets[node], self.offsets[node + 1]), to_routing[asking, node]
+            gap = np.maximum(0, np.maximum(distance.min() - self.parent[own], self.parent[own] - distance.max()))  # no vector is closer
+            near = (squares[asking].max() + self.squares[own] - gap ** 2) / 2 + SLACK >= floor[asking].min()
+            node_ids, found = self.ids[own][near], queries[asking] @ self.vectors[own][near].T
+            asked = np.flatnonzero(np.isin(node_ids, query_ids[asking]))
+            found[:, asked] = np.where(node_ids[asked] == query_ids[asking][:, None], -np.inf, found[:, asked])
+            least = floor[asking]
+            if len(node_ids) > k and np.isinf(least).any():
+                least = np.maximum(least, np.partition(found, -k)[:, -k])
+            row, column = np.nonzero((found >= least[:, None]) & np.isfinite(found))
+            places, ids, scores = np.r_[places, asking[row]], np.r_[ids, node_ids[column]], np.r_[scores, found[row, column]]
+            order = np.lexsort((ids, -scores, places))
+            places, ids, scores = places[order], ids[order], scores[order]
+            rank = np.arange(len(places)) - np.searchsorted(places, places)
+            floor[places[rank == k - 1]] = scores[rank == k - 1]
+            places, ids, scores = places[rank < k], ids[rank < k], scores[rank < k]
+        return places, ids, scores
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -126,9 +137,10 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataF
             for row in batch.itertuples():
                 tree = Tree(np.frombuffer(row.ids, np.int64), np.frombuffer(row.data, np.int64).reshape(-1, row.width).astype(float))
                 asked = np.frombuffer(row.query_ids, np.int64)
-                found = [(np.full(len(ids), asked[q]), ids, scores) for q, ids, scores in
-                         tree.search(asked, np.frombuffer(row.query_data, np.int64).reshape(-1, row.width).astype(float), k)]
-                yield pd.DataFrame(dict(zip(["query_id", "vec_id", "score"], map(np.concatenate, zip(*found))))).astype("int64")
+                queries = np.frombuffer(row.query_data, np.int64).reshape(-1, row.width).astype(float)
+                for some in (slice(start, start + VISITORS) for start in range(0, len(asked), VISITORS)):
+                    places, ids, scores = tree.search(asked[some], queries[some], k)
+                    yield pd.DataFrame({"query_id": asked[some][places], "vec_id": ids, "score": scores.astype(np.int64)})
 
     each = trees.repartition(max(1, PIVOTS * salts)).crossJoin(blocks.toDF("query_ids", "query_data", "query_width")).where("width = query_width")
     found = each.mapInPandas(search, "query_id long, vec_id long, score long")

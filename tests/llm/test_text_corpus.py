@@ -130,6 +130,19 @@ def test_metric_tree_equals_all_products(spark):
     assert metric_tree.nearest_vectors(table.limit(0), table, 5).count() == 0
 
 
+@pytest.mark.parametrize("size", [1, 3, 700, 1500])
+def test_a_tree_answers_all_queries_together(size):
+    rng = np.random.default_rng(size)
+    vectors = rng.integers(-9, 10, (size, 3)).astype(float)
+    vectors[size // 2:] = vectors[0]  # many equal vectors tie
+    ids = np.arange(size) // 2  # ids come twice, and each counts as a vector of its own
+    places, found, scores = metric_tree.Tree(ids, vectors).search(ids[:300], vectors[:300], 5)
+    for q in range(len(vectors[:300])):
+        products = vectors @ vectors[q]
+        want = [(ids[i], products[i]) for i in np.lexsort((ids, -products)) if ids[i] != ids[q]][:5]
+        assert [*zip(found[places == q], scores[places == q])] == want
+
+
 def test_personal_data_spans(spark):
     texts = ODD + ["é mail a.b@c.de,x@y.zz_q@r.st end", "ip 10.0.0.1 and 300.1.1.1 and 1.2.3.4.5.6.7.8", "call +1 (456) 555-2186 now",
                    "card 4111 1111 1111 1111 or 4111 1111 1111 1112", "password=9f86d081884c7d659a2f ok", "build 20240101120000 done"]
