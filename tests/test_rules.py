@@ -94,6 +94,27 @@ def test_kv_scan_stops_at_first_gap(spark):
     assert kv_scan(no_zero, schema).count() == 0
 
 
+def test_the_first_gap_may_lie_anywhere(spark):
+    stores = [[], [0], [1], range(31), range(32), range(33), range(64), range(32, 64), [*range(96), *range(128, 160)],
+              [n for n in range(200) if n not in (77, 140)], [*range(40), *range(40), 41], [0, 1, 2**63 - 1]]
+    for present in stores:
+        store = spark.createDataFrame([(f"row:{n}", "{}") for n in present] + [("row:-1", "{}"), (None, "{}")], "key string, value string")
+        gap = next(n for n in range(1000) if n not in present)
+        assert sorted(r.position for r in kv_scan(store, "a long").collect()) == sorted(n for n in present if n < gap)
+
+
+def test_numbering_shuffles_the_rows_once(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        numbered = with_ordinal(spark.range(100).selectExpr("nullif(id, 7) AS k", "id AS wide"), "k")
+        plan = numbered._jdf.queryExecution().executedPlan().toString()
+        got = [(r.ordinal, r.wide) for r in numbered.collect()]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange hashpartitioning") == 3  # the rows, the counts of the buckets and their offsets
+    assert sorted(got) == list(enumerate([7, *range(7), *range(8, 100)]))  # a null key comes first
+
+
 def test_kv_round_trip_keeps_every_row(spark):
     base = os.path.join(data_root(), "sf0.01")
     back = training_table.kv_store_to_table(spark, base)
